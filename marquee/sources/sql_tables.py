@@ -125,7 +125,7 @@ def _commit_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target:
         if not _table_exists(conn, target.table):
             write_table(batch.limit(0), target, "append")
         write_table(batch, stage, "replace", batch_size, num_partitions)
-        cols = ", ".join(f.name for f in sql_ready(batch).schema.fields)
+        cols = ", ".join('"' + f.name.replace('"', '""') + '"' for f in sql_ready(batch).schema.fields)
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
         stmt.executeUpdate(f"INSERT INTO {target.table} ({cols}) SELECT {cols} FROM {stage.table}")
@@ -143,9 +143,11 @@ def _commit_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target:
         conn.close()
 
 
-def stream_source(spark: SparkSession, path: str, schema) -> DataFrame:
+def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet file or folder as a streaming source (a single file is matched by name)."""
     reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, path):
         return reader.parquet(path)
     folder, name = path.rsplit("/", 1)
@@ -162,11 +164,7 @@ def resumable_load(spark: SparkSession, source: str, schema, target: SqlTarget,
     Starting again with the same arguments continues where the last run
     stopped; after a completed load it adds nothing.
     """
-    stream = stream_source(spark, source, schema)
-    if max_files_per_trigger:
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger) \
-            .options(**({} if is_directory(spark, source) else {"pathGlobFilter": source.rsplit("/", 1)[1]})) \
-            .parquet(source if is_directory(spark, source) else source.rsplit("/", 1)[0])
+    stream = stream_source(spark, source, schema, max_files_per_trigger)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         _commit_batch(spark, batch, batch_id, target, batch_size, num_partitions)
