@@ -104,3 +104,63 @@ def catalog_lenient_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-adult catalog rows, typed; fails on bad strict text."""
     return clean_catalog_frame(catalog_table(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs above return
+# ----------------------------------------------------------------------------
+
+ADULT_OUTSIDE_DOMAIN_SQL = """
+SELECT id, adult, title FROM film_catalog
+WHERE adult IS NULL OR adult NOT IN ('True', 'False')
+"""
+
+BLANK_CATALOG_TITLES_SQL = """
+SELECT id, imdb_id, title FROM film_catalog WHERE title IS NULL OR title = ''
+"""
+
+CATALOG_VALUE_COUNTS_SQL = """
+SELECT 'adult' AS "column", adult AS value, count(*) AS n FROM film_catalog WHERE adult IS NOT NULL GROUP BY adult
+UNION ALL SELECT 'video', video, count(*) FROM film_catalog WHERE video IS NOT NULL GROUP BY video
+UNION ALL SELECT 'status', status, count(*) FROM film_catalog WHERE status IS NOT NULL GROUP BY status
+UNION ALL SELECT 'original_language', original_language, count(*) FROM film_catalog
+    WHERE original_language IS NOT NULL GROUP BY original_language
+"""
+
+CATALOG_COLUMN_PROFILE_SQL = """
+WITH nn AS (UNPIVOT (SELECT count(COLUMNS(*)) FROM film_catalog) ON COLUMNS(*) INTO NAME "column" VALUE non_null),
+     total AS (SELECT count(*) AS n FROM film_catalog)
+SELECT "column", 'STRING' AS data_type, non_null, total.n - non_null AS nulls FROM nn, total
+"""
+
+CATALOG_TYPE_VIOLATIONS_SQL = """
+WITH cells AS (
+    SELECT 'budget' AS "column", budget AS value,
+           budget IS NULL OR NOT regexp_full_match(budget, '-?[0-9]+') AS bad FROM film_catalog
+    UNION ALL SELECT 'id', id, id IS NOT NULL AND NOT regexp_full_match(id, '-?[0-9]+') FROM film_catalog
+    UNION ALL SELECT 'popularity', popularity, popularity IS NOT NULL
+        AND NOT regexp_full_match(popularity, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') FROM film_catalog
+    UNION ALL SELECT 'release_date', release_date, release_date IS NOT NULL
+        AND (NOT regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             OR try_strptime(release_date, '%Y-%m-%d') IS NULL OR substr(release_date, 1, 4) = '0000')
+        FROM film_catalog)
+SELECT "column", value, count(*) AS n FROM cells WHERE bad GROUP BY "column", value
+"""
+
+_LENIENT = ("CASE WHEN regexp_full_match(trim({c}, ' \t\n\r\x0b\x0c'), "
+            "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            "THEN CAST(trim({c}, ' \t\n\r\x0b\x0c') AS DOUBLE) END AS {c}")
+
+CATALOG_LENIENT_NUMBERS_SQL = "SELECT id, " + ", ".join(
+    _LENIENT.format(c=c) for c in LENIENT_NUMBERS) + " FROM film_catalog"
+
+CLEAN_CATALOG_SQL = """
+SELECT belongs_to_collection, CAST(budget AS BIGINT) AS budget, genres, homepage, CAST(id AS BIGINT) AS id,
+       imdb_id, original_language, original_title, overview, CAST(popularity AS DOUBLE) AS popularity,
+       poster_path, production_companies, production_countries, CAST(release_date AS DATE) AS release_date,
+       """ + _LENIENT.format(c="revenue") + """, """ + _LENIENT.format(c="runtime") + """,
+       spoken_languages, status, tagline, title, coalesce(video = 'True', false) AS video,
+       """ + _LENIENT.format(c="vote_average") + """,
+       CAST(trunc(""" + _LENIENT.format(c="vote_count").replace(" AS vote_count", "") + """) AS BIGINT) AS vote_count
+FROM film_catalog WHERE adult = 'False'
+"""

@@ -407,3 +407,120 @@ def clean_wiki_frame(raw: DataFrame, strip_budget_footnotes: bool = False) -> Da
 def clean_wiki_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per film from the raw infobox records."""
     return clean_wiki_frame(infobox_table(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs above return
+# ----------------------------------------------------------------------------
+
+def _sql_key(key: str) -> str:
+    return "'$.\"" + key.replace("'", "''") + "\"'"
+
+
+def _sql_has(key: str) -> str:
+    return f"list_contains(json_keys(record), '{key}')"
+
+
+def _sql_text(key: str) -> str:
+    """The single text of a string-or-list cell, as a SQL expression over ``record``."""
+    k = _sql_key(key)
+    items = f"json_extract(record, '$.\"{key}\"[*]')"
+    return (f"(CASE json_type(record, {k}) WHEN 'VARCHAR' THEN json_extract_string(record, {k}) "
+            f"WHEN 'ARRAY' THEN CASE WHEN len(list_filter({items}, lambda x: json_type(x) <> 'VARCHAR')) = 0 "
+            f"THEN array_to_string(list_transform({items}, lambda x: x ->> '$'), ' ') END END)")
+
+
+_SQL_MOVIE = (f"({_sql_has(LINK_KEY)} AND ({_sql_has('Director')} OR {_sql_has('Directed by')}) "
+              f"AND NOT {_sql_has(EPISODES_KEY)})")
+_SQL_LINK = f"(CASE WHEN json_type(record, '$.imdb_link') = 'VARCHAR' THEN json_extract_string(record, '$.imdb_link') END)"
+_SQL_IMDB_ID = f"nullif(regexp_extract({_SQL_LINK}, 'tt[0-9]{{7}}'), '')"
+
+_SQL_MONTHS = "(?:" + "|".join(
+    ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October",
+     "November", "December")) + ")"
+
+
+def _sql_date(text: str) -> str:
+    """The first free-text date in ``text`` as a SQL DATE expression."""
+    one = _SQL_MONTHS + r"\s[123]\d,\s\d{4}"
+    two = r"\d{4}.[01]\d.[123]\d"
+    three = _SQL_MONTHS + r"\s\d{4}"
+    token = f"nullif(regexp_extract({text}, '(?s){one}|{two}|{three}|\\d{{4}}'), '')"
+    convert = (
+        f"CASE WHEN regexp_full_match(t, '{one}') THEN CAST(try_strptime(t, '%B %d, %Y') AS DATE) "
+        f"WHEN regexp_full_match(t, '(?s){two}') AND substr(t, 1, 4) <> '0000' "
+        f"THEN try_cast(substr(t, 1, 4) || '-' || substr(t, 6, 2) || '-' || substr(t, 9, 2) AS DATE) "
+        f"WHEN regexp_full_match(t, '{three}') AND right(t, 4) <> '0000' THEN CAST(try_strptime(t, '%B %Y') AS DATE) "
+        f"WHEN regexp_full_match(t, '\\d{{4}}') AND t <> '0000' THEN try_cast(t || '-01-01' AS DATE) END")
+    return f"(list_transform([{token}], lambda t: {convert})[1])"
+
+
+_SQL_DURATION_PATTERN = r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m"
+
+
+def _sql_duration(text: str) -> str:
+    g = [f"coalesce(try_cast(nullif(regexp_extract({text}, '{_SQL_DURATION_PATTERN}', {i}), '') AS DOUBLE), 0)"
+         for i in (1, 2, 3)]
+    return f"(CASE WHEN {text} IS NULL THEN NULL WHEN {g[2]} <> 0 THEN {g[2]} ELSE {g[0]} * 60 + {g[1]} END)"
+
+
+MOVIE_RECORDS_SQL = f"SELECT ord, scraped_at, record FROM infobox_records WHERE {_SQL_MOVIE}"
+
+IMDB_IDS_SQL = f"SELECT ord, {_SQL_LINK} AS imdb_link, {_SQL_IMDB_ID} AS imdb_id FROM infobox_records"
+
+FIRST_MOVIE_RECORDS_SQL = f"""
+SELECT ord, imdb_id, scraped_at, record FROM (
+    SELECT ord, scraped_at, record, {_SQL_IMDB_ID} AS imdb_id FROM infobox_records WHERE {_SQL_MOVIE})
+QUALIFY row_number() OVER (PARTITION BY imdb_id ORDER BY ord) = 1
+"""
+
+STAGE_ROW_COUNTS_SQL = f"""
+WITH m AS (SELECT {_SQL_IMDB_ID} AS imdb_id FROM infobox_records WHERE {_SQL_MOVIE})
+SELECT 'raw' AS stage, (SELECT count(*) FROM infobox_records) AS rows
+UNION ALL SELECT 'movies', (SELECT count(*) FROM m)
+UNION ALL SELECT 'deduplicated', (SELECT count(DISTINCT imdb_id) + max(CASE WHEN imdb_id IS NULL THEN 1 ELSE 0 END) FROM m)
+"""
+
+KEY_CATALOG_SQL = """
+SELECT key, count(*) AS records FROM (SELECT unnest(json_keys(record)) AS key FROM infobox_records) GROUP BY key
+"""
+
+LIST_CELL_TEXTS_SQL = "SELECT ord, " + ", ".join(
+    f"{_sql_text(key)} AS {name}" for key, name in PARSED_FIELDS) + " FROM infobox_records"
+
+BUDGET_WITHOUT_FOOTNOTES_SQL = (
+    f"SELECT ord, regexp_replace({_sql_text('Budget')}, '\\[[0-9]+\\]\\s*', '', 'g') AS budget FROM infobox_records")
+
+RELEASE_DATES_SQL = f"SELECT ord, {_sql_date(_sql_text('Release date'))} AS release_date FROM infobox_records"
+
+RUNNING_MINUTES_SQL = f"SELECT ord, {_sql_duration(_sql_text('Running time'))} AS running_time FROM infobox_records"
+
+DURATION_PATTERN_COVERAGE_SQL = f"""
+WITH t AS (SELECT {_sql_text('Running time')} AS text FROM infobox_records)
+SELECT count(text) AS non_null,
+       count_if(regexp_matches(text, '(?i)^\\d*\\s*minutes$')) AS minutes_only,
+       count_if(regexp_matches(text, '(?i)^\\d*\\s*m')) AS starts_with_m,
+       count(text) - count_if(regexp_matches(text, '(?i)^\\d*\\s*m')) AS leftovers
+FROM t
+"""
+
+NON_TEXT_CELLS_SQL = " UNION ALL ".join(
+    f"SELECT ord, '{key}' AS field, CASE json_type(record, {_sql_key(key)}) WHEN 'ARRAY' THEN 'array' "
+    f"WHEN 'OBJECT' THEN 'object' WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END AS value_kind "
+    f"FROM infobox_records WHERE json_type(record, {_sql_key(key)}) NOT IN ('VARCHAR', 'NULL')"
+    for key, _ in PARSED_FIELDS)
+
+LANGUAGE_VALUE_COUNTS_SQL = f"""
+SELECT CAST(json_extract(record, '$.Language') AS VARCHAR) AS value, count(*) AS n
+FROM ({FIRST_MOVIE_RECORDS_SQL})
+WHERE json_type(record, '$.Language') IS NOT NULL AND json_type(record, '$.Language') <> 'NULL'
+GROUP BY 1
+"""
+
+RECORD_SLICES_SQL = """
+WITH p AS (SELECT ord, record, row_number() OVER (ORDER BY ord) - 1 AS position, count(*) OVER () AS total
+           FROM infobox_records)
+SELECT 'head' AS slice, position, ord, record FROM p WHERE position < 5
+UNION ALL SELECT 'middle', position, ord, record FROM p WHERE position BETWEEN 3600 AND 3604
+UNION ALL SELECT 'tail', position, ord, record FROM p WHERE position >= total - 5
+"""

@@ -224,3 +224,75 @@ def build_movies_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
 def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     movies = build_movies(spark, data_dir)
     return add_rating_counts(movies, ratings_table(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs above return
+# ----------------------------------------------------------------------------
+
+def _sql_merged_release_text() -> str:
+    from marquee.plans.infobox import _sql_has, _sql_text
+    order = ("Released", "Release Date", "Original release")
+    whens = " ".join(f"WHEN {_sql_has(k)} THEN {_sql_text(k)}" for k in order)
+    return f"(CASE {whens} ELSE {_sql_text('Release date')} END)"
+
+
+def _sql_pairs() -> str:
+    from marquee.plans.infobox import FIRST_MOVIE_RECORDS_SQL
+    return (f"({FIRST_MOVIE_RECORDS_SQL}) w JOIN (SELECT * FROM film_catalog WHERE adult = 'False') c "
+            "ON w.imdb_id IS NOT DISTINCT FROM c.imdb_id")
+
+
+def _sql_movie_ids() -> str:
+    from marquee.plans.infobox import _SQL_IMDB_ID, _SQL_MOVIE
+    return f"SELECT {_SQL_IMDB_ID} AS imdb_id FROM infobox_records WHERE {_SQL_MOVIE}"
+
+
+DUPLICATE_IMDB_REPORT_SQL = f"""
+SELECT 'infobox' AS source, imdb_id, count(*) AS n FROM ({_sql_movie_ids()}) WHERE imdb_id IS NOT NULL
+GROUP BY imdb_id HAVING count(*) > 1
+UNION ALL
+SELECT 'catalog', imdb_id, count(*) FROM film_catalog WHERE imdb_id IS NOT NULL GROUP BY imdb_id HAVING count(*) > 1
+"""
+
+CATALOG_FILMS_WITHOUT_INFOBOX_SQL = f"""
+SELECT id, imdb_id, title FROM film_catalog
+WHERE adult = 'False' AND (imdb_id IS NULL OR imdb_id NOT IN (SELECT imdb_id FROM ({_sql_movie_ids()}) WHERE imdb_id IS NOT NULL))
+"""
+
+
+def _sql_infobox_without_catalog() -> str:
+    from marquee.plans.infobox import FIRST_MOVIE_RECORDS_SQL
+    return f"""
+SELECT ord, imdb_id, CASE WHEN json_type(record, '$.title') = 'VARCHAR' THEN json_extract_string(record, '$.title') END AS title
+FROM ({FIRST_MOVIE_RECORDS_SQL})
+WHERE imdb_id IS NULL OR imdb_id NOT IN (SELECT imdb_id FROM film_catalog WHERE adult = 'False' AND imdb_id IS NOT NULL)
+"""
+
+
+INFOBOX_WITHOUT_CATALOG_SQL = _sql_infobox_without_catalog()
+
+TITLE_MISMATCHES_SQL = f"""
+SELECT w.ord, w.imdb_id, c.id AS catalog_id,
+       CASE WHEN json_type(w.record, '$.title') = 'VARCHAR' THEN json_extract_string(w.record, '$.title') END AS title_wiki,
+       c.title AS title_kaggle
+FROM {_sql_pairs()}
+WHERE coalesce(title_wiki <> c.title, true)
+"""
+
+
+def _sql_release_pairs() -> str:
+    from marquee.plans.infobox import _sql_date
+    text = _sql_merged_release_text().replace("record", "w.record")
+    return (f"SELECT w.ord, w.imdb_id, c.id AS catalog_id, {_sql_date(text)} AS release_date_wiki, "
+            f"try_cast(c.release_date AS DATE) AS release_date_kaggle, c.release_date FROM {_sql_pairs()}")
+
+
+WIKI_NULL_RELEASE_DATES_SQL = f"""
+SELECT ord, imdb_id, catalog_id, release_date FROM ({_sql_release_pairs()}) WHERE release_date_wiki IS NULL
+"""
+
+DATE_OUTLIER_ROWS_SQL = f"""
+SELECT ord, imdb_id, catalog_id, release_date_wiki, release_date_kaggle FROM ({_sql_release_pairs()})
+WHERE release_date_wiki > DATE '{OUTLIER_WIKI_AFTER}' AND release_date_kaggle < DATE '{OUTLIER_CATALOG_BEFORE}'
+"""

@@ -137,3 +137,79 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_most_rated_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films holding at least 1% of all rating rows, with their row counts."""
     return heavy_hitters(ratings_table(spark, data_dir), "movie_id", 0.01)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs above return
+# ----------------------------------------------------------------------------
+
+_EPOCH = "(TIMESTAMP '1970-01-01 00:00:00' + to_seconds({c}))"
+
+RATINGS_WITH_TIMESTAMPS_SQL = (
+    "SELECT user_id, movie_id, rating, " + _EPOCH.format(c="unix_ts") + " AS rated_at FROM ratings")
+
+RATING_COUNTS_BY_VALUE_SQL = """
+SELECT movie_id, rating, count(user_id) AS n FROM ratings
+WHERE movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY movie_id, rating
+"""
+
+_VALUE_COLS = ", ".join(
+    f"CASE WHEN count_if(rating = {v}) > 0 THEN count(user_id) FILTER (WHERE rating = {v}) END AS rating_{str(v).replace('.', '_')}"
+    for v in RATING_VALUES)
+
+RATING_COUNTS_PIVOT_SQL = (
+    "SELECT movie_id, " + _VALUE_COLS + " FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY movie_id")
+
+FILM_RATING_COUNTS_SQL = """
+WITH films AS (SELECT DISTINCT CAST(id AS BIGINT) AS movie_id FROM film_catalog WHERE adult = 'False'),
+     counts AS (SELECT movie_id, """ + ", ".join(
+    f"count(user_id) FILTER (WHERE rating = {v}) AS rating_{str(v).replace('.', '_')}" for v in RATING_VALUES) + """
+                FROM ratings GROUP BY movie_id)
+SELECT f.movie_id, """ + ", ".join(
+    f"coalesce(c.rating_{str(v).replace('.', '_')}, 0) AS rating_{str(v).replace('.', '_')}" for v in RATING_VALUES) + """
+FROM films f LEFT JOIN counts c ON f.movie_id = c.movie_id
+"""
+
+DESCRIBE_RATINGS_SQL = """
+SELECT count(rating) AS count, avg(rating) AS mean, stddev_samp(rating) AS std, min(rating) AS min,
+       quantile_cont(rating, 0.25) AS p25, quantile_cont(rating, 0.5) AS p50, quantile_cont(rating, 0.75) AS p75,
+       max(rating) AS max
+FROM ratings
+"""
+
+FILM_RATING_SUMMARY_SQL = """
+SELECT movie_id, count(rating) AS n, avg(rating) AS mean_rating, count(DISTINCT user_id) AS raters,
+       """ + _EPOCH.format(c="min(unix_ts)") + """ AS first_rated, """ + _EPOCH.format(c="max(unix_ts)") + """ AS last_rated
+FROM ratings GROUP BY movie_id
+"""
+
+MONTHLY_RATING_COUNTS_SQL = """
+SELECT CAST(date_trunc('month', """ + _EPOCH.format(c="unix_ts") + """) AS DATE) AS month,
+       count(*) AS n, avg(rating) AS mean_rating
+FROM ratings GROUP BY 1
+"""
+
+DISTINCT_RATINGS_SQL = "SELECT DISTINCT user_id, movie_id, rating, unix_ts FROM ratings"
+
+MOST_RATED_FILMS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, movie_id) AS INTEGER) AS rank, movie_id, n
+FROM (SELECT movie_id, count(*) AS n FROM ratings GROUP BY movie_id)
+ORDER BY n DESC, movie_id LIMIT 10
+"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT movie_id, count(*) AS n FROM ratings
+WHERE movie_id NOT IN (SELECT CAST(id AS BIGINT) FROM film_catalog WHERE regexp_full_match(id, '-?[0-9]+'))
+GROUP BY movie_id
+"""
+
+RATING_HISTOGRAM_SQL = """
+WITH b AS (SELECT CASE WHEN min(rating) = max(rating) THEN min(rating) - 0.5 ELSE min(rating) END AS lo,
+                  CASE WHEN min(rating) = max(rating) THEN max(rating) + 0.5 ELSE max(rating) END AS hi,
+                  count(rating) AS k FROM ratings),
+     bins AS (SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * ((hi - lo) / 10) AS lower, lo + i * ((hi - lo) / 10) AS upper, hi
+              FROM b, range(1, 11) t(i) WHERE k > 0)
+SELECT bin, lower, upper,
+       (SELECT count(*) FROM ratings r WHERE r.rating >= lower AND (r.rating < upper OR (bin = 10 AND r.rating <= hi))) AS n
+FROM bins
+"""
