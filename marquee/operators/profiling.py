@@ -101,12 +101,10 @@ def describe_numeric(df: DataFrame, col: str) -> DataFrame:
         F.min(c).alias("min"), F.max(c).alias("max"),
     )
     q = freq.agg(F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("f")).alias("q"))
-    return stats.select(
+    with_q = stats.select("*", q.select("q").scalar().alias("q"))
+    return with_q.select(
         "count", "mean", F.when(F.col("count") > 1, F.col("std")).alias("std"), "min",
-        q.select(F.col("q")[0]).scalar().alias("p25"),
-        q.select(F.col("q")[1]).scalar().alias("p50"),
-        q.select(F.col("q")[2]).scalar().alias("p75"),
-        "max",
+        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max",
     )
 
 
@@ -119,11 +117,14 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """
     c = _q(col)
     freq = df.filter(c.isNotNull()).groupBy(c.cast("double").alias("v")).agg(F.count(F.lit(1)).alias("f"))
-    bounds = freq.agg(F.min("v").alias("lo0"), F.max("v").alias("hi0"))
-    lo0, hi0 = bounds.select("lo0").scalar(), bounds.select("hi0").scalar()
-    lo = F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0)
-    hi = F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0)
-    w = (hi - lo) / F.lit(bins)
+    # The two bounds shape every bin edge, so they are fetched once (two numbers).
+    bounds = freq.agg(F.min("v").alias("lo0"), F.max("v").alias("hi0")).first()
+    if bounds["lo0"] is None:
+        return freq.sparkSession.createDataFrame([], "bin INT, lower DOUBLE, upper DOUBLE, n BIGINT")
+    lo0, hi0 = float(bounds["lo0"]), float(bounds["hi0"])
+    lo_v, hi_v = (lo0 - 0.5, hi0 + 0.5) if lo0 == hi0 else (lo0, hi0)
+    lo, hi = F.lit(lo_v), F.lit(hi_v)
+    w = F.lit((hi_v - lo_v) / bins)
 
     def edge(i: Column) -> Column:
         return lo + (i - 1) * w
@@ -133,8 +134,7 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
              .when((guess < bins) & (F.col("v") >= edge(guess + 1)), guess + 1)
              .otherwise(guess))
     counted = freq.select(fixed.alias("bin"), "f").groupBy("bin").agg(F.sum("f").alias("n"))
-    all_bins = freq.agg(F.count(F.lit(1)).alias("k")).filter("k > 0") \
-        .select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    all_bins = freq.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return (all_bins.join(counted, "bin", "left")
             .select(F.col("bin").cast("int"), edge(F.col("bin")).alias("lower"), (lo + F.col("bin") * w).alias("upper"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))

@@ -154,20 +154,23 @@ def with_durations(df: DataFrame, names) -> DataFrame:
 
 
 def kept_flags(normalised: DataFrame, keys: list[str]) -> dict[str, Column]:
-    """Per key, whether it survives sparse-column pruning, as scalar-subquery Columns.
+    """Per key, whether it survives sparse-column pruning, as literal Columns.
 
     A key is kept when fewer than 90% of the records lack a value for it.  One
-    aggregate computes every flag.
+    aggregate computes every flag and returns one boolean per key to the
+    driver; as literals they let the optimizer drop the work for pruned
+    columns altogether.
     """
     rec = F.col("rec")
     stats = normalised.agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(present_value(value_of(rec, k))).alias(f"k{i}") for i, k in enumerate(keys)],
     )
-    flags = stats.select(F.array(*[
-        ((F.col("rows") - F.col(f"k{i}")) < F.lit(MAX_NULL_SHARE) * F.col("rows")) for i in range(len(keys))
-    ])).scalar()
-    return {k: flags[i] for i, k in enumerate(keys)}
+    flags = stats.select(*[
+        ((F.col("rows") - F.col(f"k{i}")) < F.lit(MAX_NULL_SHARE) * F.col("rows")).alias(f"k{i}")
+        for i in range(len(keys))
+    ]).first()
+    return {k: F.lit(bool(flags[f"k{i}"])) for i, k in enumerate(keys)}
 
 
 # ----------------------------------------------------------------------------
