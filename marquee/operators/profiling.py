@@ -155,3 +155,18 @@ def scatter_points(df: DataFrame, plots: Mapping[str, tuple[Column, Column, Colu
                                              F.coalesce(y, F.lit(fill)).cast("double").alias("y"))))
     points = df.select(F.explode(F.filter(F.array(*structs), lambda s: s.isNotNull())).alias("p")).select("p.*")
     return points.groupBy("plot", "x", "y").agg(F.count(F.lit(1)).alias("n"))
+
+
+def prune_sparse_columns(df: DataFrame, max_null_share: float = 0.9, keep: Sequence[str] = ()) -> DataFrame:
+    """Drop columns whose share of NULLs is at least ``max_null_share``.
+
+    One aggregate counts the non-null values of every column; the decision
+    (one boolean per column) comes back to the driver because it changes the
+    schema.  Columns in ``keep`` always stay.
+    """
+    counts = df.agg(F.count(F.lit(1)).alias("__rows"),
+                    *[F.count(_q(c)).alias(f"nn_{i}") for i, c in enumerate(df.columns)]).first()
+    rows = counts["__rows"]
+    kept = [c for i, c in enumerate(df.columns)
+            if c in keep or (rows - counts[f"nn_{i}"]) < max_null_share * rows]
+    return df.select(*[_q(c) for c in kept])

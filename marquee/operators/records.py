@@ -123,14 +123,6 @@ def key_counts(df: DataFrame, rec: str) -> DataFrame:
             .groupBy("key").agg(F.count(F.lit(1)).alias("records")))
 
 
-def key_presence(df: DataFrame, rec: str) -> DataFrame:
-    """Per key: records holding it with a non-null value, and the total record count."""
-    exploded = df.select(F.explode(F.col(rec)).alias("key", "value"))
-    per_key = exploded.groupBy("key").agg(F.count_if(present_value(F.col("value"))).alias("non_null"))
-    total = df.select(F.count(F.lit(1))).scalar()
-    return per_key.withColumn("rows", total)
-
-
 def distinct_keys(df: DataFrame, rec: str) -> list[str]:
     """Sorted list of all keys; a small action whose result shapes a schema."""
     rows = df.select(F.explode(F.map_keys(F.col(rec))).alias("key")).distinct().orderBy("key").collect()

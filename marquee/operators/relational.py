@@ -175,3 +175,18 @@ def take_slices(df: DataFrame, order: str, slices: Mapping[str, tuple[int, int]]
 def _whole_order(order: str, desc: bool = False):
     from pyspark.sql import Window
     return Window.orderBy(F.col(order).desc() if desc else F.col(order))
+
+
+def filter_unmatched(df: DataFrame, col: str, patterns: Sequence[str], ignore_case: bool = True) -> DataFrame:
+    """Non-null text matching none of ``patterns`` (leftovers for refining a parser)."""
+    flag = "(?i)" if ignore_case else ""
+    c = F.col(f"`{col}`")
+    cond = c.isNotNull()
+    for p in patterns:
+        cond = cond & ~c.rlike(flag + p)
+    return df.filter(cond)
+
+
+def repeated_rows(df: DataFrame, out: str = "n") -> DataFrame:
+    """Rows that occur more than once (all columns equal, NULL equal to NULL), with their count."""
+    return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(out)).filter(F.col(out) > 1)

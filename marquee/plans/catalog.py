@@ -12,7 +12,7 @@ from marquee.functions.numbers import (
 from marquee.functions.text import is_blank
 from marquee.operators.profiling import constant_columns as constant_column_report
 from marquee.operators.profiling import profile_columns, value_counts
-from marquee.operators.relational import outside_domain
+from marquee.operators.relational import outside_domain, repeated_rows
 from marquee.sources.tables import read_table
 
 # The two legal texts of the adult flag.
@@ -106,6 +106,16 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_catalog_frame(catalog_table(spark, data_dir))
 
 
+def catalog_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog export lines that repeat an earlier line exactly, with how often each occurs.
+
+    The film table never de-duplicates the catalog, so each such line yields
+    repeated film rows; this lists them for review.
+    """
+    cat = catalog_table(spark, data_dir)
+    return repeated_rows(cat.select("id", "imdb_id", "title", *[c for c in cat.columns if c not in ("id", "imdb_id", "title")]))
+
+
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the jobs above return
 # ----------------------------------------------------------------------------
@@ -154,6 +164,11 @@ _LENIENT = ("CASE WHEN regexp_full_match(trim({c}, ' \t\n\r\x0b\x0c'), "
 CATALOG_LENIENT_NUMBERS_SQL = "SELECT id, " + ", ".join(
     _LENIENT.format(c=c) for c in LENIENT_NUMBERS) + " FROM film_catalog"
 
+CATALOG_REPEATED_ROWS_SQL = """
+SELECT id, imdb_id, title, COLUMNS(lambda c: c NOT IN ('id', 'imdb_id', 'title')), count(*) AS n
+FROM film_catalog GROUP BY ALL HAVING count(*) > 1
+"""
+
 CLEAN_CATALOG_SQL = """
 SELECT belongs_to_collection, CAST(budget AS BIGINT) AS budget, genres, homepage, CAST(id AS BIGINT) AS id,
        imdb_id, original_language, original_title, overview, CAST(popularity AS DOUBLE) AS popularity,

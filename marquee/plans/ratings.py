@@ -117,6 +117,19 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(ids, "movie_id", "left_anti")
 
 
+def repeated_user_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that rated the same film more than once, with their rows and distinct values.
+
+    Exact repeated rows (a chunk exported twice) and re-ratings with another
+    value both show here; ``values`` tells them apart.  Grouping is by
+    (account, film), so a hot film or account is spread over many groups.
+    """
+    r = ratings_table(spark, data_dir).filter(F.col("user_id").isNotNull())
+    return (r.groupBy("user_id", "movie_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("rating").alias("values"))
+            .filter(F.col("n") > 1))
+
+
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of all ratings within a rank error of 1%."""
     return approx_quantiles(ratings_table(spark, data_dir), "rating", (0.25, 0.5, 0.75), 0.01, ("p25", "p50", "p75"))
@@ -203,6 +216,11 @@ WHERE movie_id NOT IN (SELECT CAST(id AS BIGINT) FROM film_catalog WHERE regexp_
 GROUP BY movie_id
 """
 
+REPEATED_USER_FILM_RATINGS_SQL = """
+SELECT user_id, movie_id, count(*) AS n, count(DISTINCT rating) AS "values" FROM ratings
+WHERE user_id IS NOT NULL GROUP BY user_id, movie_id HAVING count(*) > 1
+"""
+
 RATING_HISTOGRAM_SQL = """
 WITH b AS (SELECT CASE WHEN min(rating) = max(rating) THEN min(rating) - 0.5 ELSE min(rating) END AS lo,
                   CASE WHEN min(rating) = max(rating) THEN max(rating) + 0.5 ELSE max(rating) END AS hi,

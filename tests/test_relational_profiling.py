@@ -134,3 +134,18 @@ def test_clean_catalog_types_and_flags(spark):
 def test_clean_catalog_fails_on_bad_strict_text(spark, bad):
     with pytest.raises((Py4JJavaError, PySparkException)):
         clean_catalog_frame(_catalog(spark, [_catalog_row(), _catalog_row(**bad)])).collect()
+
+
+def test_prune_sparse_columns_boundary(spark):
+    from marquee.operators.profiling import prune_sparse_columns
+    rows = [(i, "x" if i < 2 else None, "y" if i < 1 else None) for i in range(10)]
+    df = spark.createDataFrame(rows, "i int, eight_null string, nine_null string")
+    assert prune_sparse_columns(df).columns == ["i", "eight_null"]
+
+
+def test_repeated_rows_and_unmatched(spark):
+    from marquee.operators.relational import filter_unmatched, repeated_rows
+    df = spark.createDataFrame([("a", None), ("a", None), ("b", "x")], "k string, v string")
+    assert [tuple(r) for r in repeated_rows(df).collect()] == [("a", None, 2)]
+    t = spark.createDataFrame([("$5 million",), ("¥5",), (None,)], "t string")
+    assert [r[0] for r in filter_unmatched(t, "t", [r"\$\s*\d+"]).collect()] == ["¥5"]
