@@ -98,15 +98,21 @@ def _apply_renames(rec: Column, renames: Sequence[tuple[str, str]]) -> Column:
                 touched.append(k)
     present = {k: has_key(rec, k) for k in touched}
     value = {k: value_of(rec, k) for k in touched}
+    gone: set[str] = set()
     for src, dst in renames:
-        value[dst] = F.when(present[src], value[src]).otherwise(value[dst])
-        present[dst] = present[src] | present[dst]
-        present[src] = F.lit(False)
-        value[src] = F.lit(None).cast("variant")
+        if src in gone:
+            continue
+        if dst in gone:
+            value[dst], present[dst] = value[src], present[src]
+        else:
+            value[dst] = F.when(present[src], value[src]).otherwise(value[dst])
+            present[dst] = present[src] | present[dst]
+        gone.discard(dst)
+        gone.add(src)
     untouched = F.map_filter(rec, lambda k, v: ~F.array_contains(F.array(*[F.lit(t) for t in touched]), k))
     entries = F.array(*[
         F.struct(F.lit(k).alias("key"), value[k].alias("value"), present[k].alias("present"))
-        for k in touched
+        for k in touched if k not in gone
     ])
     kept = F.transform(F.filter(entries, lambda e: e["present"]),
                        lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))

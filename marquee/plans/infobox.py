@@ -161,16 +161,18 @@ def kept_flags(normalised: DataFrame, keys: list[str]) -> dict[str, Column]:
     driver; as literals they let the optimizer drop the work for pruned
     columns altogether.
     """
-    rec = F.col("rec")
-    stats = normalised.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(present_value(value_of(rec, k))).alias(f"k{i}") for i, k in enumerate(keys)],
-    )
-    flags = stats.select(*[
-        ((F.col("rows") - F.col(f"k{i}")) < F.lit(MAX_NULL_SHARE) * F.col("rows")).alias(f"k{i}")
-        for i in range(len(keys))
-    ]).first()
-    return {k: F.lit(bool(flags[f"k{i}"])) for i, k in enumerate(keys)}
+    rows_key = ""  # no record key is empty text after parsing, so it can count the records
+    wanted = F.array(*[F.lit(k) for k in keys])
+    flags = F.map_concat(
+        F.transform_values(F.map_filter(F.col("rec"), lambda k, v: F.array_contains(wanted, k)),
+                           lambda k, v: v.isNotNull() & ~F.is_variant_null(v)),
+        F.create_map(F.lit(rows_key), F.lit(True)))
+    counts = dict(
+        (r["key"], r["n"]) for r in normalised.select(F.explode(flags).alias("key", "present"))
+        .filter(F.col("key").isin(keys) | (F.col("key") == rows_key))
+        .groupBy("key").agg(F.count_if("present").alias("n")).collect())
+    rows = counts.pop(rows_key, 0)
+    return {k: F.lit((rows - counts.get(k, 0)) < MAX_NULL_SHARE * rows) for k in keys}
 
 
 # ----------------------------------------------------------------------------

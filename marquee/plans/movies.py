@@ -15,7 +15,7 @@ from marquee.functions.json_cells import string_value, value_of
 from marquee.functions.numbers import iso_date, lenient_double, strict_bigint
 from marquee.operators.profiling import scatter_points
 from marquee.operators.relational import (
-    exclude_rows, join_with_suffixes, left_join_fill, mismatch, prefer_unless, rename_columns, select_columns,
+    exclude_rows, join_with_suffixes, left_join_fill, mismatch, prefer_unless,
 )
 from marquee.plans.catalog import catalog_table, clean_catalog_frame, non_adult
 from marquee.operators.records import with_record
@@ -197,10 +197,11 @@ def build_movies_frame(raw: DataFrame, catalog: DataFrame, notebook: bool = Fals
     joined = join_frames(raw, catalog, notebook)
     if notebook:
         joined = exclude_rows(joined, is_date_outlier(F.col("release_date_wiki"), F.col("release_date_kaggle")))
-    filled = joined.select(*[F.col(f"`{c}`") for c in joined.columns if c not in WIKI_COLUMNS_SUPERSEDED])
-    for primary, fallback in FILL_FROM_INFOBOX:
-        filled = filled.withColumn(primary, prefer_unless(F.col(primary), F.col(fallback), 0).cast("double"))
-    return rename_columns(select_columns(filled, MOVIES_COLUMNS), MOVIES_RENAMES)
+    fills = {p: prefer_unless(F.col(p), F.col(f), 0).cast("double") for p, f in FILL_FROM_INFOBOX}
+    missing = [c for c in MOVIES_COLUMNS if c not in joined.columns]
+    if missing:
+        raise ValueError(f"unknown columns: {missing}")
+    return joined.select(*[fills.get(c, F.col(f"`{c}`")).alias(MOVIES_RENAMES.get(c, c)) for c in MOVIES_COLUMNS])
 
 
 def add_rating_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
