@@ -99,9 +99,39 @@ def fill_nulls(df: DataFrame, value, cols: Sequence[str] | None = None) -> DataF
     ])
 
 
+# Largest number of NULL-key rows a side may have to be broadcast for pairing.
+NULL_PAIR_BROADCAST_ROWS = 10_000
+
+
+def join_nulls_matching(left: DataFrame, right: DataFrame, lkey: str, rkey: str,
+                        left_null_rows: int | None = None) -> DataFrame:
+    """Inner join where a NULL key matches a NULL key, without a NULL hot spot.
+
+    A plain NULL-safe join hashes every NULL-key row to one partition.  Here
+    non-NULL keys join as usual, and the NULL-key rows of ``right`` pair with
+    a broadcast of the NULL-key rows of ``left``, so the larger side is not
+    shuffled at all.  ``left_null_rows`` is a known upper bound on ``left``'s
+    NULL-key rows (for instance 1 after keep-first de-duplication on the key);
+    without it the rows are counted.  Beyond the broadcast limit the plain
+    NULL-safe join runs and adaptive execution splits the skewed partition.
+    """
+    bound = left_null_rows
+    if bound is None:
+        bound = left.filter(F.col(lkey).isNull()).limit(NULL_PAIR_BROADCAST_ROWS + 1).count()
+    if bound > NULL_PAIR_BROADCAST_ROWS:
+        return left.join(right, left[lkey].eqNullSafe(right[rkey]), "inner")
+    keyed = left.filter(F.col(lkey).isNotNull()).join(
+        right.filter(F.col(rkey).isNotNull()), F.col(lkey) == F.col(rkey), "inner")
+    lnull = F.broadcast(left.filter(F.col(lkey).isNull()))
+    rnull = right.filter(F.col(rkey).isNull())
+    paired = rnull.join(lnull, lnull[lkey].eqNullSafe(rnull[rkey]), "inner")
+    return keyed.unionByName(paired.select(*keyed.columns))
+
+
 def join_with_suffixes(left: DataFrame, right: DataFrame, on: str,
                        suffixes: tuple[str, str] = ("_wiki", "_kaggle"),
-                       null_keys_match: bool = True, how: str = "inner") -> DataFrame:
+                       null_keys_match: bool = True, how: str = "inner",
+                       left_null_rows: int | None = None) -> DataFrame:
     """Join on one key column; only non-key names both sides share get suffixes.
 
     With ``null_keys_match`` a NULL key matches a NULL key, as in pandas.
@@ -114,6 +144,8 @@ def join_with_suffixes(left: DataFrame, right: DataFrame, on: str,
     rsel = [F.col(f"`{c}`").alias(c + suffixes[1] if c.lower() in shared else c)
             for c in right.columns if c != on] + [F.col(on).alias(rkey)]
     l, r = left.select(*lsel), right.select(*rsel)
+    if null_keys_match and how == "inner":
+        return join_nulls_matching(l, r, on, rkey, left_null_rows).drop(rkey)
     cond = l[on].eqNullSafe(r[rkey]) if null_keys_match else (l[on] == r[rkey])
     return l.join(r, cond, how).drop(rkey)
 

@@ -15,7 +15,7 @@ from marquee.functions.json_cells import string_value, value_of
 from marquee.functions.numbers import iso_date, lenient_double, strict_bigint
 from marquee.operators.profiling import scatter_points
 from marquee.operators.relational import (
-    exclude_rows, join_with_suffixes, left_join_fill, mismatch, prefer_unless,
+    exclude_rows, join_nulls_matching, join_with_suffixes, left_join_fill, mismatch, prefer_unless,
 )
 from marquee.plans.catalog import catalog_table, clean_catalog_frame, non_adult
 from marquee.operators.records import with_record
@@ -64,7 +64,8 @@ def film_pairs(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     cat = non_adult(catalog).select(
         F.col("imdb_id").alias("c_imdb_id"), F.col("id").alias("catalog_id"),
         *[F.col(c).alias(f"c_{c}") for c in ("title", "release_date", "runtime", "budget", "revenue")])
-    return wiki.join(cat, wiki["imdb_id"].eqNullSafe(cat["c_imdb_id"]), "inner").drop("c_imdb_id")
+    # Keep-first de-duplication leaves at most one infobox row with a NULL id.
+    return join_nulls_matching(wiki, cat, "imdb_id", "c_imdb_id", left_null_rows=1).drop("c_imdb_id")
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +184,7 @@ def infobox_without_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_frames(raw: DataFrame, catalog: DataFrame, notebook: bool = False) -> DataFrame:
     """Cleaned infobox films inner-joined to the cleaned catalog on ``imdb_id``."""
     wiki = clean_wiki_frame(raw, strip_budget_footnotes=notebook)
-    return join_with_suffixes(wiki, clean_catalog_frame(catalog), "imdb_id", ("_wiki", "_kaggle"))
+    return join_with_suffixes(wiki, clean_catalog_frame(catalog), "imdb_id", ("_wiki", "_kaggle"), left_null_rows=1)
 
 
 def build_movies_frame(raw: DataFrame, catalog: DataFrame, notebook: bool = False) -> DataFrame:
