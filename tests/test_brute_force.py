@@ -198,3 +198,62 @@ def test_approximate_answers_within_bounds(spark, data_dir):
             assert film not in heavy
     for film, n in heavy.items():
         assert abs(n - rows[film]) <= 0.001 * total
+
+
+def test_constant_columns_brute_force(spark, data_dir):
+    from marquee.plans import catalog
+    cat = spark.read.parquet(f"{data_dir}/film_catalog.parquet")
+    kept = [r.asDict() for r in cat.collect() if r["adult"] == "False"]
+    want = {}
+    for c in cat.columns:
+        values = {r[c] for r in kept}
+        if kept and len(values) == 1:
+            want[c] = next(iter(values))
+    got = {r["column"]: r["value"] for r in catalog.constant_columns(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_scatter_points_cover_every_pair(spark, data_dir):
+    pairs = movies.reconcile_sources(spark, data_dir).count()
+    points = movies.source_comparison_points(spark, data_dir).collect()
+    per_plot = Counter()
+    for p in points:
+        per_plot[p["plot"]] += p["n"]
+    assert per_plot["runtime"] == per_plot["budget"] == per_plot["revenue"] == pairs
+    assert per_plot["revenue_under_billion"] <= pairs
+    assert all(p["x"] is not None and p["y"] is not None for p in points)
+
+
+def test_parse_coverage_agrees_with_parsers(spark, data_dir):
+    texts = infobox.join_list_cells(spark, data_dir).collect()
+    money = infobox.normalize_money(spark, data_dir).collect()
+    dates = infobox.normalize_dates(spark, data_dir).collect()
+    minutes = infobox.normalize_duration(spark, data_dir).collect()
+    want = {
+        "box_office": (sum(r["box_office"] is not None for r in texts), sum(r["box_office"] is not None for r in money)),
+        "budget": (sum(r["budget"] is not None for r in texts), sum(r["budget"] is not None for r in money)),
+        "release_date": (sum(r["release_date"] is not None for r in texts),
+                         sum(r["release_date"] is not None for r in dates)),
+        "running_time": (sum(r["running_time"] is not None for r in texts),
+                         sum(r["running_time"] not in (None, 0.0) for r in minutes)),
+    }
+    got = {r["field"]: (r["texts"], r["parsed"]) for r in infobox.wiki_parse_coverage(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_catalog_csv_round_trip_exact(spark, data_dir):
+    from marquee.plans import loads
+    src = spark.read.parquet(f"{data_dir}/film_catalog.parquet")
+    back = loads.catalog_csv_roundtrip(spark, data_dir)
+    assert back.columns == src.columns
+    want = Counter(tuple(None if v == "" else v for v in r) for r in src.collect())
+    got = Counter(tuple(None if v == "" else v for v in r) for r in back.collect())
+    assert got == want
+
+
+def test_catalog_sql_round_trip_exact(spark, data_dir):
+    from marquee.plans import catalog, loads
+    back = loads.load_catalog_table(spark, data_dir)
+    clean = catalog.clean_catalog(spark, data_dir)
+    assert back.columns == clean.columns
+    assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in clean.collect())

@@ -108,3 +108,23 @@ def test_wide_table_renames_case_clashes(spark):
     assert wide.columns == ["ord", "Budget", "budget (2)"]
     rows = {r["ord"]: r for r in wide.select("ord", *[F.to_json(F.col(f"`{c}`")).alias(c) for c in wide.columns[1:]]).collect()}
     assert rows[1]["budget (2)"] is None
+
+
+def test_read_json_records_array_and_lines(spark, scratch):
+    from marquee.sources.json_records import read_json_records
+    objs = [{"b": 1, "a": None}, {"c": ["x"]}, {"a": "z"}]
+    with open(f"{scratch}/records.json", "w") as f:
+        json.dump(objs, f)
+    with open(f"{scratch}/records.jsonl", "w") as f:
+        f.write("\n".join(json.dumps(o) for o in objs))
+    for path, lines in ((f"{scratch}/records.json", False), (f"{scratch}/records.jsonl", True)):
+        df = read_json_records(spark, path, lines=lines)
+        got = [json.loads(r[0]) for r in df.orderBy("ord").select(F.to_json("rec")).collect()]
+        assert got == objs
+
+
+def test_row_counts_by_stage(spark):
+    from marquee.operators.profiling import row_counts
+    df = spark.range(10)
+    got = [tuple(r) for r in row_counts({"all": df, "even": df.filter("id % 2 = 0")}).collect()]
+    assert sorted(got) == [("all", 10), ("even", 5)]
