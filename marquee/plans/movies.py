@@ -58,9 +58,12 @@ def is_date_outlier(wiki_date: Column, catalog_date: Column) -> Column:
 # Pairs of de-duplicated infobox records and non-adult catalog rows
 # ----------------------------------------------------------------------------
 
-def film_pairs(raw: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``(ord, imdb_id, rec, catalog_id, c_*)`` for each record-catalog pair (NULL ids pair)."""
-    wiki = normalised_movies(raw)
+def film_pairs(raw: DataFrame, catalog: DataFrame, normalised: DataFrame | None = None) -> DataFrame:
+    """``(ord, imdb_id, rec, catalog_id, c_*)`` for each record-catalog pair (NULL ids pair).
+
+    ``normalised`` may pass in ``normalised_movies(raw)`` when the caller has it.
+    """
+    wiki = normalised if normalised is not None else normalised_movies(raw)
     cat = non_adult(catalog).select(
         F.col("imdb_id").alias("c_imdb_id"), F.col("id").alias("catalog_id"),
         *[F.col(c).alias(f"c_{c}") for c in ("title", "release_date", "runtime", "budget", "revenue")])
@@ -106,7 +109,7 @@ def _valued_pairs(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pairs with both sources' runtime, budget and revenue, before choosing."""
     norm = normalised_movies(raw)
     kept = kept_flags(norm, ["Running time", "Budget", "Box office"])
-    p = film_pairs(raw, catalog)
+    p = film_pairs(raw, catalog, norm)
     rec = F.col("rec")
     texts = p.select(
         "ord", "imdb_id", "catalog_id", "c_runtime", "c_budget", "c_revenue",
