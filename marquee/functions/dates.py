@@ -55,6 +55,14 @@ def _token_to_date(token: Column) -> Column:
     )
 
 
-def parse_free_date(text: Column) -> Column:
-    """First date in free text as a DATE, or NULL."""
+def parse_free_date(text: Column, on_error: str = "null") -> Column:
+    """First date in free text as a DATE, or NULL.
+
+    An impossible date such as ``February 30, 1995`` gives NULL, or with
+    ``on_error='raise'`` fails the job.
+    """
+    if on_error == "raise":
+        return let(date_token(text), lambda t: let(token_to_date(t), lambda d: F.when(
+            t.isNotNull() & d.isNull(), F.raise_error(F.concat(F.lit("not a calendar date: "), t))
+        ).otherwise(d).cast("date")))
     return token_to_date(date_token(text))

@@ -42,8 +42,17 @@ def _token_to_amount(token: Column) -> Column:
     return F.when(token.isNull(), F.lit(None).cast("double")).when(is_form_one, number * scale).otherwise(grouped)
 
 
-def parse_money(text: Column, collapse: bool = True) -> Column:
-    """Free text to a dollar amount: collapse ranges, take the first token, convert."""
+def parse_money(text: Column, collapse: bool = True, on_error: str = "null") -> Column:
+    """Free text to a dollar amount: collapse ranges, take the first token, convert.
+
+    A token that does not convert (such as ``$1.234.567``) gives NULL, or with
+    ``on_error='raise'`` fails the job.
+    """
     if collapse:
         text = collapse_ranges(text)
-    return token_to_amount(money_token(text))
+    amount = token_to_amount(money_token(text))
+    if on_error == "raise":
+        return let(F.struct(money_token(text).alias("t"), amount.alias("a")), lambda p: F.when(
+            p["t"].isNotNull() & p["a"].isNull(),
+            F.raise_error(F.concat(F.lit("money token does not convert: "), p["t"]))).otherwise(p["a"]))
+    return amount

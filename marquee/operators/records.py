@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.binding import let
-from marquee.functions.json_cells import has_key, last_key_wins, parse_record, present_value, value_of
+from marquee.functions.json_cells import has_key, json_kind, last_key_wins, parse_record, present_value, value_of
 
 
 def with_record(df: DataFrame, text: str, out: str = "rec", keep: Sequence[str] | None = None) -> DataFrame:
@@ -119,6 +119,12 @@ def _apply_renames(rec: Column, renames: Sequence[tuple[str, str]]) -> Column:
     return F.when(rec.isNull(), rec).otherwise(F.map_concat(untouched, F.map_from_entries(kept)))
 
 
+def filter_non_text(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose VARIANT cell is present but neither a JSON string nor JSON null."""
+    kind = json_kind(F.col(f"`{col}`"))
+    return df.filter(kind.isNotNull() & ~kind.isin("string", "null"))
+
+
 def key_counts(df: DataFrame, rec: str) -> DataFrame:
     """Every distinct key with the number of records holding it.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 _COMMON = {
@@ -22,8 +23,9 @@ _COMMON = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Text that pandas-style readers take as missing; pass as ``null_tokens``.
-DEFAULT_NULL_TOKENS = ("",)
+# Text that data-frame libraries commonly read as missing; pass as ``null_tokens``.
+COMMON_NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+                      "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 
 def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -31,12 +33,14 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> No
 
 
 def read_csv_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
-                   schema: StructType | None = None, multiline: bool = True) -> DataFrame:
+                   schema: StructType | None = None, multiline: bool = True,
+                   null_tokens: Sequence[str] | None = None) -> DataFrame:
     """Read a CSV file or folder with a header.
 
     With ``columns`` every field is read as text under those names; rows with
     too few fields are padded with NULL, and a row with too many fails the read
-    rather than being silently truncated.
+    rather than being silently truncated.  Text fields equal to one of
+    ``null_tokens`` (for instance ``COMMON_NULL_TOKENS``) become NULL.
     """
     if schema is None and columns is not None:
         schema = StructType([StructField(c, StringType(), True) for c in columns])
@@ -45,4 +49,11 @@ def read_csv_table(spark: SparkSession, path: str, columns: Sequence[str] | None
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
         reader = reader.option("inferSchema", "false")
-    return reader.csv(path)
+    df = reader.csv(path)
+    if not null_tokens:
+        return df
+    tokens = list(null_tokens)
+    return df.select(*[
+        (F.when(~F.col(f"`{f.name}`").isin(tokens), F.col(f"`{f.name}`")) if isinstance(f.dataType, StringType)
+         else F.col(f"`{f.name}`")).alias(f.name)
+        for f in df.schema.fields])

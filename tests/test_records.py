@@ -128,3 +128,10 @@ def test_row_counts_by_stage(spark):
     df = spark.range(10)
     got = [tuple(r) for r in row_counts({"all": df, "even": df.filter("id % 2 = 0")}).collect()]
     assert sorted(got) == [("all", 10), ("even", 5)]
+
+
+def test_filter_non_text(spark):
+    from marquee.operators.records import filter_non_text
+    df = _records(spark, [{"v": "s"}, {"v": None}, {"v": [1]}, {"v": 2}, {}])
+    cells = df.select("ord", value_of(F.col("rec"), "v").alias("v"))
+    assert sorted(r["ord"] for r in filter_non_text(cells, "v").collect()) == [2, 3]

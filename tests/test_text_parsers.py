@@ -100,3 +100,23 @@ def test_money_plan_has_no_python(spark, text):
     df = spark.createDataFrame([(text,)], "t string").select(parse_money(F.col("t")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_parsers_can_fail_on_bad_tokens(spark):
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+    df = spark.createDataFrame([("$1.234.567",), ("February 30, 1995",), ("$5 million, March 15, 1995",)], "t string")
+    ok = df.filter(F.col("t").startswith("$5"))
+    assert ok.select(parse_money(F.col("t"), on_error="raise"), parse_free_date(F.col("t"), on_error="raise")).first() \
+        == (5e6, dt.date(1995, 3, 15))
+    for bad, fn in (("$1.234.567", parse_money), ("February 30, 1995", parse_free_date)):
+        with pytest.raises((Py4JJavaError, PySparkException)):
+            df.filter(F.col("t") == bad).select(fn(F.col("t"), on_error="raise")).collect()
+
+
+def test_csv_null_tokens(spark, scratch):
+    from marquee.sources.csv_files import COMMON_NULL_TOKENS, read_csv_table
+    with open(f"{scratch}/t.csv", "w") as f:
+        f.write('a,b\nNA,x\n"N/A",null\nok,\n')
+    rows = read_csv_table(spark, f"{scratch}/t.csv", columns=["a", "b"], null_tokens=COMMON_NULL_TOKENS).collect()
+    assert [tuple(r) for r in rows] == [(None, "x"), (None, None), ("ok", None)]
