@@ -64,17 +64,18 @@ def load_ratings_table(spark: SparkSession, data_dir: str, target: SqlTarget | N
 
 
 def resume_ratings_load(spark: SparkSession, data_dir: str, target: SqlTarget | None = None,
-                        state_dir: str | None = None) -> DataFrame:
+                        state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Load the ratings exactly once, resumable after any stop; read the table back.
 
     Rerunning with the same ``target`` and ``state_dir`` continues an
-    interrupted load and adds nothing after a completed one.
+    interrupted load and adds nothing after a completed one.  For a large
+    folder of files, ``max_files_per_trigger`` bounds each committed batch.
     """
     target = _target(spark, target, "ratings")
     state_dir = state_dir or run_dir(spark, "ratings-load-state")
     source = table_path(data_dir, "ratings")
     schema = read_parquet_table(spark, data_dir, "ratings").schema
-    resumable_load(spark, source, schema, target, state_dir)
+    resumable_load(spark, source, schema, target, state_dir, max_files_per_trigger)
     return read_table(spark, target)
 
 

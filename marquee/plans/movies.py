@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.json_cells import string_value, value_of
 from marquee.functions.numbers import iso_date, lenient_double, strict_bigint
-from marquee.operators.profiling import scatter_points
+from marquee.operators.profiling import profile_columns, scatter_points
 from marquee.operators.relational import (
     exclude_rows, join_nulls_matching, join_with_suffixes, left_join_fill, mismatch, prefer_unless,
 )
@@ -226,6 +226,14 @@ def build_movies_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_movies_frame(infobox_table(spark, data_dir), catalog_table(spark, data_dir), notebook=True)
 
 
+def movies_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the film table: its type and how many films still lack a value.
+
+    Shows what reconciliation left empty, from one aggregate over the table.
+    """
+    return profile_columns(build_movies(spark, data_dir))
+
+
 def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     movies = build_movies(spark, data_dir)
     return add_rating_counts(movies, ratings_table(spark, data_dir))

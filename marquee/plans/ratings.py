@@ -130,6 +130,20 @@ def repeated_user_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("n") > 1))
 
 
+def user_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: rating rows, distinct films rated, and the first and last rating times.
+
+    Sizes accounts before per-user work; the distinct count shuffles on
+    (account, film) first, so a very active account is spread over many tasks.
+    """
+    r = ratings_table(spark, data_dir).filter(F.col("user_id").isNotNull())
+    return (r.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("movie_id").alias("films"),
+        F.min("unix_ts").alias("lo"), F.max("unix_ts").alias("hi"))
+        .select("user_id", "n", "films", epoch_to_timestamp(F.col("lo")).alias("first_rated"),
+                epoch_to_timestamp(F.col("hi")).alias("last_rated")))
+
+
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of all ratings within a rank error of 1%."""
     return approx_quantiles(ratings_table(spark, data_dir), "rating", (0.25, 0.5, 0.75), 0.01, ("p25", "p50", "p75"))
@@ -221,6 +235,12 @@ SELECT user_id, movie_id, count(*) AS n, count(DISTINCT rating) AS "values" FROM
 WHERE user_id IS NOT NULL GROUP BY user_id, movie_id HAVING count(*) > 1
 """
 
+USER_RATING_ACTIVITY_SQL = """
+SELECT user_id, count(*) AS n, count(DISTINCT movie_id) AS films,
+       """ + _EPOCH.format(c="min(unix_ts)") + """ AS first_rated, """ + _EPOCH.format(c="max(unix_ts)") + """ AS last_rated
+FROM ratings WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
 RATING_HISTOGRAM_SQL = """
 WITH b AS (SELECT CASE WHEN min(rating) = max(rating) THEN min(rating) - 0.5 ELSE min(rating) END AS lo,
                   CASE WHEN min(rating) = max(rating) THEN max(rating) + 0.5 ELSE max(rating) END AS hi,

@@ -257,3 +257,9 @@ def test_catalog_sql_round_trip_exact(spark, data_dir):
     clean = catalog.clean_catalog(spark, data_dir)
     assert back.columns == clean.columns
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in clean.collect())
+
+
+def test_movies_missing_values_law(spark, data_dir):
+    rows = movies.build_movies(spark, data_dir).count()
+    prof = movies.movies_missing_values(spark, data_dir).collect()
+    assert len(prof) == 31 and all(r["non_null"] + r["nulls"] == rows for r in prof)

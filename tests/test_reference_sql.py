@@ -15,6 +15,7 @@ CASES = {
     "clean_catalog": (catalog.clean_catalog, catalog.CLEAN_CATALOG_SQL),
     "catalog_repeated_rows": (catalog.catalog_repeated_rows, catalog.CATALOG_REPEATED_ROWS_SQL),
     "repeated_user_film_ratings": (ratings.repeated_user_film_ratings, ratings.REPEATED_USER_FILM_RATINGS_SQL),
+    "user_rating_activity": (ratings.user_rating_activity, ratings.USER_RATING_ACTIVITY_SQL),
     "ratings_with_timestamps": (ratings.ratings_with_timestamps, ratings.RATINGS_WITH_TIMESTAMPS_SQL),
     "rating_counts_by_value": (ratings.rating_counts_by_value, ratings.RATING_COUNTS_BY_VALUE_SQL),
     "rating_counts_pivot": (ratings.rating_counts_pivot, ratings.RATING_COUNTS_PIVOT_SQL),
