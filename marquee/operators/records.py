@@ -15,25 +15,29 @@ from marquee.functions.binding import let
 from marquee.functions.json_cells import has_key, json_kind, last_key_wins, parse_record, present_value, value_of
 
 
-def with_record(df: DataFrame, text: str, out: str = "rec", keep: Sequence[str] | None = None) -> DataFrame:
-    """Add the parsed record ``out`` from JSON text column ``text``.
+def materialise(df: DataFrame, keep: Sequence[str], **exprs: Column) -> DataFrame:
+    """Select ``keep`` plus ``exprs``, each evaluated exactly once per row.
 
-    Parsing and duplicate-key resolution are separate projections, so the
-    JSON text is parsed once per row even though resolution reads the result
-    several times.
+    The expressions come out of a one-row generator, and the optimizer never
+    pushes a filter below a generator for columns it produces.  A later filter
+    on them therefore runs on the computed values instead of re-evaluating the
+    expressions (for instance parsing the JSON again) below the projection.
     """
+    bound = F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()])))
+    return df.select(*[F.col(f"`{c}`") for c in keep], bound)
+
+
+def with_record(df: DataFrame, text: str, out: str = "rec", keep: Sequence[str] | None = None) -> DataFrame:
+    """Add the parsed record ``out`` from JSON text column ``text``, parsed once per row."""
     keep = list(df.columns) if keep is None else list(keep)
-    parsed = df.select(*[F.col(c) for c in keep], parse_record(F.col(text)).alias("__parsed"))
-    return parsed.select(*[F.col(c) for c in keep], last_key_wins(F.col("__parsed")).alias(out))
+    return materialise(df, keep, **{out: last_key_wins(parse_record(F.col(text)))})
 
 
 def with_normalised_keys(df: DataFrame, rec: str, alt_keys: Sequence[str], into: str,
                          renames: Sequence[tuple[str, str]]) -> DataFrame:
-    """Fold ``alt_keys`` into ``into``, then apply ``renames``; one projection each."""
-    others = [F.col(c) for c in df.columns if c != rec]
-    folded = df.select(*others, fold_keys(F.col(rec), alt_keys, into).alias(rec))
-    others = [F.col(c) for c in folded.columns if c != rec]
-    return folded.select(*others, apply_renames(F.col(rec), renames).alias(rec))
+    """Fold ``alt_keys`` into ``into``, then apply ``renames``, once per row."""
+    others = [c for c in df.columns if c != rec]
+    return materialise(df, others, **{rec: apply_renames(fold_keys(F.col(rec), alt_keys, into), renames)})
 
 
 def key_filter(rec: Column, any_of: Sequence[str] = (), all_of: Sequence[str] = (),
