@@ -8,8 +8,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
-from py4j.protocol import Py4JJavaError
 
 from marquee.plans import loads
 from marquee.sources.csv_files import read_csv_table, write_csv_table
