@@ -263,3 +263,49 @@ def test_movies_missing_values_law(spark, data_dir):
     rows = movies.build_movies(spark, data_dir).count()
     prof = movies.movies_missing_values(spark, data_dir).collect()
     assert len(prof) == 31 and all(r["non_null"] + r["nulls"] == rows for r in prof)
+
+
+def _maps(df):
+    import pyspark.sql.functions as F
+    return {r["ord"]: json.loads(r["j"]) if r["j"] is not None else None
+            for r in df.select("ord", F.to_json("rec").alias("j")).collect()}
+
+
+def test_parse_fold_and_merge_match_python(spark, data_dir):
+    recs = _records(spark, data_dir)
+    assert _maps(infobox.parse_infobox_records(spark, data_dir)) == recs
+    folded = {}
+    for o, d in recs.items():
+        alt = {k: d[k] for k in infobox.ALT_TITLE_KEYS if k in d}
+        rest = {k: v for k, v in d.items() if k not in infobox.ALT_TITLE_KEYS}
+        if alt:
+            rest["alt_titles"] = alt
+        folded[o] = rest
+    assert _maps(infobox.fold_alt_titles(spark, data_dir)) == folded
+    assert _maps(infobox.merge_synonym_keys(spark, data_dir)) == {o: _merged(d) for o, d in recs.items()}
+
+
+def test_wide_table_has_every_key(spark, data_dir):
+    recs = _records(spark, data_dir)
+    keys = {k for d in recs.values() for k in d}
+    wide = infobox.infobox_to_table(spark, data_dir)
+    assert len(wide.columns) == len(keys) + 2 and wide.count() == len(recs)
+
+
+def test_film_table_agrees_with_reconciliation(spark, data_dir):
+    films = movies.build_movies(spark, data_dir)
+    rec = movies.reconcile_sources(spark, data_dir)
+    got = Counter((r["imdb_id"], r["kaggle_id"], r["runtime"], r["budget"], r["revenue"]) for r in films.collect())
+    want = Counter((r["imdb_id"], int(r["catalog_id"]), r["runtime"], r["budget"], r["revenue"]) for r in rec.collect())
+    assert got == want
+    outliers = movies.date_outlier_rows(spark, data_dir).count()
+    assert movies.build_movies_notebook(spark, data_dir).count() == films.count() - outliers
+
+
+def test_film_table_rating_counts(spark, data_dir):
+    with_counts = movies.movies_with_ratings(spark, data_dir)
+    counts = {r["movie_id"]: tuple(r)[1:] for r in ratings.film_rating_counts(spark, data_dir).collect()}
+    cols = [c for c in with_counts.columns if c.startswith("rating_")]
+    assert len(cols) == 10
+    for r in with_counts.select("kaggle_id", *cols).collect():
+        assert tuple(r)[1:] == counts.get(r["kaggle_id"], (0,) * 10)
