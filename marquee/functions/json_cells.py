@@ -76,9 +76,13 @@ def _json_kind(v: Column) -> Column:
     )
 
 
+def _present(v: Column) -> Column:
+    return v.isNotNull() & ~F.coalesce(F.is_variant_null(v), F.lit(False))
+
+
 def present_value(v: Column) -> Column:
     """True when a key is present with a value other than JSON null."""
-    return let(v, lambda x: x.isNotNull() & ~F.coalesce(F.is_variant_null(x), F.lit(False)))
+    return let(v, _present)
 
 
 def string_value(v: Column) -> Column:
@@ -127,10 +131,10 @@ def _cell_array(v: Column) -> Column:
     return (
         F.when(F.schema_of_variant(v) == "STRING", F.array(F.try_variant_get(v, "$", "string")))
         .when(F.schema_of_variant(v).startswith("ARRAY"), as_text)
-        .when(present_value(v), F.array(F.to_json(v)))
+        .when(_present(v), F.array(F.to_json(v)))
     )
 
 
 def compact_json(v: Column) -> Column:
     """Compact JSON text of a variant; NULL for an absent key or JSON null."""
-    return let(v, lambda x: F.when(present_value(x), F.to_json(x)))
+    return let(v, lambda x: F.when(_present(x), F.to_json(x)))

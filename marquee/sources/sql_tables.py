@@ -10,8 +10,13 @@ checkpoint.  Each micro-batch first lands in its own staging table; then one
 database transaction copies it into the target and records the batch id in a
 ledger table.  A batch that Spark re-runs after a stop finds its id in the
 ledger and adds nothing, and a batch stopped before the commit left the target
-untouched.  The data never passes through the driver: the copy is an
-``INSERT ... SELECT`` inside the database.
+untouched.  Staged rows carry a row id that is stable across task retries,
+and the copy takes distinct (row id, row) pairs, so a task re-run after it had
+already committed its rows adds nothing either; the input's own repeated rows
+have different row ids and all stay.  The columns must support equality in
+the database (text columns stored as CLOB in Derby do not).  The data never
+passes through the driver: the copy is an ``INSERT ... SELECT`` inside the
+database.
 """
 
 from __future__ import annotations
@@ -124,11 +129,15 @@ def _commit_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target:
             return
         if not _table_exists(conn, target.table):
             write_table(batch.limit(0), target, "append")
-        write_table(batch, stage, "replace", batch_size, num_partitions)
+        # The row id depends only on the input split and the row's place in it,
+        # so a retried task writes the same (row id, row) pairs again.
+        tagged = batch.select("*", F.monotonically_increasing_id().alias("__row"))
+        write_table(tagged, stage, "replace", batch_size, num_partitions)
         cols = ", ".join('"' + f.name.replace('"', '""') + '"' for f in sql_ready(batch).schema.fields)
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
-        stmt.executeUpdate(f"INSERT INTO {target.table} ({cols}) SELECT {cols} FROM {stage.table}")
+        stmt.executeUpdate(
+            f'INSERT INTO {target.table} ({cols}) SELECT {cols} FROM (SELECT DISTINCT "__row", {cols} FROM {stage.table}) d')
         stmt.executeUpdate(f"INSERT INTO {ledger} (batch_id) VALUES ({int(batch_id)})")
         conn.commit()
         conn.setAutoCommit(True)

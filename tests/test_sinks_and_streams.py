@@ -137,3 +137,24 @@ def test_run_etl_counts(spark, data_root):
     got = {r["table_name"]: r["rows"] for r in loads.run_etl(spark, data).collect()}
     assert got["movies"] == got["movies_with_ratings"]
     assert got["ratings"] == spark.read.parquet(f"{data}/ratings.parquet").count()
+
+
+def test_staged_rows_written_twice_are_copied_once(spark):
+    from marquee.sources import sql_tables
+    target = SqlTarget(embedded_derby(spark, "retry"), "ratings")
+    rows = [(1, 10, 4.0, 100), (1, 10, 4.0, 100), (2, 11, 3.0, 5)]
+    batch = spark.createDataFrame(rows, RATINGS_SCHEMA).coalesce(1)
+    real_write = sql_tables.write_table
+
+    def write_twice(df, tgt, mode="fail", *args):
+        real_write(df, tgt, mode, *args)
+        if "_stage_" in tgt.table:
+            # As if a task had committed its rows and then been run again.
+            real_write(df, tgt, "append", *args)
+
+    sql_tables.write_table = write_twice
+    try:
+        sql_tables._commit_batch(spark, batch, 0, target, 1000, None)
+    finally:
+        sql_tables.write_table = real_write
+    assert _rows(read_table(spark, target)) == Counter(rows)
