@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.sources.sql_tables import stream_source
@@ -23,14 +25,31 @@ def run_append(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
 
 
 def run_complete(aggregate: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Keep a streaming aggregate's full current result in a parquet folder.
+    """Publish a streaming aggregate's complete result after every micro-batch.
 
-    Each micro-batch rewrites the folder with the complete result, so a batch
-    replayed after a restart rewrites the same content.
+    Each micro-batch attempt writes the full result to a new sub-folder
+    ``batch-<id>-<attempt>``; nothing is overwritten or deleted, and a batch
+    replayed after a restart simply writes another complete copy.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        batch.write.parquet(f"{out_dir}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     q = (aggregate.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+
+
+def latest_complete(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Read the newest fully written result folder published by ``run_complete``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("batch-") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append((int(name.split("-")[1]), status.getPath().toString()))
+    if not done:
+        raise FileNotFoundError(f"no completed result under {out_dir}")
+    return spark.read.parquet(max(done)[1])

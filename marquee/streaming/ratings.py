@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import epoch_to_timestamp
 from marquee.sources.workspace import run_dir
-from marquee.streaming.common import run_append, run_complete, table_stream
+from marquee.streaming.common import latest_complete, run_append, run_complete, table_stream
 
 
 def _dirs(spark: SparkSession, label: str, out_dir: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -31,7 +31,7 @@ def stream_rating_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     counts = (s.filter(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
               .groupBy("movie_id", "rating").agg(F.count("user_id").alias("n")))
     run_complete(counts, out_dir, checkpoint)
-    return spark.read.parquet(out_dir)
+    return latest_complete(spark, out_dir)
 
 
 def stream_daily_rating_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -42,4 +42,4 @@ def stream_daily_rating_counts(spark: SparkSession, data_dir: str, out_dir: str
     day = F.to_date(epoch_to_timestamp(F.col("unix_ts")))
     counts = s.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
     run_complete(counts, out_dir, checkpoint)
-    return spark.read.parquet(out_dir)
+    return latest_complete(spark, out_dir)
