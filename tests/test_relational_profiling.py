@@ -149,3 +149,17 @@ def test_repeated_rows_and_unmatched(spark):
     assert [tuple(r) for r in repeated_rows(df).collect()] == [("a", None, 2)]
     t = spark.createDataFrame([("$5 million",), ("¥5",), (None,)], "t string")
     assert [r[0] for r in filter_unmatched(t, "t", [r"\$\s*\d+"]).collect()] == ["¥5"]
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    r = spark.read.parquet(f"{data_root}/sf0.01/ratings.parquet")
+    shuffled = r.repartition(7, "user_id")
+    def rows(df):
+        return sorted(tuple(x) for x in df.collect())
+    assert rows(pivot_counts(r, "movie_id", "rating", "user_id", RATING_VALUES, "rating_")) == \
+        rows(pivot_counts(shuffled, "movie_id", "rating", "user_id", RATING_VALUES, "rating_"))
+    assert rows(histogram(r, "rating")) == rows(histogram(shuffled, "rating"))
+    keyed = r.withColumn("o", F.monotonically_increasing_id()).cache()
+    firsts = first_per_key(keyed, "movie_id", "o")
+    assert rows(firsts) == rows(first_per_key(keyed.repartition(5), "movie_id", "o"))
+    keyed.unpersist()
