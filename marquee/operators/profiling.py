@@ -17,6 +17,16 @@ def _q(c: str) -> Column:
     return F.col(f"`{c}`")
 
 
+def _as_text(df: DataFrame, c: str) -> Column:
+    """A column as comparable text: lists, maps, structs and variants as compact JSON."""
+    from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
+
+    dtype = df.schema[c].dataType
+    if isinstance(dtype, (ArrayType, MapType, StructType, VariantType)):
+        return F.to_json(_q(c))
+    return _q(c).cast("string")
+
+
 def _long_rows(spark_df: DataFrame, rows: list[Column]) -> DataFrame:
     """Unpivot a one-row frame into one row per struct in ``rows``."""
     return spark_df.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
@@ -44,8 +54,12 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], include_nulls: bool = False) -> DataFrame:
-    """Long-form frequency table ``(column, value, n)`` for several text columns in one pass."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), _q(c).cast("string").alias("value"))
+    """Long-form frequency table ``(column, value, n)`` for several columns in one pass.
+
+    A list counts as one whole value (its compact JSON), equal only to a list
+    with the same elements in the same order.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), _as_text(df, c).alias("value"))
                                 for c in cols]))
     long = df.select(pairs.alias("p")).select("p.*")
     if not include_nulls:
@@ -76,7 +90,7 @@ def constant_columns(df: DataFrame) -> DataFrame:
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(df.columns):
-        col = _q(c).cast("string")
+        col = _as_text(df, c)
         aggs += [F.count(col).alias(f"nn_{i}"), F.min(col).alias(f"lo_{i}"), F.max(col).alias(f"hi_{i}")]
     one = df.agg(*aggs)
     rows = []

@@ -163,3 +163,11 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     firsts = first_per_key(keyed, "movie_id", "o")
     assert rows(firsts) == rows(first_per_key(keyed.repartition(5), "movie_id", "o"))
     keyed.unpersist()
+
+
+def test_value_counts_lists_count_whole(spark):
+    from marquee.operators.profiling import value_counts
+    df = spark.createDataFrame([(["a", "b"],), (["a", "b"],), (["b", "a"],), (None,)], "v array<string>")
+    got = {(r["value"], r["n"]) for r in value_counts(df, ["v"]).collect()}
+    assert got == {('["a","b"]', 2), ('["b","a"]', 1)}
+    assert [tuple(r) for r in constant_columns(df.limit(2)).collect()] == [("v", '["a","b"]')]
