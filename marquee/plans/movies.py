@@ -58,12 +58,17 @@ def is_date_outlier(wiki_date: Column, catalog_date: Column) -> Column:
 # Pairs of de-duplicated infobox records and non-adult catalog rows
 # ----------------------------------------------------------------------------
 
-def film_pairs(raw: DataFrame, catalog: DataFrame, normalised: DataFrame | None = None) -> DataFrame:
-    """``(ord, imdb_id, rec, catalog_id, c_*)`` for each record-catalog pair (NULL ids pair).
-
-    ``normalised`` may pass in ``normalised_movies(raw)`` when the caller has it.
+def film_pairs(raw: DataFrame, catalog: DataFrame, normalised: DataFrame | None = None,
+               wiki: DataFrame | None = None) -> DataFrame:
+    """``(ord, imdb_id, <infobox fields>, catalog_id, c_*)`` per record-catalog pair (NULL ids pair).
+
+    ``wiki`` is the infobox side, one row per film with only the fields the
+    caller needs (so the join never ships whole records); by default it is the
+    normalised record ``rec``.  ``normalised`` may pass in
+    ``normalised_movies(raw)`` when the caller has it.
     """
-    wiki = normalised if normalised is not None else normalised_movies(raw)
+    if wiki is None:
+        wiki = normalised if normalised is not None else normalised_movies(raw)
     cat = non_adult(catalog).select(
         F.col("imdb_id").alias("c_imdb_id"), F.col("id").alias("catalog_id"),
         *[F.col(c).alias(f"c_{c}") for c in ("title", "release_date", "runtime", "budget", "revenue")])
@@ -71,28 +76,32 @@ def film_pairs(raw: DataFrame, catalog: DataFrame, normalised: DataFrame | None
     return join_nulls_matching(wiki, cat, "imdb_id", "c_imdb_id", left_null_rows=1).drop("c_imdb_id")
 
 
-def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return film_pairs(infobox_table(spark, data_dir), catalog_table(spark, data_dir))
+def _pairs(spark: SparkSession, data_dir: str, **fields: Column) -> DataFrame:
+    """Pairs carrying only ``fields``, computed from the normalised record before the join."""
+    raw = infobox_table(spark, data_dir)
+    wiki = normalised_movies(raw).select("ord", "imdb_id", *[c.alias(n) for n, c in fields.items()])
+    return film_pairs(raw, catalog_table(spark, data_dir), wiki=wiki)
 
 
-def with_wiki_release_date(pairs: DataFrame, out: str = "release_date_wiki") -> DataFrame:
-    """Add the infobox release date, from the merged key (Released, Release Date,
-    Original release, then Release date; first present wins)."""
-    texts = pairs.select(*pairs.columns, field_text(F.col("rec"), "Release date").alias(out))
-    return with_dates(texts, [out])
+def _release_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs with ``release_date_wiki``: the infobox release date, from the merged key
+    (Released, Release Date, Original release, then Release date; first present wins)."""
+    raw = infobox_table(spark, data_dir)
+    norm = normalised_movies(raw)
+    texts = norm.select("ord", "imdb_id", field_text(F.col("rec"), "Release date").alias("release_date_wiki"))
+    return film_pairs(raw, catalog_table(spark, data_dir), wiki=with_dates(texts, ["release_date_wiki"]))
 
 
 def title_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs whose titles differ exactly, or where either title is missing."""
-    p = _pairs(spark, data_dir)
-    wiki_title = string_value(value_of(F.col("rec"), "title"))
-    out = p.select("ord", "imdb_id", "catalog_id", wiki_title.alias("title_wiki"), F.col("c_title").alias("title_kaggle"))
+    p = _pairs(spark, data_dir, title_wiki=string_value(value_of(F.col("rec"), "title")))
+    out = p.select("ord", "imdb_id", "catalog_id", "title_wiki", F.col("c_title").alias("title_kaggle"))
     return out.filter(mismatch(F.col("title_wiki"), F.col("title_kaggle")))
 
 
 def date_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs dated after 1996 by the infobox but before 1965 by the catalog."""
-    p = with_wiki_release_date(_pairs(spark, data_dir)).select(
+    p = _release_pairs(spark, data_dir).select(
         "ord", "imdb_id", "catalog_id", "release_date_wiki",
         iso_date(F.col("c_release_date")).alias("release_date_kaggle"))
     return p.filter(F.coalesce(is_date_outlier(F.col("release_date_wiki"), F.col("release_date_kaggle")), F.lit(False)))
@@ -100,7 +109,7 @@ def date_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_null_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs where the infobox gives no usable release date."""
-    p = with_wiki_release_date(_pairs(spark, data_dir))
+    p = _release_pairs(spark, data_dir)
     return (p.filter(F.col("release_date_wiki").isNull())
             .select("ord", "imdb_id", "catalog_id", F.col("c_release_date").alias("release_date")))
 
@@ -109,14 +118,15 @@ def _valued_pairs(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pairs with both sources' runtime, budget and revenue, before choosing."""
     norm = normalised_movies(raw)
     kept = kept_flags(norm, ["Running time", "Budget", "Box office"])
-    p = film_pairs(raw, catalog, norm)
     rec = F.col("rec")
-    texts = p.select(
-        "ord", "imdb_id", "catalog_id", "c_runtime", "c_budget", "c_revenue",
+    texts = norm.select(
+        "ord", "imdb_id",
         field_text(rec, "Running time").alias("w_runtime"),
         field_text(rec, "Budget").alias("w_budget"),
         field_text(rec, "Box office").alias("w_revenue"))
-    parsed = with_durations(with_money(texts, ["w_budget", "w_revenue"]), ["w_runtime"])
+    # Parsed to numbers before the join, so only three doubles per film are shuffled.
+    wiki = with_durations(with_money(texts, ["w_budget", "w_revenue"]), ["w_runtime"])
+    parsed = film_pairs(raw, catalog, wiki=wiki)
     return parsed.select(
         "ord", "imdb_id", "catalog_id",
         F.when(kept["Running time"], F.col("w_runtime")).alias("w_runtime"),
@@ -173,11 +183,11 @@ def catalog_films_without_infobox(spark: SparkSession, data_dir: str) -> DataFra
 
 def infobox_without_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicated infobox movie records whose id matches no non-adult catalog row."""
-    firsts = first_movie_records(infobox_table(spark, data_dir))
+    firsts = with_record(first_movie_records(infobox_table(spark, data_dir)), "record", "rec", ["ord", "imdb_id"])
+    # The title is taken before the join, so the join ships no record text.
+    titled = firsts.select("ord", "imdb_id", string_value(value_of(F.col("rec"), "title")).alias("title"))
     ids = non_adult(catalog_table(spark, data_dir)).select("imdb_id").filter(F.col("imdb_id").isNotNull()).distinct()
-    out = with_record(firsts.join(ids, "imdb_id", "left_anti"), "record", "rec", ["ord", "imdb_id"])
-    title = string_value(value_of(F.col("rec"), "title"))
-    return out.select("ord", "imdb_id", title.alias("title"))
+    return titled.join(ids, "imdb_id", "left_anti").select("ord", "imdb_id", "title")
 
 
 # ----------------------------------------------------------------------------
