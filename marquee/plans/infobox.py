@@ -327,14 +327,13 @@ def _collapsed_money_long(raw: DataFrame) -> DataFrame:
 
 
 def money_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per money field: texts, matches of each money form, and texts matching neither."""
+    """Per money field: texts, matches of each money form, and texts matching neither (one pass)."""
     long = _collapsed_money_long(infobox_table(spark, data_dir))
-    parts = []
-    for key, _ in MONEY_FIELDS:
-        cov = pattern_coverage(long.filter(F.col("field") == key), "text",
-                               {"form_one": MONEY_FORM_ONE, "form_two": MONEY_FORM_TWO})
-        parts.append(cov.select(F.lit(key).alias("field"), "non_null", "form_one", "form_two", "neither"))
-    return parts[0].unionByName(parts[1])
+    t = F.col("text")
+    one, two = t.rlike("(?i)" + MONEY_FORM_ONE), t.rlike("(?i)" + MONEY_FORM_TWO)
+    return long.groupBy("field").agg(
+        F.count(t).alias("non_null"), F.count_if(one).alias("form_one"), F.count_if(two).alias("form_two"),
+        F.count_if(t.isNotNull() & ~one & ~two).alias("neither"))
 
 
 def money_pattern_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
