@@ -104,22 +104,22 @@ def constant_columns(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, col: str) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max of one column.
 
-    Values are first reduced to ``(value, frequency)`` pairs with a partial
-    aggregate, and the exact percentiles are taken over those pairs, so memory
-    grows with the number of distinct values, not with the row count.
+    The column is read once and reduced to ``(value, frequency)`` pairs with a
+    partial aggregate; every statistic is then taken over those pairs (the
+    deviation by the two-pass formula around the mean), so memory and the
+    shuffle grow with the number of distinct values, not with the row count.
     """
     c = _q(col)
-    freq = df.filter(c.isNotNull()).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("f"))
-    stats = df.agg(
-        F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
-        F.min(c).alias("min"), F.max(c).alias("max"),
-    )
-    q = freq.agg(F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("f")).alias("q"))
-    with_q = stats.select("*", q.select("q").scalar().alias("q"))
-    return with_q.select(
-        "count", "mean", F.when(F.col("count") > 1, F.col("std")).alias("std"), "min",
-        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max",
-    )
+    freq = df.filter(c.isNotNull()).groupBy(c.cast("double").alias("v")).agg(F.count(F.lit(1)).alias("f"))
+    n, total = F.sum("f"), F.sum(F.col("v") * F.col("f"))
+    mean = freq.select(total / n).scalar()
+    quartiles = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("f"))
+    one = freq.agg(
+        F.coalesce(n, F.lit(0)).cast("bigint").alias("count"), (total / n).alias("mean"),
+        F.when(n > 1, F.sqrt(F.sum(F.col("f") * F.pow(F.col("v") - mean, 2)) / (n - 1))).alias("std"),
+        F.min("v").alias("min"), quartiles.alias("q"), F.max("v").alias("max"))
+    return one.select("count", "mean", "std", "min", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
+                      F.col("q")[2].alias("p75"), "max")
 
 
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
