@@ -125,32 +125,35 @@ def describe_numeric(df: DataFrame, col: str) -> DataFrame:
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """Counts in equal-width bins from min to max; the last bin is closed.
 
-    If min equals max the range is widened by 0.5 on each side.  Values are
-    first reduced to distinct ``(value, frequency)`` pairs, then placed in bins
-    by comparing against the same edge arithmetic the output reports.
+    If min equals max the range is widened by 0.5 on each side.  The column is
+    read once and reduced to distinct ``(value, frequency)`` pairs; the bounds
+    are a scalar subquery over those pairs, and values are placed in bins by
+    comparing against the same edge arithmetic the output reports.  No
+    non-null value gives no rows.
     """
     c = _q(col)
     freq = df.filter(c.isNotNull()).groupBy(c.cast("double").alias("v")).agg(F.count(F.lit(1)).alias("f"))
-    # The two bounds shape every bin edge, so they are fetched once (two numbers).
-    bounds = freq.agg(F.min("v").alias("lo0"), F.max("v").alias("hi0")).first()
-    if bounds["lo0"] is None:
-        return freq.sparkSession.createDataFrame([], "bin INT, lower DOUBLE, upper DOUBLE, n BIGINT")
-    lo0, hi0 = float(bounds["lo0"]), float(bounds["hi0"])
-    lo_v, hi_v = (lo0 - 0.5, hi0 + 0.5) if lo0 == hi0 else (lo0, hi0)
-    lo, hi = F.lit(lo_v), F.lit(hi_v)
-    w = F.lit((hi_v - lo_v) / bins)
-
-    def edge(i: Column) -> Column:
-        return lo + (i - 1) * w
-
-    guess = F.least(F.greatest(F.floor((F.col("v") - lo) / w).cast("int") + 1, F.lit(1)), F.lit(bins))
-    fixed = (F.when(F.col("v") < edge(guess), guess - 1)
-             .when((guess < bins) & (F.col("v") >= edge(guess + 1)), guess + 1)
+    bounds = freq.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi")).alias("b")).scalar()
+
+    def edges(b: Column) -> tuple[Column, Column]:
+        same = b["lo"] == b["hi"]
+        lo = F.when(same, b["lo"] - 0.5).otherwise(b["lo"])
+        hi = F.when(same, b["hi"] + 0.5).otherwise(b["hi"])
+        return lo, (hi - lo) / F.lit(bins)
+
+    placed = freq.select("v", "f", bounds.alias("b"))
+    lo, w = edges(F.col("b"))
+    v = F.col("v")
+    guess = F.least(F.greatest(F.floor((v - lo) / w).cast("int") + 1, F.lit(1)), F.lit(bins))
+    fixed = (F.when(v < lo + (guess - 1) * w, guess - 1)
+             .when((guess < bins) & (v >= lo + guess * w), guess + 1)
              .otherwise(guess))
-    counted = freq.select(fixed.alias("bin"), "f").groupBy("bin").agg(F.sum("f").alias("n"))
-    all_bins = freq.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    counted = placed.select(fixed.alias("bin"), "f").groupBy("bin").agg(F.sum("f").alias("n"))
+    all_bins = (df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"), bounds.alias("b"))
+                .filter(F.col("b.lo").isNotNull()))
+    blo, bw = edges(F.col("b"))
     return (all_bins.join(counted, "bin", "left")
-            .select(F.col("bin").cast("int"), edge(F.col("bin")).alias("lower"), (lo + F.col("bin") * w).alias("upper"),
+            .select("bin", (blo + (F.col("bin") - 1) * bw).alias("lower"), (blo + F.col("bin") * bw).alias("upper"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 
 
