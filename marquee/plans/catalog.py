@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import (
@@ -116,6 +116,40 @@ def catalog_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_rows(cat.select("id", "imdb_id", "title", *[c for c in cat.columns if c not in ("id", "imdb_id", "title")]))
 
 
+def id_collisions(catalog: DataFrame) -> DataFrame:
+    """Integer catalog ids whose rows disagree on ``imdb_id`` or ``title``.
+
+    Ratings join the catalog on the integer value of ``id``, so each id listed
+    here merges the ratings of different films.  Ids are compared as integers
+    (``"07"`` and ``"7"`` are one id; text beyond the 64-bit range matches no
+    rating and is left out) and NULL counts as a value of its own.
+    Rows are first reduced to one per (id, id text, imdb_id, title) with
+    map-side partial aggregation, so exact repeats, however many, cost one row
+    per task; the distinct counts then run over those few variants.
+    """
+    ids = (catalog.filter(is_integer_text(F.col("id")))
+           .select(F.col("id").try_cast("bigint").alias("movie_id"), F.col("id").alias("id_text"), "imdb_id", "title")
+           .filter(F.col("movie_id").isNotNull()))
+    variants = (ids.groupBy("movie_id", "id_text", "imdb_id", "title")
+                .agg(F.count(F.lit(1)).alias("n")))
+
+    def with_null(c: str) -> Column:
+        return F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))
+
+    per_id = variants.groupBy("movie_id").agg(
+        F.sum("n").alias("rows"),
+        F.count_distinct("id_text").alias("id_texts"),
+        with_null("imdb_id").alias("imdb_ids"),
+        with_null("title").alias("titles"),
+    )
+    return per_id.filter((F.col("imdb_ids") > 1) | (F.col("titles") > 1))
+
+
+def catalog_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog ids shared by rows for different films (by imdb_id or title), with counts."""
+    return id_collisions(catalog_table(spark, data_dir))
+
+
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the jobs above return
 # ----------------------------------------------------------------------------
@@ -179,3 +213,11 @@ SELECT belongs_to_collection, CAST(budget AS BIGINT) AS budget, genres, homepage
        CAST(trunc(""" + _LENIENT.format(c="vote_count").replace(" AS vote_count", "") + """) AS BIGINT) AS vote_count
 FROM film_catalog WHERE adult = 'False'
 """
+
+CATALOG_ID_COLLISIONS_SQL = """
+SELECT TRY_CAST(id AS BIGINT) AS movie_id, count(*) AS rows, count(DISTINCT id) AS id_texts,
+       count(DISTINCT imdb_id) + max(CASE WHEN imdb_id IS NULL THEN 1 ELSE 0 END) AS imdb_ids,
+       count(DISTINCT title) + max(CASE WHEN title IS NULL THEN 1 ELSE 0 END) AS titles
+FROM film_catalog WHERE regexp_matches(id, '^-?[0-9]+$') AND TRY_CAST(id AS BIGINT) IS NOT NULL
+GROUP BY 1 HAVING imdb_ids > 1 OR titles > 1
+"""

@@ -14,6 +14,7 @@ CASES = {
     "catalog_lenient_numbers": (catalog.catalog_lenient_numbers, catalog.CATALOG_LENIENT_NUMBERS_SQL),
     "clean_catalog": (catalog.clean_catalog, catalog.CLEAN_CATALOG_SQL),
     "catalog_repeated_rows": (catalog.catalog_repeated_rows, catalog.CATALOG_REPEATED_ROWS_SQL),
+    "catalog_id_collisions": (catalog.catalog_id_collisions, catalog.CATALOG_ID_COLLISIONS_SQL),
     "repeated_user_film_ratings": (ratings.repeated_user_film_ratings, ratings.REPEATED_USER_FILM_RATINGS_SQL),
     "user_rating_activity": (ratings.user_rating_activity, ratings.USER_RATING_ACTIVITY_SQL),
     "ratings_with_timestamps": (ratings.ratings_with_timestamps, ratings.RATINGS_WITH_TIMESTAMPS_SQL),

@@ -1,6 +1,7 @@
 """Null truth tables of joins, fills and filters; profiles and counts on small frames."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +14,7 @@ from marquee.operators.relational import (
     exclude_rows, filter_blank, filter_mismatch, filter_outside_domain, first_per_key, join_with_suffixes,
     left_join_fill, prefer_unless,
 )
-from marquee.plans.catalog import clean_catalog_frame
+from marquee.plans.catalog import clean_catalog_frame, id_collisions
 from marquee.plans.movies import is_date_outlier
 from marquee.plans.ratings import RATING_VALUES
 
@@ -171,3 +172,37 @@ def test_value_counts_lists_count_whole(spark):
     got = {(r["value"], r["n"]) for r in value_counts(df, ["v"]).collect()}
     assert got == {('["a","b"]', 2), ('["b","a"]', 1)}
     assert [tuple(r) for r in constant_columns(df.limit(2)).collect()] == [("v", '["a","b"]')]
+
+
+def _collisions_by_hand(rows):
+    groups = {}
+    for id_text, imdb, title in rows:
+        if id_text is None or not re.fullmatch(r"-?[0-9]+", id_text) or not -2**63 <= int(id_text) < 2**63:
+            continue
+        groups.setdefault(int(id_text), []).append((id_text, imdb, title))
+    out = set()
+    for movie_id, g in groups.items():
+        imdbs, titles = {r[1] for r in g}, {r[2] for r in g}
+        if len(imdbs) > 1 or len(titles) > 1:
+            out.add((movie_id, len(g), len({r[0] for r in g}), len(imdbs), len(titles)))
+    return out
+
+
+def test_id_collisions_match_python(spark):
+    # Made-up catalog rows for the test.
+    rows = [
+        ("1", "tt0000001", "A"), ("1", "tt0000001", "A"), ("1", "tt0000001", "A"),  # exact repeats only
+        ("2", "tt0000002", "B"), ("2", "tt0000009", "B"),                          # different imdb_id
+        ("3", "tt0000003", "C"), ("3", "tt0000003", "C2"),                         # different title
+        ("4", "tt0000004", "D"), ("4", None, "D"),                                 # NULL imdb_id is a value
+        ("5", "tt0000005", None), ("5", "tt0000005", None),                        # NULL titles agree
+        ("07", "tt0000007", "G"), ("7", "tt0000008", "G"),                         # same integer, two texts
+        ("x7", "tt0000010", "H"), ("x7", "tt0000011", "I"),                        # not an integer id
+        (None, "tt0000012", "J"), (None, "tt0000013", "K"),                        # no id
+        ("99999999999999999999", "a", "L"), ("99999999999999999999", "b", "M"),    # beyond 64 bits
+        ("-6", "tt0000006", "N"), ("-6", "tt0000006", "N"), ("-6", "tt0000016", "N"),
+    ]
+    cat = spark.createDataFrame(rows, "id string, imdb_id string, title string")
+    got = {tuple(r) for r in id_collisions(cat).select("movie_id", "rows", "id_texts", "imdb_ids", "titles").collect()}
+    assert got == _collisions_by_hand(rows)
+    assert {g[0] for g in got} == {2, 3, 4, 7, -6}
