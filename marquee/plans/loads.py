@@ -16,13 +16,16 @@ from marquee.plans.movies import add_rating_counts, build_movies_frame
 from marquee.plans.ratings import ratings_table
 from marquee.sources.csv_files import read_csv_table, write_csv_table
 from marquee.sources.sql_tables import (
-    SqlTarget, bulk_load, embedded_derby, read_table, resumable_load, write_table,
+    SqlTarget, bulk_load, count_rows, embedded_derby, read_table, resumable_load, write_table,
 )
 from marquee.sources.tables import read_table as read_parquet_table
 from marquee.sources.tables import require_paths, table_path
-from marquee.sources.workspace import run_dir
+from marquee.sources.workspace import checkpoint, run_dir
 
 INPUT_TABLES = ("infobox_records", "film_catalog", "ratings")
+# Ratings are read back from SQL in ranges of rating time: one account or
+# film may hold a large share of the rows, a single second does not.
+RATINGS_SPLIT_COLUMN = "unix_ts"
 
 
 def _target(spark: SparkSession, target: SqlTarget | None, table: str) -> SqlTarget:
@@ -60,7 +63,7 @@ def load_ratings_table(spark: SparkSession, data_dir: str, target: SqlTarget | N
     target = _target(spark, target, "ratings")
     loaded = load_ratings(spark, data_dir, target, mode)
     spark.sparkContext.setJobDescription(f"loaded {loaded} ratings rows into {target.table}")
-    return read_table(spark, target)
+    return read_table(spark, target, RATINGS_SPLIT_COLUMN)
 
 
 def resume_ratings_load(spark: SparkSession, data_dir: str, target: SqlTarget | None = None,
@@ -76,7 +79,7 @@ def resume_ratings_load(spark: SparkSession, data_dir: str, target: SqlTarget |
     source = table_path(data_dir, "ratings")
     schema = read_parquet_table(spark, data_dir, "ratings").schema
     resumable_load(spark, source, schema, target, state_dir, max_files_per_trigger)
-    return read_table(spark, target)
+    return read_table(spark, target, RATINGS_SPLIT_COLUMN)
 
 
 def run_etl(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
@@ -92,16 +95,15 @@ def run_etl(spark: SparkSession, data_dir: str, url: str | None = None) -> DataF
     infobox = read_parquet_table(spark, data_dir, "infobox_records")
     catalog = read_parquet_table(spark, data_dir, "film_catalog")
     ratings = read_parquet_table(spark, data_dir, "ratings")
-    movies = build_movies_frame(infobox, catalog)
+    # The film table is checkpointed to the shared folder: both SQL tables are
+    # written from it, so the cleaning runs once and a lost executor does not
+    # send the job back to the raw records.
+    movies = checkpoint(build_movies_frame(infobox, catalog), spark)
     targets = {name: SqlTarget(url, name) for name in ("movies", "movies_with_ratings", "ratings")}
     write_table(movies, targets["movies"], "replace")
-    # The second table is built from the stored movies table, so the film
-    # cleaning runs once.
-    stored = read_table(spark, targets["movies"])
-    write_table(add_rating_counts(stored, ratings), targets["movies_with_ratings"], "replace")
+    write_table(add_rating_counts(movies, ratings), targets["movies_with_ratings"], "replace")
     bulk_load(ratings, targets["ratings"], "replace")
-    parts = [read_table(spark, t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-             for name, t in targets.items()]
+    parts = [count_rows(spark, t).select(F.lit(name).alias("table_name"), "rows") for name, t in targets.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -80,8 +80,51 @@ def write_table(df: DataFrame, target: SqlTarget, mode: str = "fail", batch_size
     writer.jdbc(target.url, target.table, properties=dict(target.properties))
 
 
-def read_table(spark: SparkSession, target: SqlTarget) -> DataFrame:
-    return spark.read.jdbc(target.url, target.table, properties=dict(target.properties))
+def read_table(spark: SparkSession, target: SqlTarget, split_column: str | None = None,
+               num_partitions: int | None = None) -> DataFrame:
+    """Read a whole table; with ``split_column`` (an integer column) in parallel ranges.
+
+    Without ``split_column`` one task reads the table over one connection,
+    which suits small tables.  With it, one ``MIN``/``MAX`` query inside the
+    database gives the bounds and ``num_partitions`` tasks (default: the
+    session's default parallelism) each read one stride; NULLs and values
+    outside the bounds go to the first or last stride, so no row is lost.
+    Choose a column no single value of which holds a large share of the rows.
+    """
+    props = dict(target.properties)
+    if split_column is None:
+        return spark.read.jdbc(target.url, target.table, properties=props)
+    lo, hi = _bounds(spark, target, split_column)
+    if lo is None:
+        return spark.read.jdbc(target.url, target.table, properties=props)
+    n = num_partitions or spark.sparkContext.defaultParallelism
+    return spark.read.jdbc(target.url, target.table, column=split_column, lowerBound=lo,
+                           upperBound=hi, numPartitions=n, properties=props)
+
+
+def count_rows(spark: SparkSession, target: SqlTarget) -> DataFrame:
+    """One row, ``rows``: the table's row count, counted inside the database."""
+    q = f"SELECT COUNT(*) AS row_count FROM {target.table}"
+    reader = spark.read.format("jdbc").option("url", target.url).option("query", q)
+    for k, v in target.properties.items():
+        reader = reader.option(k, v)
+    return reader.load().select(F.col("row_count").cast("bigint").alias("rows"))
+
+
+def _quote(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _bounds(spark: SparkSession, target: SqlTarget, column: str) -> tuple[int | None, int | None]:
+    conn = _connection(spark, target)
+    try:
+        c = _quote(column)
+        rs = conn.createStatement().executeQuery(f"SELECT MIN({c}), MAX({c}) FROM {target.table}")
+        rs.next()
+        lo, hi = rs.getLong(1), rs.getLong(2)
+        return (None, None) if rs.wasNull() else (lo, hi)
+    finally:
+        conn.close()
 
 
 def bulk_load(df: DataFrame, target: SqlTarget, mode: str = "replace", batch_size: int = 10000,

@@ -9,9 +9,11 @@ from collections import Counter
 
 import pytest
 
-from marquee.plans import loads
+from marquee.plans import loads, movies
 from marquee.sources.csv_files import read_csv_table, write_csv_table
-from marquee.sources.sql_tables import SqlTarget, embedded_derby, read_table, resumable_load, write_table
+from marquee.sources.sql_tables import (
+    SqlTarget, count_rows, embedded_derby, read_table, resumable_load, sql_ready, write_table,
+)
 from marquee.streaming import infobox as infobox_streams
 from marquee.streaming import ratings as rating_streams
 
@@ -134,9 +136,28 @@ def test_run_etl_checks_inputs_first(spark, scratch):
 
 def test_run_etl_counts(spark, data_root):
     data = f"{data_root}/sf0.001"
-    got = {r["table_name"]: r["rows"] for r in loads.run_etl(spark, data).collect()}
+    url = embedded_derby(spark, "etl-test")
+    got = {r["table_name"]: r["rows"] for r in loads.run_etl(spark, data, url).collect()}
     assert got["movies"] == got["movies_with_ratings"]
     assert got["ratings"] == spark.read.parquet(f"{data}/ratings.parquet").count()
+    # The stored tables hold exactly what the batch jobs compute.
+    assert _rows(read_table(spark, SqlTarget(url, "movies"))) == _rows(sql_ready(movies.build_movies(spark, data)))
+    assert _rows(read_table(spark, SqlTarget(url, "movies_with_ratings"))) == _rows(
+        sql_ready(movies.movies_with_ratings(spark, data)))
+
+
+def test_split_read_returns_every_row(spark):
+    target = SqlTarget(embedded_derby(spark, "split"), "ratings")
+    rows = [(1, 10, 4.0, 100), (1, 10, 4.0, 100), (2, 11, 3.0, None), (3, 12, 5.0, -7),
+            (4, 13, 1.0, 10**12), (5, 14, 2.5, 55)]
+    write_table(spark.createDataFrame(rows, RATINGS_SCHEMA), target, "fail")
+    split = read_table(spark, target, "unix_ts", num_partitions=4)
+    assert split.rdd.getNumPartitions() == 4
+    assert _rows(split) == Counter(rows)
+    empty = SqlTarget(target.url, "no_rows")
+    write_table(spark.createDataFrame([], RATINGS_SCHEMA), empty, "fail")
+    assert read_table(spark, empty, "unix_ts").count() == 0
+    assert count_rows(spark, target).collect()[0]["rows"] == len(rows)
 
 
 def test_staged_rows_written_twice_are_copied_once(spark):
