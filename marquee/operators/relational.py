@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from marquee.functions.text import is_blank
 
@@ -99,33 +100,49 @@ def fill_nulls(df: DataFrame, value, cols: Sequence[str] | None = None) -> DataF
     ])
 
 
-# Largest number of NULL-key rows a side may have to be broadcast for pairing.
-NULL_PAIR_BROADCAST_ROWS = 10_000
+# Most copies of ``left``'s NULL-key rows a NULL-matching join may make to
+# spread ``right``'s NULL-key rows over partitions.
+NULL_PAIR_COPY_LIMIT = 1_000_000
+
+
+def _hashable(dtype) -> bool:
+    if isinstance(dtype, (MapType, VariantType)):
+        return False
+    if isinstance(dtype, ArrayType):
+        return _hashable(dtype.elementType)
+    if isinstance(dtype, StructType):
+        return all(_hashable(f.dataType) for f in dtype.fields)
+    return True
 
 
 def join_nulls_matching(left: DataFrame, right: DataFrame, lkey: str, rkey: str,
                         left_null_rows: int | None = None) -> DataFrame:
-    """Inner join where a NULL key matches a NULL key, without a NULL hot spot.
-
-    A plain NULL-safe join hashes every NULL-key row to one partition.  Here
-    non-NULL keys join as usual, and the NULL-key rows of ``right`` pair with
-    a broadcast of the NULL-key rows of ``left``, so the larger side is not
-    shuffled at all.  ``left_null_rows`` is a known upper bound on ``left``'s
-    NULL-key rows (for instance 1 after keep-first de-duplication on the key);
-    without it the rows are counted.  Beyond the broadcast limit the plain
-    NULL-safe join runs and adaptive execution splits the skewed partition.
+    """Inner join where a NULL key matches a NULL key, in one join without a NULL hot spot.
+
+    A plain NULL-safe join hashes every NULL-key row of both sides to one
+    partition.  Here both sides carry a salt: each NULL-key row of ``right``
+    takes one of ``n`` salts from a hash of its values (the same on a task
+    retry), each NULL-key row of ``left`` is copied once per salt, and non-NULL
+    keys take salt 0.  Joining on (key, salt), NULL equal to NULL, reads each
+    side once and spreads ``right``'s NULL-key rows over ``n`` partitions
+    (``n`` is the session's shuffle partition count).  ``left_null_rows`` is a
+    known upper bound on ``left``'s NULL-key rows (1 after keep-first
+    de-duplication on the key); without it the rows are counted.  The copies
+    are capped at ``NULL_PAIR_COPY_LIMIT`` by lowering ``n``.
     """
     bound = left_null_rows
     if bound is None:
-        bound = left.filter(F.col(lkey).isNull()).limit(NULL_PAIR_BROADCAST_ROWS + 1).count()
-    if bound > NULL_PAIR_BROADCAST_ROWS:
-        return left.join(right, left[lkey].eqNullSafe(right[rkey]), "inner")
-    keyed = left.filter(F.col(lkey).isNotNull()).join(
-        right.filter(F.col(rkey).isNotNull()), F.col(lkey) == F.col(rkey), "inner")
-    lnull = F.broadcast(left.filter(F.col(lkey).isNull()))
-    rnull = right.filter(F.col(rkey).isNull())
-    paired = rnull.join(lnull, lnull[lkey].eqNullSafe(rnull[rkey]), "inner")
-    return keyed.unionByName(paired.select(*keyed.columns))
+        bound = left.filter(F.col(lkey).isNull()).limit(NULL_PAIR_COPY_LIMIT + 1).count()
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = [F.col(f"`{f.name}`") for f in right.schema.fields if _hashable(f.dataType)]
+    n = max(1, min(parts, NULL_PAIR_COPY_LIMIT // max(bound, 1))) if hashed else 1
+    lnull, rnull = F.col(lkey).isNull(), F.col(rkey).isNull()
+    copies = F.when(lnull, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
+    l = left.withColumn("__lsalt", F.explode(copies))
+    salt = F.pmod(F.xxhash64(*hashed), F.lit(n)) if hashed else F.lit(0).cast("bigint")
+    r = right.withColumn("__rsalt", F.when(rnull, salt).otherwise(F.lit(0).cast("bigint")))
+    cond = l[lkey].eqNullSafe(r[rkey]) & (l["__lsalt"] == r["__rsalt"])
+    return l.join(r, cond, "inner").drop("__lsalt", "__rsalt")
 
 
 def join_with_suffixes(left: DataFrame, right: DataFrame, on: str,

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,8 @@ from py4j.protocol import Py4JJavaError
 from marquee.operators.counts import group_count, pivot_counts
 from marquee.operators.profiling import constant_columns, describe_numeric, histogram, profile_columns
 from marquee.operators.relational import (
-    exclude_rows, filter_blank, filter_mismatch, filter_outside_domain, first_per_key, join_with_suffixes,
+    exclude_rows, filter_blank, filter_mismatch, filter_outside_domain, first_per_key, join_nulls_matching,
+    join_with_suffixes,
     left_join_fill, prefer_unless,
 )
 from marquee.plans.catalog import clean_catalog_frame, id_collisions
@@ -206,3 +208,37 @@ def test_id_collisions_match_python(spark):
     got = {tuple(r) for r in id_collisions(cat).select("movie_id", "rows", "id_texts", "imdb_ids", "titles").collect()}
     assert got == _collisions_by_hand(rows)
     assert {g[0] for g in got} == {2, 3, 4, 7, -6}
+
+
+def _null_safe_pairs_by_hand(left, right):
+    return Counter(l + r for l in left for r in right if l[0] == r[0])
+
+
+@pytest.mark.parametrize("left_nulls", [0, 1, 3])
+def test_null_matching_join_matches_nested_loop(spark, left_nulls):
+    left = [("a", 1), ("b", 2), ("b", 3)] + [(None, 10 + i) for i in range(left_nulls)]
+    right = [("a", "x"), ("a", "y"), ("c", "z")] + [(None, f"n{i % 7}") for i in range(40)]
+    ldf = spark.createDataFrame(left, "k string, lv long")
+    rdf = spark.createDataFrame(right, "rk string, rv string")
+    for bound in (None, max(left_nulls, 1)):
+        out = join_nulls_matching(ldf, rdf, "k", "rk", left_null_rows=bound)
+        assert out.columns == ["k", "lv", "rk", "rv"]
+        assert Counter(tuple(r) for r in out.collect()) == _null_safe_pairs_by_hand(left, right)
+
+
+def test_null_matching_join_spreads_null_rows(spark):
+    left = spark.createDataFrame([(None, 1), ("a", 2)], "k string, lv long")
+    right = spark.createDataFrame([(None, f"r{i}") for i in range(400)] + [("a", "x")], "rk string, rv string")
+    # Force a shuffle join and keep its partitions as planned, as on large inputs.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = join_nulls_matching(left, right, "k", "rk", left_null_rows=1)
+        sizes = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in sizes) == 401
+    assert max(r["count"] for r in sizes) < 200
