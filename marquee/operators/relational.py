@@ -202,14 +202,19 @@ def take_slices(df: DataFrame, order: str, slices: Mapping[str, tuple[int, int]]
     """Rows at given zero-based positions of ``order``, labelled by slice name.
 
     ``slices`` maps a name to ``(offset, n)``; ``tail`` adds the last n rows as
-    slice ``tail``.  Every slice is a bounded top-k, never a global sort.
+    slice ``tail``.  All named slices come from one bounded top-k (as deep as
+    the deepest slice), the tail from another; never a global sort.  A row in
+    overlapping slices appears once per slice.
     """
     parts = []
-    for name, (offset, n) in slices.items():
-        top = df.orderBy(F.col(order)).limit(offset + n)
-        part = top.withColumn("position", F.row_number().over(_whole_order(order)) - 1) \
-            .filter(F.col("position") >= offset)
-        parts.append(part.withColumn("slice", F.lit(name)))
+    if slices:
+        depth = max(offset + n for offset, n in slices.values())
+        top = df.orderBy(F.col(order)).limit(depth)
+        ranked = top.withColumn("position", F.row_number().over(_whole_order(order)) - 1)
+        pos = F.col("position")
+        names = F.array(*[F.when((pos >= offset) & (pos < offset + n), F.lit(name))
+                          for name, (offset, n) in slices.items()])
+        parts.append(ranked.withColumn("slice", F.explode(F.filter(names, lambda x: x.isNotNull()))))
     if tail:
         total = df.select(F.count(F.lit(1))).scalar()
         last = df.orderBy(F.col(order).desc()).limit(tail)

@@ -63,6 +63,14 @@ def test_slices_positions(spark):
     assert small == {("head", 0), ("head", 1), ("head", 2), ("tail", 0), ("tail", 1), ("tail", 2)}
 
 
+def test_overlapping_slices_repeat_rows(spark):
+    df = spark.range(30).select((29 - F.col("id")).alias("ord"))
+    got = sorted((r["slice"], r["position"], r["ord"])
+                 for r in take_slices(df, "ord", {"a": (0, 4), "b": (2, 3), "c": (28, 5)}).collect())
+    want = sorted([("a", p, p) for p in range(4)] + [("b", p, p) for p in range(2, 5)] + [("c", 28, 28), ("c", 29, 29)])
+    assert got == want
+
+
 def test_most_rated_ties_go_to_smaller_id(spark, scratch):
     from marquee.plans.ratings import most_rated_films
     rows = [(1, m, 4.0, 0) for m in (5, 5, 3, 3, 9, 9, 1)] + [(None, m, None, 0) for m in range(20, 30)]
