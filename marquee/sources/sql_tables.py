@@ -1,8 +1,8 @@
 """SQL tables over JDBC: create, replace, append, bulk load and resumable load.
 
 The writer is Spark's distributed JDBC writer: each partition opens its own
-connection and inserts in batches, so ``num_partitions`` caps the concurrent
-connections a database sees.  Nested columns (arrays, maps, structs,
+connection and inserts in batches, so ``num_partitions`` (default
+``DEFAULT_MAX_CONNECTIONS``) caps the concurrent connections a database sees.  Nested columns (arrays, maps, structs,
 variants) are stored as JSON text, since most SQL dialects have no array type.
 
 Exactly-once loading (``resumable_load``) runs the input as a stream with a
@@ -31,6 +31,10 @@ from marquee.sources.tables import is_directory
 from marquee.sources.workspace import local_path, run_dir
 
 _MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
+# Most connections a write opens at once unless the caller says otherwise: a
+# large input has thousands of partitions, and a database server accepts far
+# fewer concurrent sessions.  Partitions beyond it are merged without a shuffle.
+DEFAULT_MAX_CONNECTIONS = 32
 
 
 @dataclass(frozen=True)
@@ -74,9 +78,10 @@ def write_table(df: DataFrame, target: SqlTarget, mode: str = "fail", batch_size
     """
     if mode not in _MODES:
         raise ValueError(f"mode must be one of {sorted(_MODES)}")
-    writer = sql_ready(df).write.mode(_MODES[mode]).option("batchsize", batch_size)
-    if num_partitions:
-        writer = writer.option("numPartitions", num_partitions)
+    # coalesce only ever lowers the partition count, and it keeps any
+    # observation on ``df`` inside the plan that is written.
+    ready = sql_ready(df).coalesce(num_partitions or DEFAULT_MAX_CONNECTIONS)
+    writer = ready.write.mode(_MODES[mode]).option("batchsize", batch_size)
     writer.jdbc(target.url, target.table, properties=dict(target.properties))
 
 
