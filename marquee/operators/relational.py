@@ -121,9 +121,10 @@ def join_nulls_matching(left: DataFrame, right: DataFrame, lkey: str, rkey: str,
 
     A plain NULL-safe join hashes every NULL-key row of both sides to one
     partition.  Here both sides carry a salt: each NULL-key row of ``right``
-    takes one of ``n`` salts from a hash of its values (the same on a task
-    retry), each NULL-key row of ``left`` is copied once per salt, and non-NULL
-    keys take salt 0.  Joining on (key, salt), NULL equal to NULL, reads each
+    takes one of ``n`` salts from a hash of its input partition index and its
+    values (the same on a task retry; exact copies in different input splits
+    get different salts), each NULL-key row of ``left`` is copied once per
+    salt, and non-NULL keys take salt 0.  Joining on (key, salt), NULL equal to NULL, reads each
     side once and spreads ``right``'s NULL-key rows over ``n`` partitions
     (``n`` is the session's shuffle partition count).  ``left_null_rows`` is a
     known upper bound on ``left``'s NULL-key rows (1 after keep-first
@@ -135,11 +136,11 @@ def join_nulls_matching(left: DataFrame, right: DataFrame, lkey: str, rkey: str,
         bound = left.filter(F.col(lkey).isNull()).limit(NULL_PAIR_COPY_LIMIT + 1).count()
     parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashed = [F.col(f"`{f.name}`") for f in right.schema.fields if _hashable(f.dataType)]
-    n = max(1, min(parts, NULL_PAIR_COPY_LIMIT // max(bound, 1))) if hashed else 1
+    n = max(1, min(parts, NULL_PAIR_COPY_LIMIT // max(bound, 1)))
     lnull, rnull = F.col(lkey).isNull(), F.col(rkey).isNull()
     copies = F.when(lnull, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
     l = left.withColumn("__lsalt", F.explode(copies))
-    salt = F.pmod(F.xxhash64(*hashed), F.lit(n)) if hashed else F.lit(0).cast("bigint")
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashed), F.lit(n))
     r = right.withColumn("__rsalt", F.when(rnull, salt).otherwise(F.lit(0).cast("bigint")))
     cond = l[lkey].eqNullSafe(r[rkey]) & (l["__lsalt"] == r["__rsalt"])
     return l.join(r, cond, "inner").drop("__lsalt", "__rsalt")

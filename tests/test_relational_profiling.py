@@ -242,3 +242,21 @@ def test_null_matching_join_spreads_null_rows(spark):
             spark.conf.set(k, v)
     assert sum(r["count"] for r in sizes) == 401
     assert max(r["count"] for r in sizes) < 200
+
+
+def test_null_matching_join_spreads_exact_copies(spark):
+    left = spark.createDataFrame([(None, 1)], "k string, lv long")
+    right = spark.createDataFrame([(None, "same")] * 400, "rk string, rv string").repartition(8)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = join_nulls_matching(left, right, "k", "rk", left_null_rows=1)
+        sizes = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in sizes) == 400
+    assert max(r["count"] for r in sizes) < 400
+
