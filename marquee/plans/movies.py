@@ -174,6 +174,26 @@ def duplicate_imdb_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return dupes(movies, "infobox").unionByName(dupes(cat, "catalog"))
 
 
+def null_id_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infobox and catalog films paired only because neither has a film-database id.
+
+    The film pairing lets a NULL id match a NULL id, so the first infobox film
+    without an id pairs with every non-adult catalog row without one, and each
+    such pair becomes a film-table row worth reviewing.  Only the id-less rows
+    of each side reach the join (the filter on the de-duplication key runs
+    before its shuffle), and the join spreads the catalog rows over partitions.
+    """
+    firsts = first_movie_records(infobox_table(spark, data_dir)).filter(F.col("imdb_id").isNull())
+    rec = F.col("rec")
+    wiki = with_record(firsts, "record", "rec", ["ord", "imdb_id"]).select(
+        "ord", "imdb_id", string_value(value_of(rec, "url")).alias("url"),
+        string_value(value_of(rec, "title")).alias("title_wiki"))
+    cat = non_adult(catalog_table(spark, data_dir)).filter(F.col("imdb_id").isNull()).select(
+        F.col("imdb_id").alias("c_imdb_id"), F.col("id").alias("catalog_id"), F.col("title").alias("title_kaggle"))
+    pairs = join_nulls_matching(wiki, cat, "imdb_id", "c_imdb_id", left_null_rows=1)
+    return pairs.select("ord", "url", "title_wiki", "catalog_id", "title_kaggle")
+
+
 def catalog_films_without_infobox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-adult catalog rows with no infobox movie record for their id."""
     ids = movie_records(infobox_table(spark, data_dir)).select("imdb_id").filter(F.col("imdb_id").isNotNull()).distinct()
@@ -295,6 +315,20 @@ WHERE imdb_id IS NULL OR imdb_id NOT IN (SELECT imdb_id FROM film_catalog WHERE
 
 INFOBOX_WITHOUT_CATALOG_SQL = _sql_infobox_without_catalog()
 
+
+def _sql_null_id_pairs() -> str:
+    from marquee.plans.infobox import FIRST_MOVIE_RECORDS_SQL
+    return f"""
+SELECT w.ord,
+       CASE WHEN json_type(w.record, '$.url') = 'VARCHAR' THEN json_extract_string(w.record, '$.url') END AS url,
+       CASE WHEN json_type(w.record, '$.title') = 'VARCHAR' THEN json_extract_string(w.record, '$.title') END AS title_wiki,
+       c.id AS catalog_id, c.title AS title_kaggle
+FROM ({FIRST_MOVIE_RECORDS_SQL}) w JOIN film_catalog c ON w.imdb_id IS NULL AND c.imdb_id IS NULL AND c.adult = 'False'
+"""
+
+
+NULL_ID_PAIRS_SQL = _sql_null_id_pairs()
+
 TITLE_MISMATCHES_SQL = f"""
 SELECT w.ord, w.imdb_id, c.id AS catalog_id,
        CASE WHEN json_type(w.record, '$.title') = 'VARCHAR' THEN json_extract_string(w.record, '$.title') END AS title_wiki,

@@ -42,6 +42,7 @@ CASES = {
     "language_value_counts": (infobox.language_value_counts, infobox.LANGUAGE_VALUE_COUNTS_SQL),
     "infobox_record_slices": (infobox.infobox_record_slices, infobox.RECORD_SLICES_SQL),
     "duplicate_imdb_report": (movies.duplicate_imdb_report, movies.DUPLICATE_IMDB_REPORT_SQL),
+    "null_id_pairs": (movies.null_id_pairs, movies.NULL_ID_PAIRS_SQL),
     "catalog_films_without_infobox": (movies.catalog_films_without_infobox, movies.CATALOG_FILMS_WITHOUT_INFOBOX_SQL),
     "infobox_without_catalog": (movies.infobox_without_catalog, movies.INFOBOX_WITHOUT_CATALOG_SQL),
     "title_mismatches": (movies.title_mismatches, movies.TITLE_MISMATCHES_SQL),
@@ -56,3 +57,9 @@ def test_matches_reference_sql(spark, data_root, dataset, name):
     data_dir = f"{data_root}/{dataset}"
     job, sql = CASES[name]
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_null_id_pairs_at_larger_size(spark, data_root):
+    # The smaller folders hold no pair of id-less films; this size does.
+    data_dir = f"{data_root}/sf0.1"
+    assert_same(movies.null_id_pairs(spark, data_dir), duck(data_dir), movies.NULL_ID_PAIRS_SQL)
