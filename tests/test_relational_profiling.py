@@ -260,3 +260,12 @@ def test_null_matching_join_spreads_exact_copies(spark):
     assert sum(r["count"] for r in sizes) == 400
     assert max(r["count"] for r in sizes) < 400
 
+
+
+def test_null_matching_join_with_unhashable_columns(spark):
+    left = spark.createDataFrame([(None, 1), ("a", 2)], "k string, lv long")
+    right = spark.createDataFrame([(None, {"x": 1}), (None, {"y": 2}), ("a", {"z": 3}), ("b", {})],
+                                  "rk string, m map<string,int>")
+    out = join_nulls_matching(left, right, "k", "rk", left_null_rows=1)
+    got = Counter((r["k"], r["lv"], r["rk"], tuple(sorted(r["m"].items()))) for r in out.collect())
+    assert got == Counter([(None, 1, None, (("x", 1),)), (None, 1, None, (("y", 2),)), ("a", 2, "a", (("z", 3),))])
