@@ -179,3 +179,13 @@ def test_staged_rows_written_twice_are_copied_once(spark):
     finally:
         sql_tables.write_table = real_write
     assert _rows(read_table(spark, target)) == Counter(rows)
+
+
+def test_split_read_with_one_value_or_only_nulls(spark):
+    url = embedded_derby(spark, "split-edges")
+    same = [(1, 10, 4.0, 7), (2, 11, 3.0, 7), (3, 12, 2.0, 7)]
+    nulls = [(1, 10, 4.0, None), (2, 11, 3.0, None)]
+    for table, rows in (("same_time", same), ("no_time", nulls)):
+        target = SqlTarget(url, table)
+        write_table(spark.createDataFrame(rows, RATINGS_SCHEMA), target, "fail")
+        assert _rows(read_table(spark, target, "unix_ts", num_partitions=4)) == Counter(rows)
