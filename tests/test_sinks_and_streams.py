@@ -14,6 +14,7 @@ from marquee.sources.csv_files import read_csv_table, write_csv_table
 from marquee.sources.sql_tables import (
     SqlTarget, count_rows, embedded_derby, read_table, resumable_load, sql_ready, write_table,
 )
+from marquee.sources.workspace import local_path, shared_dir
 from marquee.streaming import infobox as infobox_streams
 from marquee.streaming import ratings as rating_streams
 
@@ -144,6 +145,8 @@ def test_run_etl_counts(spark, data_root):
     assert _rows(read_table(spark, SqlTarget(url, "movies"))) == _rows(sql_ready(movies.build_movies(spark, data)))
     assert _rows(read_table(spark, SqlTarget(url, "movies_with_ratings"))) == _rows(
         sql_ready(movies.movies_with_ratings(spark, data)))
+    # The film table's lineage cut lives under the session's shared folder.
+    assert local_path(spark.sparkContext.getCheckpointDir()).startswith(local_path(shared_dir(spark)))
 
 
 def test_split_read_returns_every_row(spark):
