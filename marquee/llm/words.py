@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +33,24 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 BYTE_VALUES.setflags(write=False)
 
 
-@cache
-def _powers(size: int, base: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+class PowerTable:
+    """``base ** i`` modulo 2**64 for i below n, kept in a worker for its next call."""
 
+    def __init__(self):
+        self.tables: dict[int, np.ndarray] = {}
 
-def powers(n: int, base: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i below n, kept for the next call."""
-    return _powers(1 << max(16, int(n - 1).bit_length()), base)[:n]
+    def __getstate__(self) -> dict:
+        return {"tables": {}}  # a job ships the table empty
+
+    def __call__(self, n: int, base: int) -> np.ndarray:
+        if len(self.tables.get(base, ())) < n:
+            table = np.full(1 << max(16, int(n - 1).bit_length()), base, np.uint64)
+            table[0] = 1
+            self.tables[base] = np.multiply.accumulate(table)
+        return self.tables[base][:n]
+
+
+powers = PowerTable()
 
 
 class RunHashes:
