@@ -72,7 +72,7 @@ def known_licenses(spark: SparkSession, texts: dict[str, str] | None = None, not
     rows += [("notice", license, name) for license, names in (NOTICE_NAMES if notices is None else notices).items() for name in names]
     lines = canonical_lines(F.col("text"))
     digest = F.when(F.col("kind") == "text", text_digest(lines)).otherwise(notice_digest(lines[0]))
-    return spark.createDataFrame(rows, "kind string, license string, text string").groupBy("kind", digest.alias("digest")).agg(F.min("license").alias("license"))
+    return spark.createDataFrame(rows, "kind string, license string, text string").select("kind", digest.alias("digest"), "license")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
