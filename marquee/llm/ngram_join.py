@@ -20,58 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
+from marquee.llm.shingles import commonness, distinct, shingle_frequencies, shingles
 from marquee.llm.storage import doc_id, keyed_texts, saved
-from marquee.llm.words import RunHashes, lower_ascii, mix, split_words, text_chunks
+from marquee.llm.words import mix, split_words, text_chunks
 from marquee.sources.tables import read_table
 
-BUCKETS = 1 << 16  # counters of n-gram frequency; fixed, whatever the size of the corpus
 MOST_SHARED = 4
 
 
-def shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text index, hash) of every run of ``size`` words, A-Z in lower case; a shorter text is one run."""
-    words = lower_ascii(split_words(column))
-    runs, text = RunHashes(words.hashes()), words.text_of()
-    at = np.flatnonzero(text[: len(text) - size + 1] == text[size - 1 :]) if len(text) >= size else np.zeros(0, np.int64)
-    short = np.flatnonzero((words.counts > 0) & (words.counts < size))
-    row = np.concatenate([text[at], short])
-    hashes = np.concatenate([runs.of(at, at + size), runs.of(words.first[short], words.first[short + 1])])
-    return row, hashes
-
-
-def _distinct(row: np.ndarray, hashes: np.ndarray, first_by: np.ndarray | None = None) -> np.ndarray:
-    """Positions of the distinct hashes of each row, in order of row, ``first_by`` and hash."""
-    order = np.lexsort((hashes, row) if first_by is None else (hashes, first_by, row))
-    same = (row[order][1:] == row[order][:-1]) & (hashes[order][1:] == hashes[order][:-1])
-    return order[np.append(True, ~same)] if len(order) else order
-
-
-def _count_buckets(size: int):
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
-        for batch in text_chunks(batches, "text"):
-            _, hashes = shingles(batch.column("text"), size)
-            total += np.bincount((hashes % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
-
-    return count
-
-
-def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
-    """How often the n-grams of each hash bucket occur in the whole corpus, above the middle bucket."""
-    rows = texts.mapInArrow(_count_buckets(size), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(BUCKETS, np.int64)
-    counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
-    return np.maximum(counts - int(np.median(counts)), 0)
-
-
 def _prefixes(size: int, percent: int, frequencies: np.ndarray):
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, "text"):
-            row, hashes = shingles(batch.column("text"), size)
-            common = frequencies[(hashes % np.uint64(BUCKETS)).astype(np.int64)]
-            order = _distinct(row, hashes, common)
+            row, hashes = shingles(split_words(batch.column("text")), size)
+            common = commonness(hashes, frequencies)
+            order = distinct(row, hashes, common)
             row, hashes, common = row[order], hashes[order], common[order]
             first = np.searchsorted(row, np.arange(batch.num_rows + 1))
             n = np.diff(first)
@@ -102,8 +64,8 @@ def _similar(size: int, percent: int):
         for batch in text_chunks(batches, "text_a"):
             sides = []
             for side in ("text_a", "text_b"):
-                row, hashes = shingles(batch.column(side), size)
-                keep = _distinct(row, hashes)
+                row, hashes = shingles(split_words(batch.column(side)), size)
+                keep = distinct(row, hashes)
                 sides.append((row[keep], mix(hashes[keep] ^ mix(row[keep].astype(np.uint64) + np.uint64(1)))))
             (row_a, a), (row_b, b) = sides
             both = np.bincount(row_a[np.isin(a, b)], minlength=batch.num_rows)

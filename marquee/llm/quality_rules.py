@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import saved
-from marquee.llm.words import BYTE_VALUES, RunHashes, mix, split_words, text_chunks
+from marquee.llm.words import BYTE_VALUES, RunHashes, line_numbers, lines_of, mix, split_words, text_chunks
 from marquee.sources.tables import read_table
 
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -46,15 +46,12 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
         chars = np.concatenate([[0], np.cumsum(inside[words.end] - inside[words.start])])
 
-        # Lines end at a line feed or at the end of the text; only those with a word count.
-        breaks = np.flatnonzero(data == 0x0A)
-        opens = np.unique(np.concatenate([words.text_at[:-1], breaks + 1]))
-        opens = opens[opens < len(data)]
-        closes = np.minimum(np.append(breaks, len(data))[np.searchsorted(breaks, opens)], words.text_at[np.searchsorted(words.text_at, opens, "right").clip(max=len(words.text_at) - 1)])
-        filled = np.searchsorted(words.start, closes) > np.searchsorted(words.start, opens)
-        opens, closes = opens[filled], closes[filled]
-        line_text = np.searchsorted(words.text_at, opens, "right") - 1
-        _, seen = _repeats(RunHashes(BYTE_VALUES[data]).of(opens, closes), line_text)
+        # A line's text ends before its line feed; only lines with a word count.
+        lines = lines_of(words)
+        line_text, _ = line_numbers(words, lines)
+        filled = lines.counts > 0
+        opens, closes, line_text = lines.text_at[:-1][filled], lines.text_at[1:][filled], line_text[filled]
+        _, seen = _repeats(RunHashes(BYTE_VALUES[data]).of(opens, closes - (data[closes - 1] == 0x0A)), line_text)
 
         repeated = np.zeros(len(text), bool)
         if len(text) >= 3:

@@ -35,6 +35,13 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("key"), F.col("text").cast("string").alias("text"))
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``keyed_texts`` with the whole input row in the struct column ``row``."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).select(
+        F.coalesce(F.col("row.doc_id").cast("long"), F.lit(NULL_ID)).alias("key"), F.col("row.text").cast("string").alias("text"), F.col("row").dropFields("text").alias("row")
+    )
+
+
 def doc_id(key: str = "key") -> Column:
     """The document id back from its never-null key."""
     return F.nullif(F.col(key), F.lit(NULL_ID)).alias("doc_id")

@@ -113,6 +113,18 @@ def split_words(column: pa.Array) -> Words:
     return Words(data, text_at, start, np.flatnonzero(closes) + 1, np.searchsorted(start, text_at))
 
 
+def lines_of(words: Words) -> Words:
+    """The same words with every line as a text of its own; a line keeps its line feed."""
+    breaks = np.flatnonzero(words.data == 0x0A) + 1
+    return Words(words.data, at := np.union1d(words.text_at, breaks), words.start, words.end, np.searchsorted(words.start, at))
+
+
+def line_numbers(words: Words, lines: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text that holds each line, and the line's number in it."""
+    text = np.searchsorted(words.text_at, lines.text_at[:-1], "right") - 1
+    return text, np.arange(len(text)) - np.searchsorted(lines.text_at, words.text_at)[text]
+
+
 def lower_ascii(words: Words) -> Words:
     """The same words with A-Z in lower case; other letters stay."""
     data = words.data + 32 * ((words.data >= 65) & (words.data <= 90)).astype(np.uint8)
