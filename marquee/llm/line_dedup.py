@@ -119,7 +119,7 @@ def similar_later_lines(docs: DataFrame, size: int = 5, percent: int = 80, fewes
     grams = saved(grams.filter("(first.key, first.line) <> (last.key, last.line)").drop("last"), "shared-runs")
 
     asked = grams.select("here.key", "here.line").distinct().groupBy("key").agg(F.collect_list("line").alias("lines"))
-    sets = saved(texts.dropDuplicates(["key"]).join(asked, "key").mapInArrow(_line_sets(size), "key long, line int, grams array<long>"), "line-sets")
+    sets = saved(texts.join(asked, "key").mapInArrow(_line_sets(size), "key long, line int, grams array<long>"), "line-sets")
     pair = lambda a, b: (F.struct(f"{a}.key", f"{a}.line").alias("earlier"), F.struct(f"{b}.key", f"{b}.line").alias("later"))
     with_first = grams.filter("(first.key, first.line) <> (here.key, here.line)").filter(_may_match("first", "here", percent))
     settled = saved(_matched(with_first.select(*pair("first", "here")).distinct(), sets, percent), "matched-lines")

@@ -97,7 +97,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     hubs = grams.groupBy("gram").agg(F.min("key").alias("hub"), F.max("key").alias("last")).filter("hub < last").drop("last")
     grams = saved(grams.join(hubs, "gram"), "shared-grams")
 
-    texts = saved(texts.join(grams.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]), "compared-texts")
+    texts = saved(texts.join(grams.select("key").distinct(), "key", "left_semi"), "compared-texts")
     to_hub = grams.filter("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
     copies = found.filter("n > 0").join(sets.select("content", F.col("set.key").alias("a")), "content").select("a", F.col("key").alias("b")).filter("a <> b")
     links = saved(_verified(to_hub, texts, size, percent), "links")
