@@ -114,9 +114,9 @@ def similar_later_lines(docs: DataFrame, size: int = 5, percent: int = 80, fewes
     lines = texts.mapInArrow(_lines(size, percent, fewest_words, shingle_frequencies(texts, size, lines_of)), LINE)
     lines = saved(lines, "lines")
     grams = lines.select(F.posexplode("prefix").alias("at", "gram"), "key", "line", "n").select("gram", F.struct("key", "line", "n", "at").alias("here"))
-    group = Window.partitionBy("gram")
-    grams = grams.withColumn("first", F.min("here").over(group)).withColumn("last", F.max("here").over(group))
-    grams = saved(grams.filter("(first.key, first.line) <> (last.key, last.line)").drop("last"), "shared-runs")
+    group = Window.partitionBy("gram").orderBy("here.key", "here.line")
+    grams = grams.withColumn("first", F.first("here").over(group)).withColumn("more", (F.row_number().over(group) > 1) | F.lead("gram").over(group).isNotNull())
+    grams = saved(grams.filter("more").drop("more"), "shared-runs")
 
     asked = grams.select("here.key", "here.line").distinct().groupBy("key").agg(F.collect_list("line").alias("lines"))
     sets = saved(texts.join(asked, "key").mapInArrow(_line_sets(size), "key long, line int, grams array<long>"), "line-sets")
@@ -126,7 +126,7 @@ def similar_later_lines(docs: DataFrame, size: int = 5, percent: int = 80, fewes
 
     open_lines = grams.filter("(first.key, first.line) <> (here.key, here.line)").join(
         settled.select(F.struct("key", "line").alias("done")), F.struct("here.key", "here.line") == F.col("done"), "left_anti")
-    others = grams.select("gram", F.col("here").alias("there")).filter("true")
+    others = grams.select("gram", F.col("here").alias("there"))
     rest = open_lines.join(others, "gram").filter("(there.key, there.line) < (here.key, here.line) and (there.key, there.line) <> (first.key, first.line)")
     late = _matched(rest.filter(_may_match("there", "here", percent)).select(*pair("there", "here")).distinct(), sets, percent)
     return lines.filter("copy").select("key", "line").unionAll(settled).unionAll(late)

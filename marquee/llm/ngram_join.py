@@ -25,7 +25,8 @@ from marquee.llm.storage import doc_id, keyed_texts, saved
 from marquee.llm.words import mix, split_words, text_chunks
 from marquee.sources.tables import read_table
 
-MOST_SHARED = 4
+SHARED_SHARES = np.array([0, 1, 2, 4, 8])  # n-grams that may be asked for, in percent of a document's set; at least one
+CHANCE = 0.1  # documents that share a rare n-gram by chance
 
 
 def _prefixes(size: int, percent: int, frequencies: np.ndarray):
@@ -39,13 +40,11 @@ def _prefixes(size: int, percent: int, frequencies: np.ndarray):
             n = np.diff(first)
             overlap = (percent * n + 99) // 100
             cost = np.concatenate([[0], np.cumsum(common)])
-            costs = np.full((MOST_SHARED, len(n)), np.inf)
-            for m in range(1, MOST_SHARED + 1):
-                end = first[:-1] + np.minimum(n - overlap + m, n)
-                possible = m <= np.maximum(overlap, 1)
-                # At most sum / m documents can hold m of the prefix's n-grams; every n-gram also costs its own row.
-                costs[m - 1, possible] = ((cost[end] - cost[first[:-1]]) / m + (end - first[:-1]))[possible]
-            shared = np.argmin(costs, axis=0) + 1
+            choices = np.minimum(np.maximum(1, n * SHARED_SHARES[:, None] // 100), np.maximum(overlap, 1))
+            rows = np.minimum(n - overlap + choices, n)
+            met = cost[first[:-1] + rows] - cost[first[:-1]] + CHANCE * rows
+            # At most met / m documents hold m of the prefix's n-grams; each costs a comparison of about n words.
+            shared = np.take_along_axis(choices, np.argmin(rows + met / choices * n, axis=0)[None], 0)[0]
             length = np.minimum(n - overlap + shared, n)
             ends = np.concatenate([[0], np.cumsum(length)])
             take = np.repeat(first[:-1] - ends[:-1], length) + np.arange(ends[-1])
@@ -75,6 +74,12 @@ def _similar(size: int, percent: int):
     return check
 
 
+def _enough(pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of similar size that met at as many n-grams as the less demanding of the two asks for."""
+    close = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return pairs.filter(close & (F.col("met") >= F.least("shared_a", "shared_b"))).select("a", "b")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     side = lambda s: texts.select(F.col("key").alias(s), F.col("text").alias(f"text_{s}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar(size, percent), "a long, b long")
@@ -98,20 +103,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     grams = saved(grams.join(hubs, "gram"), "shared-grams")
 
     texts = saved(texts.join(grams.select("key").distinct(), "key", "left_semi"), "compared-texts")
-    to_hub = grams.filter("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
+    known = grams.select("key", "n", "shared").distinct()
+    member = lambda s: known.select(F.col("key").alias(s), F.col("n").alias(f"n_{s}"), F.col("shared").alias(f"shared_{s}"))
+    to_hub = grams.filter("key <> hub").groupBy(F.col("hub").alias("a"), F.col("key").alias("b")).agg(F.count("*").alias("met")).join(member("a"), "a").join(member("b"), "b")
+    to_hub = saved(_enough(to_hub, percent), "hub-pairs")
     copies = found.filter("n > 0").join(sets.select("content", F.col("set.key").alias("a")), "content").select("a", F.col("key").alias("b")).filter("a <> b")
     links = saved(_verified(to_hub, texts, size, percent), "links")
 
     # Components that still meet at an n-gram: compare their members across, never within.
     placed = grams.join(components(links).withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     apart = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("gram")
-    placed = saved(placed.join(apart, "gram").select("gram", "component", "key", "n", "shared"), "apart")
+    placed = saved(placed.join(apart, "gram").select("gram", "component", "key"), "apart")
     groups = placed.select("gram", "component").distinct()
     meeting = groups.select("gram", F.col("component").alias("in_a")).join(groups.select("gram", F.col("component").alias("in_b")), "gram").filter("in_a < in_b")
-    member = lambda s: placed.select("gram", F.col("component").alias(f"in_{s}"), F.col("key").alias(s), F.col("n").alias(f"n_{s}"), F.col("shared").alias(f"shared_{s}"))
-    across = meeting.join(member("a"), ["gram", "in_a"]).join(member("b"), ["gram", "in_b"])
-    across = across.filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    across = across.groupBy("a", "b").agg(F.count("*").alias("met"), F.min(F.least("shared_a", "shared_b")).alias("asked")).filter("met >= asked").select("a", "b")
+    inside = lambda s: placed.select("gram", F.col("component").alias(f"in_{s}"), F.col("key").alias(s))
+    across = meeting.join(inside("a"), ["gram", "in_a"]).join(inside("b"), ["gram", "in_b"])
+    across = across.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("met")).join(member("a"), "a").join(member("b"), "b")
+    across = _enough(across, percent).join(to_hub, ["a", "b"], "left_anti")
     links = links.unionAll(_verified(across, texts, size, percent)).unionAll(copies)
 
     placed = components(links).withColumnRenamed("node", "key")
