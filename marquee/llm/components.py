@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.storage import saved
+from marquee.llm.storage import Steps
 
 
 def _towards_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
@@ -23,18 +23,17 @@ def _towards_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     return moved.filter("a <> b").distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, steps: Steps) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b), where component is the smallest node reachable.
 
-    Each step keeps at most as many links as before and writes them to the
-    shared folder; it ends when a step changes nothing, after a number of steps
+    Each step, written with ``steps``, keeps at most as many links as before; it ends when a step changes nothing, after a number of steps
     that grows with the logarithm of the longest chain. Smallest neighbours are
     found with partial aggregates, so a node with very many links is no problem.
     """
-    links = saved(links.select(F.col("a").cast("long"), F.col("b").cast("long")).filter("a <> b").distinct(), "links")
+    links = steps.saved(links.select(F.col("a").cast("long"), F.col("b").cast("long")).filter("a <> b").distinct(), "links")
     state = None
     while True:
-        links = saved(_towards_smallest(_towards_smallest(links, True), False), "links")
+        links = steps.saved(_towards_smallest(_towards_smallest(links, True), False), "links")
         total = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if total == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(links.select("b", "b").distinct())

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.shingles import commonness, distinct, shingle_frequencies, shingles
-from marquee.llm.storage import doc_id, keyed_rows, keyed_texts, saved
+from marquee.llm.storage import Steps, doc_id, keyed_rows, keyed_texts
 from marquee.llm.words import covered, line_numbers, lines_of, list_items, mix, split_words, text_chunks, texts_from
 from marquee.sources.tables import read_table
 
@@ -108,21 +108,21 @@ def _matched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("earlier"), "earlier").join(side("later"), "later").filter(100 * both >= percent * either).select("later.key", "later.line").distinct()
 
 
-def similar_later_lines(docs: DataFrame, size: int = 5, percent: int = 80, fewest_words: int = 2) -> DataFrame:
-    """(key, line) of every line with a similar line earlier, in order of (doc_id, line)."""
+def similar_later_lines(docs: DataFrame, steps: Steps, size: int = 5, percent: int = 80, fewest_words: int = 2) -> DataFrame:
+    """(key, line) of every line with a similar line earlier, in order of (doc_id, line); it reads what ``steps`` wrote."""
     texts = keyed_texts(docs)
     lines = texts.mapInArrow(_lines(size, percent, fewest_words, shingle_frequencies(texts, size, lines_of)), LINE)
-    lines = saved(lines, "lines")
+    lines = steps.saved(lines, "lines")
     grams = lines.select(F.posexplode("prefix").alias("at", "gram"), "key", "line", "n").select("gram", F.struct("key", "line", "n", "at").alias("here"))
     group = Window.partitionBy("gram").orderBy("here.key", "here.line")
     grams = grams.withColumn("first", F.first("here").over(group)).withColumn("more", (F.row_number().over(group) > 1) | F.lead("gram").over(group).isNotNull())
-    grams = saved(grams.filter("more").drop("more"), "shared-runs")
+    grams = steps.saved(grams.filter("more").drop("more"), "shared-runs")
 
     asked = grams.select("here.key", "here.line").distinct().groupBy("key").agg(F.collect_list("line").alias("lines"))
-    sets = saved(texts.join(asked, "key").mapInArrow(_line_sets(size), "key long, line int, grams array<long>"), "line-sets")
+    sets = steps.saved(texts.join(asked, "key").mapInArrow(_line_sets(size), "key long, line int, grams array<long>"), "line-sets")
     pair = lambda a, b: (F.struct(f"{a}.key", f"{a}.line").alias("earlier"), F.struct(f"{b}.key", f"{b}.line").alias("later"))
     with_first = grams.filter("(first.key, first.line) <> (here.key, here.line)").filter(_may_match("first", "here", percent))
-    settled = saved(_matched(with_first.select(*pair("first", "here")).distinct(), sets, percent), "matched-lines")
+    settled = steps.saved(_matched(with_first.select(*pair("first", "here")).distinct(), sets, percent), "matched-lines")
 
     open_lines = grams.filter("(first.key, first.line) <> (here.key, here.line)").join(
         settled.select(F.struct("key", "line").alias("done")), F.struct("here.key", "here.line") == F.col("done"), "left_anti")
@@ -143,7 +143,9 @@ def remove_similar_lines(docs: DataFrame, size: int = 5, percent: int = 80, fewe
     or empty text becomes an empty text without lines; a null doc_id sorts
     first; rows that share a doc_id don't remove each other's lines.
     """
-    gone = similar_later_lines(docs, size, percent, fewest_words).groupBy("key").agg(F.collect_list("line").alias("lines"))
+    with Steps() as steps:
+        gone = similar_later_lines(docs, steps, size, percent, fewest_words)
+        gone = steps.keep(gone.groupBy("key").agg(F.collect_list("line").alias("lines")), "similar-lines")
     rows = keyed_rows(docs)
     kind = rows.schema["row"].dataType.simpleString()
     joined = rows.join(gone, "key", "left")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import components
 from marquee.llm.shingles import commonness, distinct, shingle_frequencies, shingles
-from marquee.llm.storage import doc_id, keyed_texts, saved
+from marquee.llm.storage import Steps, doc_id, keyed_texts
 from marquee.llm.words import mix, split_words, text_chunks
 from marquee.sources.tables import read_table
 
@@ -95,36 +95,37 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     and no links. Rows that share a doc_id get one row each; the document links
     where any of them does. A null doc_id sorts first and comes back as null.
     """
-    texts = keyed_texts(docs)
-    found = saved(texts.mapInArrow(_prefixes(size, percent, shingle_frequencies(texts, size)), "key long, n long, content long, shared int, prefix array<long>"), "prefixes")
-    sets = found.filter("n > 0").groupBy("content").agg(F.min(F.struct("key", "n", "shared", "prefix")).alias("set"))
-    grams = sets.select("set.key", "set.n", "set.shared", F.explode("set.prefix").alias("gram"))
-    hubs = grams.groupBy("gram").agg(F.min("key").alias("hub"), F.max("key").alias("last")).filter("hub < last").drop("last")
-    grams = saved(grams.join(hubs, "gram"), "shared-grams")
-
-    texts = saved(texts.join(grams.select("key").distinct(), "key", "left_semi"), "compared-texts")
-    known = grams.select("key", "n", "shared").distinct()
-    member = lambda s: known.select(F.col("key").alias(s), F.col("n").alias(f"n_{s}"), F.col("shared").alias(f"shared_{s}"))
-    to_hub = grams.filter("key <> hub").groupBy(F.col("hub").alias("a"), F.col("key").alias("b")).agg(F.count("*").alias("met")).join(member("a"), "a").join(member("b"), "b")
-    to_hub = saved(_enough(to_hub, percent), "hub-pairs")
-    copies = found.filter("n > 0").join(sets.select("content", F.col("set.key").alias("a")), "content").select("a", F.col("key").alias("b")).filter("a <> b")
-    links = saved(_verified(to_hub, texts, size, percent), "links")
-
-    # Components that still meet at an n-gram: compare their members across, never within.
-    placed = grams.join(components(links).withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    apart = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("gram")
-    placed = saved(placed.join(apart, "gram").select("gram", "component", "key"), "apart")
-    groups = placed.select("gram", "component").distinct()
-    meeting = groups.select("gram", F.col("component").alias("in_a")).join(groups.select("gram", F.col("component").alias("in_b")), "gram").filter("in_a < in_b")
-    inside = lambda s: placed.select("gram", F.col("component").alias(f"in_{s}"), F.col("key").alias(s))
-    across = meeting.join(inside("a"), ["gram", "in_a"]).join(inside("b"), ["gram", "in_b"])
-    across = across.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("met")).join(member("a"), "a").join(member("b"), "b")
-    across = _enough(across, percent).join(to_hub, ["a", "b"], "left_anti")
-    links = links.unionAll(_verified(across, texts, size, percent)).unionAll(copies)
-
-    placed = components(links).withColumnRenamed("node", "key")
-    placed = found.join(placed, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    return placed.select(doc_id(), F.col("n").alias("n_shingles"), doc_id("component").alias("component_id"))
+    with Steps() as steps:
+        texts = keyed_texts(docs)
+        found = steps.saved(texts.mapInArrow(_prefixes(size, percent, shingle_frequencies(texts, size)), "key long, n long, content long, shared int, prefix array<long>"), "prefixes")
+        sets = found.filter("n > 0").groupBy("content").agg(F.min(F.struct("key", "n", "shared", "prefix")).alias("set"))
+        grams = sets.select("set.key", "set.n", "set.shared", F.explode("set.prefix").alias("gram"))
+        hubs = grams.groupBy("gram").agg(F.min("key").alias("hub"), F.max("key").alias("last")).filter("hub < last").drop("last")
+        grams = steps.saved(grams.join(hubs, "gram"), "shared-grams")
+
+        texts = steps.saved(texts.join(grams.select("key").distinct(), "key", "left_semi"), "compared-texts")
+        known = grams.select("key", "n", "shared").distinct()
+        member = lambda s: known.select(F.col("key").alias(s), F.col("n").alias(f"n_{s}"), F.col("shared").alias(f"shared_{s}"))
+        to_hub = grams.filter("key <> hub").groupBy(F.col("hub").alias("a"), F.col("key").alias("b")).agg(F.count("*").alias("met")).join(member("a"), "a").join(member("b"), "b")
+        to_hub = steps.saved(_enough(to_hub, percent), "hub-pairs")
+        copies = found.filter("n > 0").join(sets.select("content", F.col("set.key").alias("a")), "content").select("a", F.col("key").alias("b")).filter("a <> b")
+        links = steps.saved(_verified(to_hub, texts, size, percent), "links")
+
+        # Components that still meet at an n-gram: compare their members across, never within.
+        placed = grams.join(components(links, steps).withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+        apart = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("gram")
+        placed = steps.saved(placed.join(apart, "gram").select("gram", "component", "key"), "apart")
+        groups = placed.select("gram", "component").distinct()
+        meeting = groups.select("gram", F.col("component").alias("in_a")).join(groups.select("gram", F.col("component").alias("in_b")), "gram").filter("in_a < in_b")
+        inside = lambda s: placed.select("gram", F.col("component").alias(f"in_{s}"), F.col("key").alias(s))
+        across = meeting.join(inside("a"), ["gram", "in_a"]).join(inside("b"), ["gram", "in_b"])
+        across = across.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("met")).join(member("a"), "a").join(member("b"), "b")
+        across = _enough(across, percent).join(to_hub, ["a", "b"], "left_anti")
+        links = links.unionAll(_verified(across, texts, size, percent)).unionAll(copies)
+
+        placed = components(links, steps).withColumnRenamed("node", "key")
+        placed = found.join(placed, "key", "left").withColumn("component", F.coalesce("component", "key"))
+        return steps.keep(placed.select(doc_id(), F.col("n").alias("n_shingles"), doc_id("component").alias("component_id")), "near-duplicates")
 
 
 def corpus_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

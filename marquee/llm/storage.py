@@ -30,6 +30,33 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """Results of the steps of one job. ``keep`` the last one, and the folders of the others go when the block ends.
+
+    Only folders that this job wrote itself are removed.
+    """
+
+    def __init__(self):
+        self.folders: list[tuple[SparkSession, str]] = []
+
+    def saved(self, df: DataFrame, label: str) -> DataFrame:
+        path = run_folder(df.sparkSession, label)
+        self.folders.append((df.sparkSession, path))
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def keep(self, df: DataFrame, label: str) -> DataFrame:
+        return saved(df, label)
+
+    def __enter__(self) -> Steps:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for spark, folder in self.folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Just ``key`` (the document id, never null) and ``text``; other columns, whatever their names, stay out."""
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("key"), F.col("text").cast("string").alias("text"))
