@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.binding import let
 from marquee.functions.numbers import safe_date
+from marquee.functions.text import SPACE
 
 # The twelve English month names, in calendar order.
 MONTH_NAMES = (
@@ -25,9 +26,9 @@ MONTH_NAMES = (
     "July", "August", "September", "October", "November", "December",
 )
 _MONTH = "(?:" + "|".join(MONTH_NAMES) + ")"
-DATE_FORM_ONE = _MONTH + r"\s[123]\d,\s\d{4}"
+DATE_FORM_ONE = _MONTH + rf"{SPACE}[123]\d,{SPACE}\d{{4}}"
 DATE_FORM_TWO = r"\d{4}.[01]\d.[123]\d"
-DATE_FORM_THREE = _MONTH + r"\s\d{4}"
+DATE_FORM_THREE = _MONTH + rf"{SPACE}\d{{4}}"
 DATE_FORM_FOUR = r"\d{4}"
 DATE_TOKEN = "(?s)" + "|".join((DATE_FORM_ONE, DATE_FORM_TWO, DATE_FORM_THREE, DATE_FORM_FOUR))
 
@@ -43,7 +44,7 @@ def token_to_date(token: Column) -> Column:
 def _token_to_date(token: Column) -> Column:
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.regexp_extract(token, "^(" + _MONTH + ")", 1))
     last4 = F.substring(token, -4, 4)
-    one = safe_date(last4, month_no, F.regexp_extract(token, r"\s([123]\d),", 1))
+    one = safe_date(last4, month_no, F.regexp_extract(token, rf"{SPACE}([123]\d),", 1))
     two = safe_date(F.substring(token, 1, 4), F.substring(token, 6, 2), F.substring(token, 9, 2))
     three = safe_date(last4, month_no, F.lit(1))
     four = safe_date(token, F.lit(1), F.lit(1))

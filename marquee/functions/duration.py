@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marquee.functions.binding import let
+from marquee.functions.text import SPACE
 
 # Hours with optional minutes, or minutes alone ("1h 42m", "102 min").
-DURATION = r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m"
+DURATION = rf"(\d+){SPACE}*ho?u?r?s?{SPACE}*(\d*)|(\d+){SPACE}*m"
 
 
 def parse_duration(text: Column) -> Column:

@@ -13,12 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marquee.functions.binding import let
-from marquee.functions.text import collapse_ranges
+from marquee.functions.text import SPACE, SPACE_CHARS, collapse_ranges
 
 # Form one: "$12.5 million", "$ 4 millon", "$1.5 Billion".
-MONEY_FORM_ONE = r"\$\s*\d+\.?\d*\s*[mb]illi?on"
+MONEY_FORM_ONE = rf"\${SPACE}*\d+\.?\d*{SPACE}*[mb]illi?on"
 # Form two: "$1,234,567", not directly followed by " million".
-MONEY_FORM_TWO = r"\$\s*\d{1,3}(?:[,.]\d{3})+(?!\s[mb]illion)"
+MONEY_FORM_TWO = rf"\${SPACE}*\d{{1,3}}(?:[,.]\d{{3}})+(?!{SPACE}[mb]illion)"
 MONEY_TOKEN = f"(?i){MONEY_FORM_ONE}|{MONEY_FORM_TWO}"
 
 
@@ -34,11 +34,11 @@ def token_to_amount(token: Column) -> Column:
 
 def _token_to_amount(token: Column) -> Column:
     is_form_one = token.rlike(f"(?i)^{MONEY_FORM_ONE}$")
-    number = F.regexp_extract(token, r"^\$\s*(\d+\.?\d*)", 1).try_cast("double")
+    number = F.regexp_extract(token, rf"^\${SPACE}*(\d+\.?\d*)", 1).try_cast("double")
     scale = F.when(F.lower(F.regexp_extract(token, r"(?i)([mb])illi?on$", 1)) == "b", F.lit(1e9)).otherwise(
         F.lit(1e6)
     )
-    grouped = F.regexp_replace(token, r"[$,\s]", "").try_cast("double")
+    grouped = F.regexp_replace(token, f"[$,{SPACE_CHARS}]", "").try_cast("double")
     return F.when(token.isNull(), F.lit(None).cast("double")).when(is_form_one, number * scale).otherwise(grouped)
 
 

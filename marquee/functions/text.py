@@ -1,7 +1,8 @@
 """Regular-expression cleaning of free text.
 
-Patterns use Java regular-expression syntax as Spark evaluates it; ``\\s`` and
-``\\d`` are the ASCII classes.
+Patterns use Java regular-expression syntax as Spark evaluates it, where
+``\\s`` and ``\\d`` are the ASCII classes. Scraped text often holds no-break
+spaces, so patterns use ``SPACE`` instead of ``\\s``.
 """
 
 from __future__ import annotations
@@ -9,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space of any kind, as a character class and as what stands inside one.
+SPACE_CHARS = r"\s\x1c-\x1f\x85\p{Z}"
+SPACE = f"[{SPACE_CHARS}]"
+
 # A money range: from the first dollar sign to the last hyphen, en dash or em
 # dash that is not directly followed by a lower-case letter (greedy).
 MONEY_RANGE = r"\$.*[-—–](?![a-z])"
 
 # A footnote mark such as [3], with the white space directly after it.
-FOOTNOTE_MARK = r"\[[0-9]+\]\s*"
+FOOTNOTE_MARK = rf"\[[0-9]+\]{SPACE}*"
 
 
 def first_match(text: Column, pattern: str) -> Column:

@@ -100,11 +100,6 @@ def fill_nulls(df: DataFrame, value, cols: Sequence[str] | None = None) -> DataF
     ])
 
 
-# Most copies of ``left``'s NULL-key rows a NULL-matching join may make to
-# spread ``right``'s NULL-key rows over partitions.
-NULL_PAIR_COPY_LIMIT = 1_000_000
-
-
 def _hashable(dtype) -> bool:
     if isinstance(dtype, (MapType, VariantType)):
         return False
@@ -116,7 +111,7 @@ def _hashable(dtype) -> bool:
 
 
 def join_nulls_matching(left: DataFrame, right: DataFrame, lkey: str, rkey: str,
-                        left_null_rows: int | None = None) -> DataFrame:
+                        null_salts: int | None = None) -> DataFrame:
     """Inner join where a NULL key matches a NULL key, in one join without a NULL hot spot.
 
     A plain NULL-safe join hashes every NULL-key row of both sides to one
@@ -125,18 +120,12 @@ def join_nulls_matching(left: DataFrame, right: DataFrame, lkey: str, rkey: str,
     values (the same on a task retry; exact copies in different input splits
     get different salts), each NULL-key row of ``left`` is copied once per
     salt, and non-NULL keys take salt 0.  Joining on (key, salt), NULL equal to NULL, reads each
-    side once and spreads ``right``'s NULL-key rows over ``n`` partitions
-    (``n`` is the session's shuffle partition count).  ``left_null_rows`` is a
-    known upper bound on ``left``'s NULL-key rows (1 after keep-first
-    de-duplication on the key); without it the rows are counted.  The copies
-    are capped at ``NULL_PAIR_COPY_LIMIT`` by lowering ``n``.
+    side once and spreads ``right``'s NULL-key rows over ``n`` partitions.
+    ``null_salts`` sets ``n``; by default it is the session's shuffle partition
+    count, which suits a ``left`` with few NULL keys (keep-first leaves one).
     """
-    bound = left_null_rows
-    if bound is None:
-        bound = left.filter(F.col(lkey).isNull()).limit(NULL_PAIR_COPY_LIMIT + 1).count()
-    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = null_salts or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashed = [F.col(f"`{f.name}`") for f in right.schema.fields if _hashable(f.dataType)]
-    n = max(1, min(parts, NULL_PAIR_COPY_LIMIT // max(bound, 1)))
     lnull, rnull = F.col(lkey).isNull(), F.col(rkey).isNull()
     copies = F.when(lnull, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
     l = left.withColumn("__lsalt", F.explode(copies))
@@ -149,7 +138,7 @@ def join_nulls_matching(left: DataFrame, right: DataFrame, lkey: str, rkey: str,
 def join_with_suffixes(left: DataFrame, right: DataFrame, on: str,
                        suffixes: tuple[str, str] = ("_wiki", "_kaggle"),
                        null_keys_match: bool = True, how: str = "inner",
-                       left_null_rows: int | None = None) -> DataFrame:
+                       null_salts: int | None = None) -> DataFrame:
     """Join on one key column; only non-key names both sides share get suffixes.
 
     With ``null_keys_match`` a NULL key matches a NULL key, as in pandas.
@@ -163,7 +152,7 @@ def join_with_suffixes(left: DataFrame, right: DataFrame, on: str,
             for c in right.columns if c != on] + [F.col(on).alias(rkey)]
     l, r = left.select(*lsel), right.select(*rsel)
     if null_keys_match and how == "inner":
-        return join_nulls_matching(l, r, on, rkey, left_null_rows).drop(rkey)
+        return join_nulls_matching(l, r, on, rkey, null_salts).drop(rkey)
     cond = l[on].eqNullSafe(r[rkey]) if null_keys_match else (l[on] == r[rkey])
     return l.join(r, cond, how).drop(rkey)
 

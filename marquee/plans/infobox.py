@@ -236,7 +236,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("raw"),
         F.count_if(movie).alias("movies"),
         (F.count_distinct(F.when(movie, F.col("imdb_id")))
-         + F.max(F.when(movie & F.col("imdb_id").isNull(), 1).otherwise(0))).alias("deduplicated"),
+         + F.coalesce(F.max(F.when(movie & F.col("imdb_id").isNull(), 1)), F.lit(0))).alias("deduplicated"),
     )
     return one.select(F.explode(F.array(*[
         F.struct(F.lit(s).alias("stage"), F.col(s).cast("bigint").alias("rows"))

@@ -8,6 +8,9 @@ lives inside one JVM.
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from marquee.sources.sql_tables import (
 )
 from marquee.sources.tables import read_table as read_parquet_table
 from marquee.sources.tables import require_paths, table_path
-from marquee.sources.workspace import checkpoint, run_dir
+from marquee.sources.workspace import checkpoint, run_dir, shared_dir
 
 INPUT_TABLES = ("infobox_records", "film_catalog", "ratings")
 # Ratings are read back from SQL in ranges of rating time: one account or
@@ -62,7 +65,7 @@ def load_ratings_table(spark: SparkSession, data_dir: str, target: SqlTarget | N
     """Bulk-load the ratings into a SQL table and read the table back."""
     target = _target(spark, target, "ratings")
     loaded = load_ratings(spark, data_dir, target, mode)
-    spark.sparkContext.setJobDescription(f"loaded {loaded} ratings rows into {target.table}")
+    logging.getLogger(__name__).info("loaded %d ratings rows into %s", loaded, target.table)
     return read_table(spark, target, RATINGS_SPLIT_COLUMN)
 
 
@@ -70,12 +73,16 @@ def resume_ratings_load(spark: SparkSession, data_dir: str, target: SqlTarget |
                         state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Load the ratings exactly once, resumable after any stop; read the table back.
 
-    Rerunning with the same ``target`` and ``state_dir`` continues an
-    interrupted load and adds nothing after a completed one.  For a large
+    Rerunning with the same ``target`` continues an interrupted load, adds
+    files that have come since, and adds nothing otherwise.  The progress lies
+    in ``state_dir``, by default a folder named after the target; when the
+    table is dropped, use a new one.  For a large
     folder of files, ``max_files_per_trigger`` bounds each committed batch.
     """
     target = _target(spark, target, "ratings")
-    state_dir = state_dir or run_dir(spark, "ratings-load-state")
+    if state_dir is None:
+        name = hashlib.sha256(f"{target.url} {target.table}".encode()).hexdigest()[:16]
+        state_dir = f"{shared_dir(spark)}/marquee/ratings-load-{name}"
     source = table_path(data_dir, "ratings")
     schema = read_parquet_table(spark, data_dir, "ratings").schema
     resumable_load(spark, source, schema, target, state_dir, max_files_per_trigger)

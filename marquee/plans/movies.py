@@ -73,7 +73,7 @@ def film_pairs(raw: DataFrame, catalog: DataFrame, normalised: DataFrame | None
         F.col("imdb_id").alias("c_imdb_id"), F.col("id").alias("catalog_id"),
         *[F.col(c).alias(f"c_{c}") for c in ("title", "release_date", "runtime", "budget", "revenue")])
     # Keep-first de-duplication leaves at most one infobox row with a NULL id.
-    return join_nulls_matching(wiki, cat, "imdb_id", "c_imdb_id", left_null_rows=1).drop("c_imdb_id")
+    return join_nulls_matching(wiki, cat, "imdb_id", "c_imdb_id").drop("c_imdb_id")
 
 
 def _pairs(spark: SparkSession, data_dir: str, **fields: Column) -> DataFrame:
@@ -190,7 +190,7 @@ def null_id_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         string_value(value_of(rec, "title")).alias("title_wiki"))
     cat = non_adult(catalog_table(spark, data_dir)).filter(F.col("imdb_id").isNull()).select(
         F.col("imdb_id").alias("c_imdb_id"), F.col("id").alias("catalog_id"), F.col("title").alias("title_kaggle"))
-    pairs = join_nulls_matching(wiki, cat, "imdb_id", "c_imdb_id", left_null_rows=1)
+    pairs = join_nulls_matching(wiki, cat, "imdb_id", "c_imdb_id")
     return pairs.select("ord", "url", "title_wiki", "catalog_id", "title_kaggle")
 
 
@@ -217,7 +217,7 @@ def infobox_without_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_frames(raw: DataFrame, catalog: DataFrame, notebook: bool = False) -> DataFrame:
     """Cleaned infobox films inner-joined to the cleaned catalog on ``imdb_id``."""
     wiki = clean_wiki_frame(raw, strip_budget_footnotes=notebook)
-    return join_with_suffixes(wiki, clean_catalog_frame(catalog), "imdb_id", ("_wiki", "_kaggle"), left_null_rows=1)
+    return join_with_suffixes(wiki, clean_catalog_frame(catalog), "imdb_id", ("_wiki", "_kaggle"))
 
 
 def build_movies_frame(raw: DataFrame, catalog: DataFrame, notebook: bool = False) -> DataFrame:

@@ -112,7 +112,7 @@ def most_rated_films(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated film ids missing from the catalog, with their number of ratings."""
     cat = catalog_table(spark, data_dir)
-    ids = cat.filter(is_integer_text(F.col("id"))).select(F.col("id").cast("bigint").alias("movie_id"))
+    ids = cat.filter(is_integer_text(F.col("id"))).select(F.col("id").try_cast("bigint").alias("movie_id"))
     counts = ratings_table(spark, data_dir).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
     return counts.join(ids, "movie_id", "left_anti")
 

@@ -1,8 +1,7 @@
 """SQL tables over JDBC: create, replace, append, bulk load and resumable load.
 
 The writer is Spark's distributed JDBC writer: each partition opens its own
-connection and inserts in batches, so ``num_partitions`` (default
-``DEFAULT_MAX_CONNECTIONS``) caps the concurrent connections a database sees.  Nested columns (arrays, maps, structs,
+connection and inserts in batches.  Nested columns (arrays, maps, structs,
 variants) are stored as JSON text, since most SQL dialects have no array type.
 
 Exactly-once loading (``resumable_load``) runs the input as a stream with a
@@ -31,10 +30,8 @@ from marquee.sources.tables import is_directory
 from marquee.sources.workspace import local_path, run_dir
 
 _MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
-# Most connections a write opens at once unless the caller says otherwise: a
-# large input has thousands of partitions, and a database server accepts far
-# fewer concurrent sessions.  Partitions beyond it are merged without a shuffle.
-DEFAULT_MAX_CONNECTIONS = 32
+# Rows a read fetches at once; some drivers otherwise hold a whole result in memory.
+FETCH_SIZE = 10_000
 
 
 @dataclass(frozen=True)
@@ -55,6 +52,8 @@ def embedded_derby(spark: SparkSession, label: str = "sqldb") -> str:
     Embedded Derby lives inside one JVM, so it suits local runs and tests only;
     on a cluster pass the URL of a database server instead.
     """
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("embedded Derby lives on one machine; on a cluster pass the URL of a database server")
     return f"jdbc:derby:{local_path(run_dir(spark, label))}/db;create=true"
 
 
@@ -75,12 +74,15 @@ def write_table(df: DataFrame, target: SqlTarget, mode: str = "fail", batch_size
 
     No row index or other extra column is stored.  ``replace`` is not atomic
     on most databases; use ``resumable_load`` where a retry must not duplicate.
+    The input's partitions are kept, one connection per running task;
+    ``num_partitions`` merges them into fewer.
     """
     if mode not in _MODES:
         raise ValueError(f"mode must be one of {sorted(_MODES)}")
-    # coalesce only ever lowers the partition count, and it keeps any
-    # observation on ``df`` inside the plan that is written.
-    ready = sql_ready(df).coalesce(num_partitions or DEFAULT_MAX_CONNECTIONS)
+    ready = sql_ready(df)
+    if num_partitions:
+        # coalesce keeps any observation on ``df`` inside the plan that is written.
+        ready = ready.coalesce(num_partitions)
     writer = ready.write.mode(_MODES[mode]).option("batchsize", batch_size)
     writer.jdbc(target.url, target.table, properties=dict(target.properties))
 
@@ -96,7 +98,7 @@ def read_table(spark: SparkSession, target: SqlTarget, split_column: str | None
     outside the bounds go to the first or last stride, so no row is lost.
     Choose a column no single value of which holds a large share of the rows.
     """
-    props = dict(target.properties)
+    props = {"fetchsize": str(FETCH_SIZE), **target.properties}
     if split_column is None:
         return spark.read.jdbc(target.url, target.table, properties=props)
     lo, hi = _bounds(spark, target, split_column)

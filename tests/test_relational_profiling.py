@@ -221,7 +221,7 @@ def test_null_matching_join_matches_nested_loop(spark, left_nulls):
     ldf = spark.createDataFrame(left, "k string, lv long")
     rdf = spark.createDataFrame(right, "rk string, rv string")
     for bound in (None, max(left_nulls, 1)):
-        out = join_nulls_matching(ldf, rdf, "k", "rk", left_null_rows=bound)
+        out = join_nulls_matching(ldf, rdf, "k", "rk", null_salts=bound)
         assert out.columns == ["k", "lv", "rk", "rv"]
         assert Counter(tuple(r) for r in out.collect()) == _null_safe_pairs_by_hand(left, right)
 
@@ -235,7 +235,7 @@ def test_null_matching_join_spreads_null_rows(spark):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        out = join_nulls_matching(left, right, "k", "rk", left_null_rows=1)
+        out = join_nulls_matching(left, right, "k", "rk")
         sizes = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
     finally:
         for k, v in before.items():
@@ -252,7 +252,7 @@ def test_null_matching_join_spreads_exact_copies(spark):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        out = join_nulls_matching(left, right, "k", "rk", left_null_rows=1)
+        out = join_nulls_matching(left, right, "k", "rk")
         sizes = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
     finally:
         for k, v in before.items():
@@ -266,6 +266,6 @@ def test_null_matching_join_with_unhashable_columns(spark):
     left = spark.createDataFrame([(None, 1), ("a", 2)], "k string, lv long")
     right = spark.createDataFrame([(None, {"x": 1}), (None, {"y": 2}), ("a", {"z": 3}), ("b", {})],
                                   "rk string, m map<string,int>")
-    out = join_nulls_matching(left, right, "k", "rk", left_null_rows=1)
+    out = join_nulls_matching(left, right, "k", "rk")
     got = Counter((r["k"], r["lv"], r["rk"], tuple(sorted(r["m"].items()))) for r in out.collect())
     assert got == Counter([(None, 1, None, (("x", 1),)), (None, 1, None, (("y", 2),)), ("a", 2, "a", (("z", 3),))])
