@@ -14,15 +14,22 @@ from pyspark.sql import functions as F
 from marquee.functions.binding import let
 
 RECORD_TYPE = "map<string,variant>"
+END_MARK = "end of record"  # key of an object set behind each record; it is read only if nothing follows the record
 
 
 def parse_record(text: Column) -> Column:
     """Parse JSON object text into ``MAP<STRING, VARIANT>``; other text gives NULL.
 
+    Text after the object and single-quoted strings make the text invalid.  The
+    JSON parser stops after the first value, so the record is parsed as the
+    first item of a list whose second item has to be reached.
+
     A repeated key keeps every occurrence here; apply ``last_key_wins`` to the
     result (in a later ``select``, so the parse runs once) to resolve it.
     """
-    return F.from_json(text, RECORD_TYPE)
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]'))
+    items = F.from_json(listed, f"array<{RECORD_TYPE}>", {"allowSingleQuotes": "false"})
+    return let(items, lambda x: F.when((F.size(x) == 2) & F.map_contains_key(x[1], END_MARK), x[0]))
 
 
 def last_key_wins(parsed: Column) -> Column:

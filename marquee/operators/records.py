@@ -28,7 +28,12 @@ def materialise(df: DataFrame, keep: Sequence[str], **exprs: Column) -> DataFram
 
 
 def with_record(df: DataFrame, text: str, out: str = "rec", keep: Sequence[str] | None = None) -> DataFrame:
-    """Add the parsed record ``out`` from JSON text column ``text``, parsed once per row."""
+    """Add the parsed record ``out`` from JSON text column ``text``, parsed once per row.
+
+    Of a repeated key the last occurrence counts, at every depth.  For nested
+    objects that is a setting of the session, which is switched on here.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keep = list(df.columns) if keep is None else list(keep)
     return materialise(df, keep, **{out: last_key_wins(parse_record(F.col(text)))})
 

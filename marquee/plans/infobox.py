@@ -7,7 +7,7 @@ survive until keys are normalised.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import date_token, token_to_date
@@ -16,7 +16,7 @@ from marquee.functions.json_cells import (
     cell_array, cell_text, compact_json, json_kind, present_value, string_value, value_of,
 )
 from marquee.functions.money import MONEY_FORM_ONE, MONEY_FORM_TWO, money_token, token_to_amount
-from marquee.functions.text import collapse_ranges, strip_footnotes
+from marquee.functions.text import SPACE, collapse_ranges, contains_match, strip_footnotes
 from marquee.operators.profiling import pattern_coverage
 from marquee.operators.records import (
     apply_renames, fold_keys, key_counts, key_filter, records_to_table, with_normalised_keys, with_record,
@@ -68,6 +68,14 @@ DATE_FIELD = ("Release date", "release_date")
 DURATION_FIELD = ("Running time", "running_time")
 PARSED_FIELDS = MONEY_FIELDS + (DATE_FIELD, DURATION_FIELD)
 
+STARTS_AS_MINUTES = rf"^\d*{SPACE}*m"
+
+# Record keys that name people, and their role.
+CREDIT_ROLES = (
+    ("Director", "director"), ("Producer(s)", "producers"), ("Writer(s)", "writers"), ("Composer(s)", "composers"),
+    ("Editor(s)", "editors"), ("Cinematography", "cinematography"), ("Starring", "starring"),
+)
+
 # Share of missing values at or above which a column is pruned.
 MAX_NULL_SHARE = 0.9
 
@@ -121,6 +129,13 @@ def field_text(rec: Column, key: str) -> Column:
     return cell_text(value_of(rec, key))
 
 
+def person_names(v: Column) -> Column:
+    """The non-empty texts of a string or a list, without surrounding white space; other kinds are left out."""
+    texts = F.transform(F.coalesce(F.try_variant_get(v, "$", "array<variant>"), F.array(v)), string_value)
+    trimmed = F.transform(texts, lambda t: F.regexp_replace(t, rf"^{SPACE}+|{SPACE}+\z", ""))
+    return F.filter(trimmed, lambda t: t != "")
+
+
 def with_texts(df: DataFrame, fields, rec: str = "rec", keep: list[str] | None = None) -> DataFrame:
     """Select ``keep`` plus the single text of each ``(key, name)`` field."""
     keep = [c for c in df.columns if c != rec] if keep is None else keep
@@ -346,11 +361,52 @@ def money_pattern_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running-time texts that are plain minutes, that start with a number then m, and the rest."""
     texts = _text_fields(infobox_table(spark, data_dir), (DURATION_FIELD,))
-    cov = pattern_coverage(texts, "running_time", {"minutes_only": r"^\d*\s*minutes$", "starts_with_m": r"^\d*\s*m"})
+    cov = pattern_coverage(texts, "running_time", {"minutes_only": rf"^\d*{SPACE}*minutes$", "starts_with_m": STARTS_AS_MINUTES})
     return cov.select("non_null", "minutes_only", "starts_with_m",
                       (F.col("non_null") - F.col("starts_with_m")).alias("leftovers"))
 
 
+def duration_pattern_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running-time texts that don't start as plain minutes, for refining the parser."""
+    texts = _text_fields(infobox_table(spark, data_dir), (DURATION_FIELD,)).select("ord", F.col("running_time").alias("text"))
+    return texts.filter(~contains_match(F.col("text"), STARTS_AS_MINUTES, ignore_case=True))
+
+
+def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per film, role and person, from crew and cast fields that hold a name or a list of names."""
+    films = normalised_movies(infobox_table(spark, data_dir))
+    roles = F.array(*[F.struct(F.lit(role).alias("role"), person_names(value_of(F.col("rec"), key)).alias("names"))
+                      for key, role in CREDIT_ROLES])
+    by_role = films.select("ord", "imdb_id", F.inline(roles))
+    return (by_role.select("ord", "imdb_id", "role", F.posexplode("names").alias("at", "name"))
+            .select("ord", "imdb_id", "role", (F.col("at") + 1).alias("place"), "name"))
+
+
+def infobox_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that changed each time a film's page was scraped again.
+
+    Keep-first de-duplication discards later edits; this lists them.  Records
+    of one film are compared in scrape order, each with the one before it.
+    """
+    parsed = parse_records(infobox_table(spark, data_dir))
+    rec = F.col("rec")
+    films = (parsed.filter(is_movie(rec))
+             .select("ord", imdb_id(rec).alias("imdb_id"),
+                     F.transform_values(rec, lambda k, v: F.coalesce(F.to_json(v), F.lit("null"))).alias("cells"))
+             .filter(F.col("imdb_id").isNotNull()))
+    scrapes = Window.partitionBy("imdb_id").orderBy("ord")
+    pairs = films.select("ord", F.lag("ord").over(scrapes).alias("previous_ord"), "imdb_id", "cells",
+                         F.lag("cells").over(scrapes).alias("previous")).filter(F.col("previous_ord").isNotNull())
+    keys = F.array_union(F.map_keys("previous"), F.map_keys("cells"))
+    cells = pairs.select("*", F.explode(keys).alias("key")).select(
+        "ord", "previous_ord", "imdb_id", "key",
+        F.element_at("previous", F.col("key")).alias("old_value"), F.element_at("cells", F.col("key")).alias("new_value"))
+    old, new = F.col("old_value"), F.col("new_value")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    return (cells.filter(~old.eqNullSafe(new))
+            .select("ord", "previous_ord", "imdb_id", "key", change.alias("change"), "old_value", "new_value"))
+
+
 def wiki_parse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per free-text field: texts present, texts parsed to a value, and the rest."""
     texts = _text_fields(infobox_table(spark, data_dir), PARSED_FIELDS)

@@ -18,6 +18,7 @@ from marquee.plans.catalog import catalog_table, clean_catalog_frame
 from marquee.plans.movies import add_rating_counts, build_movies_frame
 from marquee.plans.ratings import ratings_table
 from marquee.sources.csv_files import read_csv_table, write_csv_table
+from marquee.sources.json_records import read_json_texts
 from marquee.sources.sql_tables import (
     SqlTarget, bulk_load, count_rows, embedded_derby, read_table, resumable_load, write_table,
 )
@@ -29,6 +30,7 @@ INPUT_TABLES = ("infobox_records", "film_catalog", "ratings")
 # Ratings are read back from SQL in ranges of rating time: one account or
 # film may hold a large share of the rows, a single second does not.
 RATINGS_SPLIT_COLUMN = "unix_ts"
+RATINGS_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, unix_ts BIGINT"
 
 
 def _target(spark: SparkSession, target: SqlTarget | None, table: str) -> SqlTarget:
@@ -69,6 +71,22 @@ def load_ratings_table(spark: SparkSession, data_dir: str, target: SqlTarget | N
     return read_table(spark, target, RATINGS_SPLIT_COLUMN)
 
 
+def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Ratings from CSV files with a header; a field that is no number of its column's type fails the read."""
+    return read_csv_table(spark, path, schema=RATINGS_SCHEMA, multiline=False)
+
+
+def load_ratings_csv(spark: SparkSession, folder: str, target: SqlTarget | None = None, mode: str = "replace") -> DataFrame:
+    """Bulk-load a folder of ratings CSV files into a SQL table (``replace`` or ``append``) and read the table back."""
+    if mode not in ("replace", "append"):
+        raise ValueError("mode must be 'replace' or 'append'")
+    require_paths(spark, {"ratings": folder})
+    target = _target(spark, target, "ratings")
+    loaded = bulk_load(read_ratings_csv(spark, folder), target, mode)
+    logging.getLogger(__name__).info("loaded %d ratings rows into %s", loaded, target.table)
+    return read_table(spark, target, RATINGS_SPLIT_COLUMN)
+
+
 def resume_ratings_load(spark: SparkSession, data_dir: str, target: SqlTarget | None = None,
                         state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Load the ratings exactly once, resumable after any stop; read the table back.
@@ -99,9 +117,31 @@ def run_etl(spark: SparkSession, data_dir: str, url: str | None = None) -> DataF
     paths = {name: table_path(data_dir, name) for name in INPUT_TABLES}
     require_paths(spark, paths)
     url = url or embedded_derby(spark, "etl")
-    infobox = read_parquet_table(spark, data_dir, "infobox_records")
-    catalog = read_parquet_table(spark, data_dir, "film_catalog")
-    ratings = read_parquet_table(spark, data_dir, "ratings")
+    targets = _load_film_tables(spark, *[read_parquet_table(spark, data_dir, name) for name in INPUT_TABLES], url)
+    parts = [count_rows(spark, t).select(F.lit(name).alias("table_name"), "rows") for name, t in targets.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def etl_from_files(spark: SparkSession, infobox_json: str, catalog_csv: str, ratings_csv: str,
+                   url: str | None = None) -> DataFrame:
+    """The same load from JSON array files of infoboxes and CSV exports of catalog and ratings.
+
+    Returns table ``movies_with_ratings`` as read back. Infoboxes count in the
+    order of file name and place in the array.
+    """
+    require_paths(spark, dict(zip(INPUT_TABLES, (infobox_json, catalog_csv, ratings_csv))))
+    infobox = read_json_texts(spark, infobox_json).withColumn("scraped_at", F.lit(None).cast("timestamp"))
+    catalog = read_csv_table(spark, catalog_csv)
+    targets = _load_film_tables(spark, infobox, catalog, read_ratings_csv(spark, ratings_csv), url or embedded_derby(spark, "etl"))
+    return read_table(spark, targets["movies_with_ratings"])
+
+
+def _load_film_tables(spark: SparkSession, infobox: DataFrame, catalog: DataFrame, ratings: DataFrame,
+                      url: str) -> dict[str, SqlTarget]:
+    """Replace the two film tables and the ratings table in the database."""
     # The film table is checkpointed to the shared folder: both SQL tables are
     # written from it, so the cleaning runs once and a lost executor does not
     # send the job back to the raw records.
@@ -110,8 +150,4 @@ def run_etl(spark: SparkSession, data_dir: str, url: str | None = None) -> DataF
     write_table(movies, targets["movies"], "replace")
     write_table(add_rating_counts(movies, ratings), targets["movies_with_ratings"], "replace")
     bulk_load(ratings, targets["ratings"], "replace")
-    parts = [count_rows(spark, t).select(F.lit(name).alias("table_name"), "rows") for name, t in targets.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return targets

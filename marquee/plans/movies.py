@@ -50,6 +50,12 @@ OUTLIER_WIKI_AFTER = "1996-01-01"
 OUTLIER_CATALOG_BEFORE = "1965-01-01"
 
 
+# A quoted text, and a list of flat objects, as Python writes them.
+QUOTED = r"""(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
+GENRE_OBJECT = rf"\{{{QUOTED}: (?:-?\d+|{QUOTED})(?:, {QUOTED}: (?:-?\d+|{QUOTED}))*\}}"
+GENRE_LIST = rf"\A\[{GENRE_OBJECT}(?:, {GENRE_OBJECT})*\]\z"
+
+
 def is_date_outlier(wiki_date: Column, catalog_date: Column) -> Column:
     return (wiki_date > F.lit(OUTLIER_WIKI_AFTER).cast("date")) & (catalog_date < F.lit(OUTLIER_CATALOG_BEFORE).cast("date"))
 
@@ -59,7 +65,8 @@ def is_date_outlier(wiki_date: Column, catalog_date: Column) -> Column:
 # ----------------------------------------------------------------------------
 
 def film_pairs(raw: DataFrame, catalog: DataFrame, normalised: DataFrame | None = None,
-               wiki: DataFrame | None = None) -> DataFrame:
+               wiki: DataFrame | None = None,
+               fields: tuple[str, ...] = ("title", "release_date", "runtime", "budget", "revenue")) -> DataFrame:
     """``(ord, imdb_id, <infobox fields>, catalog_id, c_*)`` per record-catalog pair (NULL ids pair).
 
     ``wiki`` is the infobox side, one row per film with only the fields the
@@ -71,7 +78,7 @@ def film_pairs(raw: DataFrame, catalog: DataFrame, normalised: DataFrame | None
         wiki = normalised if normalised is not None else normalised_movies(raw)
     cat = non_adult(catalog).select(
         F.col("imdb_id").alias("c_imdb_id"), F.col("id").alias("catalog_id"),
-        *[F.col(c).alias(f"c_{c}") for c in ("title", "release_date", "runtime", "budget", "revenue")])
+        *[F.col(c).alias(f"c_{c}") for c in fields])
     # Keep-first de-duplication leaves at most one infobox row with a NULL id.
     return join_nulls_matching(wiki, cat, "imdb_id", "c_imdb_id").drop("c_imdb_id")
 
@@ -107,6 +114,13 @@ def date_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.filter(F.coalesce(is_date_outlier(F.col("release_date_wiki"), F.col("release_date_kaggle")), F.lit(False)))
 
 
+def release_date_comparison_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scatter points comparing infobox and catalog release dates, for pairs that have both."""
+    dates = _release_pairs(spark, data_dir).select(
+        "release_date_wiki", iso_date(F.col("c_release_date")).alias("release_date_kaggle"))
+    return dates.dropna().groupBy("release_date_wiki", "release_date_kaggle").agg(F.count(F.lit(1)).alias("n"))
+
+
 def wiki_null_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs where the infobox gives no usable release date."""
     p = _release_pairs(spark, data_dir)
@@ -114,8 +128,8 @@ def wiki_null_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("ord", "imdb_id", "catalog_id", F.col("c_release_date").alias("release_date")))
 
 
-def _valued_pairs(raw: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Pairs with both sources' runtime, budget and revenue, before choosing."""
+def _valued_pairs(raw: DataFrame, catalog: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs with both sources' runtime, budget and revenue, before choosing, and the catalog columns ``also``."""
     norm = normalised_movies(raw)
     kept = kept_flags(norm, ["Running time", "Budget", "Box office"])
     rec = F.col("rec")
@@ -126,9 +140,9 @@ def _valued_pairs(raw: DataFrame, catalog: DataFrame) -> DataFrame:
         field_text(rec, "Box office").alias("w_revenue"))
     # Parsed to numbers before the join, so only three doubles per film are shuffled.
     wiki = with_durations(with_money(texts, ["w_budget", "w_revenue"]), ["w_runtime"])
-    parsed = film_pairs(raw, catalog, wiki=wiki)
+    parsed = film_pairs(raw, catalog, wiki=wiki, fields=("runtime", "budget", "revenue", *also))
     return parsed.select(
-        "ord", "imdb_id", "catalog_id",
+        "ord", "imdb_id", "catalog_id", *[f"c_{c}" for c in also],
         F.when(kept["Running time"], F.col("w_runtime")).alias("w_runtime"),
         F.when(kept["Budget"], F.col("w_budget")).alias("w_budget"),
         F.when(kept["Box office"], F.col("w_revenue")).alias("w_revenue"),
@@ -162,6 +176,36 @@ def source_comparison_points(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
+def genre_names(text: Column) -> Column:
+    """The distinct names in a genre list such as ``[{'id': 18, 'name': 'Drama'}]``; NULL for any other text.
+
+    A name stands in single quotes, or in double quotes if it holds an apostrophe.
+    """
+    quoted = F.regexp_extract_all(text, F.lit(rf"'name': ({QUOTED})"), 1)
+    names = F.transform(quoted, lambda q: F.regexp_replace(F.substring(q, F.lit(2), F.length(q) - 2), r"\\(.)", "$1"))
+    return F.when(text.rlike(GENRE_LIST), F.array_distinct(names))
+
+
+def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre and release year: films, their reconciled revenue, and their ratings.
+
+    Catalog lines that repeat another exactly count once. Ratings are summed up
+    per film before they meet the films.
+    """
+    films = _valued_pairs(infobox_table(spark, data_dir), catalog_table(spark, data_dir).distinct(), ("genres", "release_date"))
+    films = films.select(
+        strict_bigint(F.col("catalog_id"), "id").alias("movie_id"),
+        F.year(iso_date(F.col("c_release_date"))).alias("release_year"),
+        F.coalesce(prefer_unless(F.col("k_revenue"), F.col("w_revenue"), 0), F.lit(0.0)).alias("revenue"),
+        F.explode(genre_names(F.col("c_genres"))).alias("genre"))
+    rated = ratings_table(spark, data_dir).groupBy("movie_id").agg(F.count("rating").alias("ratings"), F.sum("rating").alias("total"))
+    n = F.coalesce(F.sum("ratings"), F.lit(0))
+    return (films.join(rated, "movie_id", "left").groupBy("genre", "release_year")
+            .agg(F.count(F.lit(1)).alias("films"), F.sum("revenue").alias("revenue"),
+                 F.count_if(F.col("revenue") != 0).alias("revenue_films"), n.alias("ratings"),
+                 F.try_divide(F.sum("total"), F.sum("ratings")).alias("mean_rating")))
+
+
 def duplicate_imdb_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film ids occurring more than once among movie records or catalog rows."""
     movies = movie_records(infobox_table(spark, data_dir)).select("imdb_id")

@@ -33,7 +33,7 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> No
 
 
 def read_csv_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
-                   schema: StructType | None = None, multiline: bool = True,
+                   schema: StructType | str | None = None, multiline: bool = True,
                    null_tokens: Sequence[str] | None = None) -> DataFrame:
     """Read a CSV file or folder with a header.
 

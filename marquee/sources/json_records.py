@@ -1,4 +1,4 @@
-"""Irregular JSON records from files, as ``(ord, rec MAP<STRING, VARIANT>)``.
+"""Irregular JSON records from files, as text or as ``(ord, rec MAP<STRING, VARIANT>)``.
 
 JSON Lines files split across tasks; a JSON array file is parsed by one task
 per file, so large inputs should arrive as many files or as JSON Lines.  ``ord``
@@ -11,23 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.json_cells import parse_record
+from marquee.operators.records import with_record
 
 
-def read_json_records(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
+def read_json_texts(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
+    """``(ord, record)``: the JSON text of each record of JSON Lines or of JSON array files."""
     if lines:
-        raw = spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("pos"),
-            F.col("value").alias("record"),
-        )
-        return raw.select(F.struct("file", "block", "pos").alias("ord"), parse_record(F.col("record")).alias("rec"))
+        return spark.read.text(path).select(
+            F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("pos")).alias("ord"),
+            F.col("value").alias("record"))
     whole = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"),
-        F.from_json(F.col("value"), "array<string>").alias("items"),
+        F.from_json(F.col("value"), "array<string>", {"mode": "FAILFAST"}).alias("items"),
     )
-    # Items are re-serialised by from_json as JSON text, then parsed to maps,
-    # so duplicate keys resolve the same way as for JSON Lines.
     items = whole.select("file", F.posexplode("items").alias("pos", "record"))
-    return items.select(F.struct("file", "pos").alias("ord"), parse_record(F.col("record")).alias("rec"))
+    return items.select(F.struct("file", "pos").alias("ord"), "record")
+
+
+def read_json_records(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
+    """``(ord, rec)``: each record as an exact key-to-value map; NULL where the text is no JSON object."""
+    return with_record(read_json_texts(spark, path, lines), "record", "rec", ["ord"])
