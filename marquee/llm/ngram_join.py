@@ -81,6 +81,9 @@ def _enough(pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose whole texts are as similar as asked; only texts that stand in a pair are moved."""
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    texts = texts.join(paired, "key", "left_semi")
     side = lambda s: texts.select(F.col("key").alias(s), F.col("text").alias(f"text_{s}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar(size, percent), "a long, b long")
 
@@ -103,7 +106,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         hubs = grams.groupBy("gram").agg(F.min("key").alias("hub"), F.max("key").alias("last")).filter("hub < last").drop("last")
         grams = steps.saved(grams.join(hubs, "gram"), "shared-grams")
 
-        texts = steps.saved(texts.join(grams.select("key").distinct(), "key", "left_semi"), "compared-texts")
         known = grams.select("key", "n", "shared").distinct()
         member = lambda s: known.select(F.col("key").alias(s), F.col("n").alias(f"n_{s}"), F.col("shared").alias(f"shared_{s}"))
         to_hub = grams.filter("key <> hub").groupBy(F.col("hub").alias("a"), F.col("key").alias("b")).agg(F.count("*").alias("met")).join(member("a"), "a").join(member("b"), "b")
@@ -120,7 +122,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         inside = lambda s: placed.select("gram", F.col("component").alias(f"in_{s}"), F.col("key").alias(s))
         across = meeting.join(inside("a"), ["gram", "in_a"]).join(inside("b"), ["gram", "in_b"])
         across = across.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("met")).join(member("a"), "a").join(member("b"), "b")
-        across = _enough(across, percent).join(to_hub, ["a", "b"], "left_anti")
+        across = steps.saved(_enough(across, percent).join(to_hub, ["a", "b"], "left_anti"), "other-pairs")
         links = links.unionAll(_verified(across, texts, size, percent)).unionAll(copies)
 
         placed = components(links, steps).withColumnRenamed("node", "key")
