@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.shingles import commonness, distinct, shingle_frequencies, shingles
-from marquee.llm.storage import Steps, doc_id, keyed_rows, keyed_texts
+from marquee.llm.storage import ROW_KEY, Steps, by_row, keyed_rows, keyed_texts, numbered
 from marquee.llm.words import covered, line_numbers, lines_of, list_items, mix, split_words, text_chunks, texts_from
 from marquee.sources.tables import read_table
 
@@ -141,15 +141,19 @@ def remove_similar_lines(docs: DataFrame, size: int = 5, percent: int = 80, fewe
     one run. Blank lines and those under ``fewest_words`` words stay. A removed
     line goes with its line feed. ``row`` holds the other input columns. A null
     or empty text becomes an empty text without lines; a null doc_id sorts
-    first; rows that share a doc_id don't remove each other's lines.
+    first. Rows that share a doc_id, or have none, are documents of their own,
+    in order of a hash of their text.
     """
+    rows = numbered(docs)
     with Steps() as steps:
-        gone = similar_later_lines(docs, steps, size, percent, fewest_words)
+        gone = similar_later_lines(by_row(rows), steps, size, percent, fewest_words)
         gone = steps.keep(gone.groupBy("key").agg(F.collect_list("line").alias("lines")), "similar-lines")
-    rows = keyed_rows(docs)
+    rows = keyed_rows(rows)
     kind = rows.schema["row"].dataType.simpleString()
     joined = rows.join(gone, "key", "left")
-    return joined.mapInArrow(_without_lines, f"key long, n_lines long, n_removed long, text string, row {kind}").select(doc_id(), "n_lines", "n_removed", "text", "row")
+    kept = joined.mapInArrow(_without_lines, f"key long, n_lines long, n_removed long, text string, row {kind}")
+    row = F.col("row") if ROW_KEY in docs.columns else F.col("row").dropFields(ROW_KEY).alias("row")
+    return kept.select(F.col("row.doc_id").cast("long").alias("doc_id"), "n_lines", "n_removed", "text", row)
 
 
 def corpus_without_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:

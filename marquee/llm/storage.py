@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 #: Stands for a null document id inside the operators; such rows form one document that comes before all others.
 NULL_ID = -(1 << 63)
+#: Column that ``numbered`` adds. Rows that have it already are taken as numbered.
+ROW_KEY = "corpus_row_key"
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
@@ -57,15 +59,34 @@ class Steps:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows, written once, with a ``corpus_row_key`` of their own that rises with doc_id.
+
+    A null doc_id comes first. Rows that share a doc_id are ordered by a hash of
+    their text, equal ones by their place in the input, so they also spread over
+    tasks.
+    """
+    if ROW_KEY in docs.columns:
+        return docs
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("place"))
+    rows = rows.select(F.col("row.doc_id").cast("long").alias("id"), F.xxhash64(F.col("row.text").cast("string")).alias("content"), "place", "row")
+    return saved(rows.orderBy("id", "content", "place").select(F.monotonically_increasing_id().alias(ROW_KEY), "row.*"), "numbered-rows")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """Numbered rows with their own key as doc_id."""
+    return rows.withColumn("doc_id", F.col(ROW_KEY)).drop(ROW_KEY)
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Just ``key`` (the document id, never null) and ``text``; other columns, whatever their names, stay out."""
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("key"), F.col("text").cast("string").alias("text"))
 
 
-def keyed_rows(docs: DataFrame) -> DataFrame:
-    """``keyed_texts`` with the whole input row in the struct column ``row``."""
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).select(
-        F.coalesce(F.col("row.doc_id").cast("long"), F.lit(NULL_ID)).alias("key"), F.col("row.text").cast("string").alias("text"), F.col("row").dropFields("text").alias("row")
+def keyed_rows(rows: DataFrame) -> DataFrame:
+    """``key``, ``text`` and the whole row in the struct column ``row``, for numbered rows."""
+    return rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row")).select(
+        F.col(f"row.{ROW_KEY}").alias("key"), F.col("row.text").cast("string").alias("text"), F.col("row").dropFields("text").alias("row")
     )
 
 

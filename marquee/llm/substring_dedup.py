@@ -7,7 +7,7 @@ costs one row instead of one row per word. Equal edges always share their
 minimiser. Where all paths around a minimiser are equal, the path doesn't
 branch and is judged as a whole; where they differ, the first copy of each
 distinct path is read again and split into its single edges. The coordinates
-(document id, first word) kept with each path and edge tell which occurrence
+(document, first word) kept with each path and edge tell which occurrence
 comes first.
 """
 
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.storage import doc_id, keyed_texts, saved
+from marquee.llm.storage import ROW_KEY, by_row, keyed_texts, numbered, saved
 from marquee.llm.words import RunHashes, covered, join_words, leftmost_minima, list_items, split_words, text_chunks
 from marquee.sources.tables import read_table
 
@@ -90,8 +90,8 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gone = covered(len(words.start), first + spans.field("start").to_numpy(), first + spans.field("end").to_numpy())
         sums = np.concatenate([[0], np.cumsum(gone)])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("key"), pa.array(words.counts), pa.array(np.diff(sums[words.first])), join_words(words, ~gone)],
-            ["key", "n_words", "n_removed", "text"],
+            [batch.column("doc_id"), pa.array(words.counts), pa.array(np.diff(sums[words.first])), join_words(words, ~gone)],
+            ["doc_id", "n_words", "n_removed", "text"],
         )
 
 
@@ -123,12 +123,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, seed: int = 10)
     smaller (doc_id, word position). Runs are judged on the input, never across
     documents. ``text`` holds the kept words joined by single spaces. A null
     text has no words and gives an empty text; a null doc_id sorts first. Rows
-    that share a doc_id share their coordinates, so they don't remove each
-    other's words. An empty table gives no rows.
+    that share a doc_id, or have none, are documents of their own, in order of a
+    hash of their text. An empty table gives no rows.
     """
-    spans = repeated_passages(docs, window, seed).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    joined = keyed_texts(docs).join(spans, "key", "left")
-    return joined.mapInArrow(_without, "key long, n_words long, n_removed long, text string").select(doc_id(), "n_words", "n_removed", "text")
+    rows = numbered(docs.select("doc_id", "text"))
+    spans = repeated_passages(by_row(rows), window, seed).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    texts = rows.select(F.col(ROW_KEY).alias("key"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.join(spans, "key", "left").mapInArrow(_without, "doc_id long, n_words long, n_removed long, text string")
 
 
 def corpus_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

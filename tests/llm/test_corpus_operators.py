@@ -108,6 +108,21 @@ def test_similar_lines_go_once_seen(docs):
     assert {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in remove_similar_lines(docs).collect()} == want
 
 
+def test_rows_without_or_with_a_shared_id_keep_their_own_text(spark):
+    """Made-up texts: only the second copy of the passage goes, from one row."""
+    again, other = passage(21, 60), [passage(seed, 30) for seed in range(22, 28)]
+    for shared in (None, 5):
+        texts = [f"{other[0]}\n{other[1]}\n{again}", f"{other[2]}\n{other[3]}\n{other[4]}\n{again}", other[5]]
+        rows = spark.createDataFrame([(shared, text) for text in texts], "doc_id long, text string")
+        lines = [(r.doc_id, r.n_removed, r.text.strip()) for r in remove_similar_lines(rows).collect()]
+        words = [(r.doc_id, r.n_removed, r.text) for r in remove_repeated_passages(rows).collect()]
+        strings = [(r.doc_id, r.n_removed, bytes(r.kept).decode().strip()) for r in remove_repeated_strings(rows).collect()]
+        for found, removed in ((lines, 1), (words, 60), (strings, len(again) + 1)):
+            assert {r[0] for r in found} == {shared} and sorted(r[1] for r in found) == [0, 0, removed]
+            kept = " ".join(r[2] for r in found).split()
+            assert sorted(kept) == sorted(" ".join([*other, again]).split())
+
+
 def test_quality_counts_and_verdicts(docs):
     found = {r.doc_id: r for r in judge_quality(docs).collect()}
     assert len(found) == 17 and found[7].n_words == 0 and found[7].base_failed
