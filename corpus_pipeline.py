@@ -1,6 +1,7 @@
 """Prepare a text corpus for training: quality, repeated lines, near copies, benchmark leaks, packing.
 
-Each stage takes the documents that the one before it kept. Between stages the
+Each stage takes the documents that the one before it kept, told apart by a key
+that the first stage gives every row, as doc_id may be null or shared. Between stages the
 documents are written to the shared folder, so a lost executor repeats at most
 one stage.
 """
@@ -15,35 +16,39 @@ from marquee.llm.line_dedup import remove_similar_lines
 from marquee.llm.ngram_join import near_duplicates
 from marquee.llm.packing import packed_texts
 from marquee.llm.quality_rules import judge_quality
-from marquee.llm.storage import saved
+from marquee.llm.storage import ROW_KEY, by_row, numbered, saved
 from marquee.sources.tables import read_table
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Documents whose doc_id is (``left_semi``) or is not (``left_anti``) among ``ids``; a null id equals a null id."""
-    return docs.join(ids.select(F.col("doc_id").alias("listed_id")), F.col("doc_id").eqNullSafe(F.col("listed_id")), how)
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Numbered documents whose row key is not a doc_id in ``found``."""
+    return docs.join(found.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules; of rows that share a doc_id, all go if one fails."""
-    return _only(docs, judge_quality(docs).filter("not kept"), "left_anti")
+    """Documents that pass the quality rules."""
+    docs = numbered(docs)
+    return _without(docs, judge_quality(by_row(docs)).filter("not kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that resemble an earlier line; a document left without words goes."""
+    docs = numbered(docs)
     kept = remove_similar_lines(docs).filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     columns = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return kept.select(*[columns.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of every group of near copies (five-word runs, 80 % alike)."""
-    return _only(docs, near_duplicates(docs, size=5, percent=80).filter("not (doc_id <=> component_id)"), "left_anti")
+    """The first document, by doc_id, of every group of near copies (five-word runs, 80 % alike)."""
+    docs = numbered(docs)
+    return _without(docs, near_duplicates(by_row(docs), size=5, percent=80).filter("doc_id <> component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no copy of a benchmark item, edited copies included."""
-    return _only(docs, benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark")), "left_anti")
+    docs = numbered(docs)
+    return _without(docs, benchmark_leaks(by_row(docs), read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

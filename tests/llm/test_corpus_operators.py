@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from marquee.llm import id_coder
 from marquee.llm.decontaminate import align, benchmark_leaks
 from marquee.llm.html_text import extract_text, render
@@ -174,6 +175,18 @@ def test_packing_places_every_word_once_and_keeps_copies_apart(docs):
     assert sum(r.n_words for r in packed_texts(docs, room=100).collect()) == sum(words.values())
 
 
+def test_pipeline_judges_rows_without_an_id_one_by_one(spark, tmp_path):
+    """Made-up texts without ids: a poor one, a leak and a near copy go, and the two others are packed whole."""
+    good, other, item = passage(31, 300), passage(32, 200), passage(33, 40)
+    rows = [(None, text, "s", len(text)) for text in (good, good + " tail", other, "too short", passage(34, 200) + " " + item)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    found = " ".join(r.text for r in packed).split()
+    assert sorted(set(found)) in [sorted(set(f"{text} {other}".split())) for text in (good, good + " tail")]
+    assert len(found) in (500, 501) and [i for r in packed for i in r.doc_ids] == [None, None]
+
+
 def test_benchmark_items_are_found_in_edited_form(spark):
     item = passage(11, 40)
     edited = item.split()
