@@ -21,6 +21,8 @@ from marquee.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head title script style template noscript datalist iframe object canvas svg audio video".split())
+#: All that may stand in a head; any other tag or text ends a head that has no end tag.
+HEAD_CONTENT = frozenset("base basefont bgsound link meta title style script noscript noframes template".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset".split())
 BLOCKS = SPACED | frozenset("html body address article aside details dialog dd div dt figcaption footer form header hgroup legend li main menu nav option search section summary tr td th thead tbody tfoot caption".split())
 #: An opening tag ends these open elements, looked for up to the given boundary.
@@ -92,7 +94,13 @@ class TextLayout(HTMLParser):
         self.blocks = [Block("")]
         self.hidden = 0  # depth in the stack from which nothing shows; 0 if all shows
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_CONTENT:
+            self._end_head()
         if tag in VOID:
             return self._void(tag, dict(attrs))
         if tag in ENDS:
@@ -161,6 +169,8 @@ class TextLayout(HTMLParser):
             outer.add(block.lines + (_columns(block.rows) if block.rows else []), tag in SPACED)
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\f\r"):
+            self._end_head()
         if not self.hidden:
             self.blocks[-1].inline.append(data)
 

@@ -205,6 +205,12 @@ def test_page_layout(spark):
     assert {r.page_id: r.text for r in extract_text(rows).collect()}[2] == ""
 
 
+def test_head_without_end_tag_hides_no_text():
+    for opening in ("<p>", "", "<img alt=''>", "<a href='x'>"):
+        assert render(f"<html><head>\n<meta charset='utf-8'><title>T</title>\n<style>p {{}}</style>{opening}Hello</html>") == "Hello"
+    assert render("<head><noscript><p>no</p></noscript><title>T</title></head><body>Hello") == "Hello"
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_strings, near_duplicates, remove_similar_lines, judge_quality, scan_licenses, pack_documents, packed_texts])
 def test_empty_table_gives_no_rows(docs, operator):
     assert operator(docs.limit(0)).collect() == []
