@@ -47,7 +47,7 @@ def _lines(size: int, percent: int, fewest_words: int, frequencies: np.ndarray):
             leader = ranked[np.maximum.accumulate(np.where(np.append(True, content[ranked][1:] != content[ranked][:-1]), np.arange(len(ranked)), 0))] if len(ranked) else ranked
             copy = np.zeros(len(text), bool)
             copy[ranked] = (key[ranked] != key[leader]) | (number[ranked] != number[leader])
-            length = np.where(copy, 0, n - (percent * n + 99) // 100 + 1)
+            length = np.where(copy | (n == 0), 0, n - (percent * n + 99) // 100 + 1)
             ends = np.concatenate([[0], np.cumsum(length)])
             take = np.repeat(first[:-1] - ends[:-1], length) + np.arange(ends[-1])
             rows = pa.RecordBatch.from_arrays(
@@ -108,7 +108,7 @@ def _matched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("earlier"), "earlier").join(side("later"), "later").filter(100 * both >= percent * either).select("later.key", "later.line").distinct()
 
 
-def similar_later_lines(docs: DataFrame, steps: Steps, size: int = 5, percent: int = 80, fewest_words: int = 2) -> DataFrame:
+def similar_later_lines(docs: DataFrame, steps: Steps, size: int = 5, percent: int = 80, fewest_words: int = 1) -> DataFrame:
     """(key, line) of every line with a similar line earlier, in order of (doc_id, line); it reads what ``steps`` wrote."""
     texts = keyed_texts(docs)
     lines = texts.mapInArrow(_lines(size, percent, fewest_words, shingle_frequencies(texts, size, lines_of)), LINE)
@@ -132,7 +132,7 @@ def similar_later_lines(docs: DataFrame, steps: Steps, size: int = 5, percent: i
     return lines.filter("copy").select("key", "line").unionAll(settled).unionAll(late)
 
 
-def remove_similar_lines(docs: DataFrame, size: int = 5, percent: int = 80, fewest_words: int = 2) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, size: int = 5, percent: int = 80, fewest_words: int = 1) -> DataFrame:
     """Documents without lines that resemble an earlier line: doc_id, n_lines, n_removed, text, row.
 
     Lines are judged on the input: a line goes if any earlier one, in order of

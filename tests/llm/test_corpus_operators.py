@@ -95,18 +95,24 @@ def test_near_duplicate_groups(docs, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, size, percent).collect()} == {k: (len(s), group[k]) for k, s in sets.items()}
 
 
-def test_similar_lines_go_once_seen(docs):
+@pytest.mark.parametrize("fewest", [1, 2])
+def test_similar_lines_go_once_seen(docs, fewest):
     earlier, want = [], {}
     for k, text in texts_of(docs):
         lines, kept = re.findall(r"[^\n]*\n|[^\n]+$", text), []
         for line in lines:
             mine = runs(line, 5)
-            if len(WORD.findall(line)) < 2 or not any(100 * len(mine & s) >= 80 * len(mine | s) for s in earlier):
+            if len(WORD.findall(line)) < fewest or not any(100 * len(mine & s) >= 80 * len(mine | s) for s in earlier):
                 kept.append(line)
-            if len(WORD.findall(line)) >= 2:
+            if len(WORD.findall(line)) >= fewest:
                 earlier.append(mine)
         want[k] = (len(lines), len(lines) - len(kept), "".join(kept))
-    assert {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in remove_similar_lines(docs).collect()} == want
+    assert {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in remove_similar_lines(docs, fewest_words=fewest).collect()} == want
+
+
+def test_repeated_lines_of_one_word_go(spark):
+    rows = spark.createDataFrame([(1, "今日は天気がいい。\none"), (2, "two\n今日は天気がいい。\n\n")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_similar_lines(rows).collect()} == {1: "今日は天気がいい。\none", 2: "two\n\n"}
 
 
 def test_rows_without_or_with_a_shared_id_keep_their_own_text(spark):
