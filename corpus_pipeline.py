@@ -52,8 +52,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of up to 4,096 words with the documents they hold."""
-    return packed_texts(docs)
+    """Training sequences of up to 4,096 words with the documents they hold; only one of each group of near copies is left by now."""
+    return packed_texts(docs, near_copies=False)
 
 
 STAGES = [

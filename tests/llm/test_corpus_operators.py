@@ -192,6 +192,14 @@ def test_pipeline_judges_rows_without_an_id_one_by_one(spark, tmp_path):
     assert sorted(set(found)) in [sorted(set(f"{text} {other}".split())) for text in (good, good + " tail")]
     assert len(found) in (500, 501) and [i for r in packed for i in r.doc_ids] == [None, None]
 
+def test_near_copies_never_share_a_sequence(spark):
+    text = passage(61, 60)
+    rows = [(None, text, "a"), (None, text.replace("w", "W", 1) + " tail", "b"), (None, passage(62, 60), "c")]
+    plan = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), room=200).collect()
+    sizes = {s: sorted(p.n_words for p in plan if p.sequence == s) for s in {p.sequence for p in plan}}
+    assert sorted(sizes.values()) in ([[60], [60, 61]], [[60, 60], [61]])
+
+
 
 def test_benchmark_items_are_found_in_edited_form(spark):
     item = passage(11, 40)
