@@ -37,6 +37,7 @@ NOTICE_NAMES = {
 #: Patterns over canonical lines, in which c and z are already s.
 COPYRIGHT_LINE = r"^(sopyright.*(\d{4}|year).*|s\d{4}.*|allrightsreserved.*)$"
 LIST_NUMBER = r"^\d{1,2}(?=\p{L})"
+TITLE = r"^(?!lisensed)(?=.*(mit|expat|bsd|iss|slib|unlisense|apashe|gnu|mosilla)).{0,45}lisense.{0,14}$"
 NOTICE_OPENING = r"^(this\w{0,20}?is|the\w{0,20}?are)?((lisensed|released|distributed|available|published|sovered)under(theterms(andsonditions)?of)?)?(the|an?(?=mit|bsd|gnu))?"
 
 
@@ -53,8 +54,9 @@ def canonical_lines(text: Column) -> Column:
 
 
 def text_digest(lines: Column) -> Column:
-    """Digest of a whole text from its canonical lines, without copyright lines, list numbers and line breaks."""
-    kept = F.filter(lines, lambda line: ~line.rlike(COPYRIGHT_LINE))
+    """Digest of a whole text from its canonical lines, without its title, copyright lines, list numbers and line breaks."""
+    kept = F.filter(lines, lambda line: (line != "") & ~line.rlike(COPYRIGHT_LINE))
+    kept = F.filter(kept, lambda line, place: (place > 0) | ~line.rlike(TITLE))
     return F.sha2(F.array_join(F.transform(kept, lambda line: F.regexp_replace(line, LIST_NUMBER, "")), ""), 256)
 
 
@@ -68,7 +70,8 @@ def known_licenses(spark: SparkSession, texts: dict[str, str] | None = None, not
     """(kind, digest, license) of licence texts by identifier and of the names used in notices."""
     if texts is None:
         texts = {f.stem: f.read_text(encoding="utf-8") for f in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
-    rows = [("text", license, text) for license, text in texts.items()]
+    # Older copies of a text give its web addresses with http.
+    rows = [("text", license, form) for license, text in texts.items() for form in {text, text.replace("https://", "http://")}]
     rows += [("notice", license, name) for license, names in (NOTICE_NAMES if notices is None else notices).items() for name in names]
     lines = canonical_lines(F.col("text"))
     digest = F.when(F.col("kind") == "text", text_digest(lines)).otherwise(notice_digest(lines[0]))

@@ -2,12 +2,13 @@
 
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from marquee.llm import id_coder
+from marquee.llm import id_coder, licenses
 from marquee.llm.decontaminate import align, benchmark_leaks
 from marquee.llm.html_text import extract_text, render
 from marquee.llm.licenses import scan_licenses
@@ -143,6 +144,16 @@ def test_licenses_by_text_and_by_notice(spark):
     assert found == {1: (None, ["MIT"]), 2: (None, []), 3: (None, []), None: (None, ["CC-BY-NC-4.0"]), 4: (None, [])}
 
 
+def test_whole_licenses_with_and_without_title(spark):
+    folder = Path(licenses.__file__).parent / "license_texts"
+    texts = {f.stem: f.read_text(encoding="utf-8") for f in folder.glob("*.txt")}
+    titles = {"MIT": ["MIT License", "The MIT License (MIT)"], "BSD-3-Clause": ["BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'], "ISC": ["ISC License"], "Zlib": ["zlib License"]}
+    rows = [*texts.items(), *((name, f"{title}\n\nCopyright (c) 2020 A. Name\n\n{texts[name]}") for name, some in titles.items() for title in some)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    assert {r.doc_id: r.text_license for r in scan_licenses(docs).collect()} == {i: name for i, (name, _) in enumerate(rows)}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(texts)
+
+
 def test_ids_survive_the_coder_and_damage_shows():
     rng = np.random.default_rng(3)
     for ids in (np.zeros(1, int), rng.integers(0, 65535, 5000), rng.zipf(1.5, 9000) % 49408, np.arange(4096) % 5):
