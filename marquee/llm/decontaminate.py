@@ -1,9 +1,10 @@
 """Find test items of a benchmark inside training documents, edited copies included.
 
-Every run of ``seed`` words of an item is a seed; seeds that many items share
-say little and are used only for items without others. Documents that hold a
-seed are aligned with its item around it by the Smith-Waterman algorithm, whose
-score allows for changed, missing and added words.
+Every run of ``seed`` words of an item is a seed, also where many items share
+it. Documents that hold a seed are aligned with its items around it by the
+Smith-Waterman algorithm, whose score allows for changed, missing and added
+words. Passages that lack too many of an item's words can't reach the score and
+are passed over.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import doc_id, keyed_texts, saved
@@ -85,7 +86,10 @@ def _aligned(percent: int):
                     reach, best = 2 * len(item), (0, 0)
                     for near in np.split(places, np.flatnonzero(np.diff(places) > reach) + 1):
                         start = max(0, int(near[0]) - reach)
-                        score, end = align(item, text[start : int(near[-1]) + reach])
+                        passage = text[start : int(near[-1]) + reach]
+                        if 100 * int(np.isin(item, passage).sum()) < percent * len(item):
+                            continue
+                        score, end = align(item, passage)
                         best = max(best, (score, start + end))
                     if 100 * best[0] >= percent * len(item):
                         found.append((key, seed["item"].as_py(), best[0] / len(item), best[1]))
@@ -95,7 +99,7 @@ def _aligned(percent: int):
     return check
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 4, percent: int = 60, most_items: int = 8) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 4, percent: int = 60) -> DataFrame:
     """Documents that hold a test item: doc_id, item_id, score, end_word.
 
     ``benchmark`` has item_id and text. ``score`` is the alignment score over
@@ -108,10 +112,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 4, percen
     items = benchmark.select(F.col("item_id").cast("long").alias("item"), F.col("text").cast("string").alias("text")).filter("item is not null")
     items = items.groupBy("text").agg(F.min("item").alias("item")).mapInArrow(_item_words, "item long, words array<long>")
     items = saved(items, "benchmark-items")
-    seeds = items.mapInArrow(_item_seeds(seed), "gram long, item long").distinct()
-    seeds = seeds.join(seeds.groupBy("gram").agg(F.count("*").alias("n_items")), "gram")
-    rarest = F.min("n_items").over(Window.partitionBy("item"))
-    seeds = saved(seeds.withColumn("rarest", rarest).filter(F.col("n_items") <= F.greatest(F.lit(most_items), "rarest")).select("gram", "item"), "benchmark-seeds")
+    seeds = saved(items.mapInArrow(_item_seeds(seed), "gram long, item long").distinct(), "benchmark-seeds")
     used = np.zeros(SLOTS, bool)
     used[seeds.select(F.pmod("gram", F.lit(SLOTS)).alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
 

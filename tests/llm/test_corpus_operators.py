@@ -223,6 +223,15 @@ def test_benchmark_items_are_found_in_edited_form(spark):
     assert align(np.array([1, 2, 3]), np.array([9, 1, 2, 3])) == (3, 4)
 
 
+def test_items_with_a_common_opening_are_all_found(spark):
+    opening = passage(41, 16)
+    items = spark.createDataFrame([(i, f"{opening} {passage(50 + i, 4)}") for i in range(9)], "item_id long, text string")
+    ending = passage(53, 4).split()
+    docs = spark.createDataFrame([(1, f"{passage(42, 30)} {opening} changed {' '.join(ending[1:])}")], "doc_id long, text string")
+    found = {r.item_id: r.score for r in benchmark_leaks(docs, items).collect()}
+    assert found[3] == 18 / 20 and set(found) == set(range(9))
+
+
 def test_page_layout(spark):
     page = "<title>T</title><h1>A &amp; b</h1><p>One<p hidden>no<ul><li>x<li>y</ul><table><tr><th>Name<th>N<tr><td>Long name<td>1</table><script>var a='<p>'</script>end"
     assert render(page) == "A & b\n\nOne\n\n- x\n- y\n\nName       N\nLong name  1\n\nend"
