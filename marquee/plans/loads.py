@@ -126,14 +126,15 @@ def run_etl(spark: SparkSession, data_dir: str, url: str | None = None) -> DataF
 
 
 def etl_from_files(spark: SparkSession, infobox_json: str, catalog_csv: str, ratings_csv: str,
-                   url: str | None = None) -> DataFrame:
-    """The same load from JSON array files of infoboxes and CSV exports of catalog and ratings.
+                   url: str | None = None, infobox_lines: bool = False) -> DataFrame:
+    """The same load from JSON files of infoboxes and CSV exports of catalog and ratings.
 
-    Returns table ``movies_with_ratings`` as read back. Infoboxes count in the
-    order of file name and place in the array.
+    Returns table ``movies_with_ratings`` as read back. Infobox files are JSON
+    arrays, or JSON Lines with ``infobox_lines``, which many tasks can read.
+    Infoboxes count in the order of file name and place in the file.
     """
     require_paths(spark, dict(zip(INPUT_TABLES, (infobox_json, catalog_csv, ratings_csv))))
-    infobox = read_json_texts(spark, infobox_json).withColumn("scraped_at", F.lit(None).cast("timestamp"))
+    infobox = read_json_texts(spark, infobox_json, infobox_lines).withColumn("scraped_at", F.lit(None).cast("timestamp"))
     catalog = read_csv_table(spark, catalog_csv)
     targets = _load_film_tables(spark, infobox, catalog, read_ratings_csv(spark, ratings_csv), url or embedded_derby(spark, "etl"))
     return read_table(spark, targets["movies_with_ratings"])
