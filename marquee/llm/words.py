@@ -182,3 +182,12 @@ def join_words(words: Words, keep: np.ndarray) -> pa.Array:
     inside = covered(len(data), start, end + follows)
     sums = np.concatenate([[0], np.cumsum(inside)])
     return texts_from(data[inside], np.diff(sums[words.text_at]))
+
+
+def word_ids(words: Words) -> np.ndarray:
+    """A number for each word, the same for equal words of the batch only. Words are compared whole, not by hash."""
+    inside = ~SPACE[words.data]
+    ends = np.concatenate([[0], np.cumsum(words.end - words.start)])
+    parts = [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(words.data[inside]))]
+    coded = pa.Array.from_buffers(pa.large_binary(), len(words.start), parts).dictionary_encode()
+    return coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
