@@ -28,7 +28,7 @@ def parse_record(text: Column) -> Column:
     result (in a later ``select``, so the parse runs once) to resolve it.
     """
     listed = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]'))
-    items = F.from_json(listed, f"array<{RECORD_TYPE}>", {"allowSingleQuotes": "false"})
+    items = F.from_json(listed, f"array<{RECORD_TYPE}>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     return let(items, lambda x: F.when((F.size(x) == 2) & F.map_contains_key(x[1], END_MARK), x[0]))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marquee.functions.binding import let
+from marquee.functions.text import SPACE
 
 # Integer text: an optional minus sign followed by ASCII digits only.
 INTEGER_TEXT = r"^-?[0-9]+\z"
@@ -56,7 +57,7 @@ def is_iso_date(text: Column) -> Column:
 
 def lenient_double(text: Column) -> Column:
     """Decimal text (surrounding white space allowed) to DOUBLE; anything else NULL."""
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(text, rf"^{SPACE}+|{SPACE}+\z", "")
     return F.when(is_decimal_text(trimmed), trimmed.try_cast("double"))
 
 

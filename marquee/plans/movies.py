@@ -29,6 +29,8 @@ from marquee.plans.ratings import rating_count_columns, ratings_table
 WIKI_COLUMNS_SUPERSEDED = ("title_wiki", "release_date_wiki", "Language", "Production company(s)")
 # (catalog column, infobox column): the catalog value unless it is 0.
 FILL_FROM_INFOBOX = (("runtime", "running_time"), ("budget_kaggle", "budget_wiki"), ("revenue", "box_office"))
+# Numbers that both sources give, and the infobox key of each.
+INFOBOX_NUMBERS = {"runtime": "Running time", "budget": "Budget", "revenue": "Box office"}
 # The film table's columns, in order, as named after the join.
 MOVIES_COLUMNS = (
     "imdb_id", "id", "title_kaggle", "original_title", "tagline", "belongs_to_collection", "url", "imdb_link",
@@ -50,10 +52,11 @@ OUTLIER_WIKI_AFTER = "1996-01-01"
 OUTLIER_CATALOG_BEFORE = "1965-01-01"
 
 
-# A quoted text, and a list of flat objects, as Python writes them.
-QUOTED = r"""(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
-GENRE_OBJECT = rf"\{{{QUOTED}: (?:-?\d+|{QUOTED})(?:, {QUOTED}: (?:-?\d+|{QUOTED}))*\}}"
-GENRE_LIST = rf"\A\[{GENRE_OBJECT}(?:, {GENRE_OBJECT})*\]\z"
+# A quoted text, and a list of flat objects, as Python writes them. Repeats are
+# possessive, so matching a very long text needs no deep stack.
+QUOTED = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+GENRE_OBJECT = rf"\{{{QUOTED}: (?:-?\d++|{QUOTED})(?:, {QUOTED}: (?:-?\d++|{QUOTED}))*+\}}"
+GENRE_LIST = rf"\A\[{GENRE_OBJECT}(?:, {GENRE_OBJECT})*+\]\z"
 
 
 def is_date_outlier(wiki_date: Column, catalog_date: Column) -> Column:
@@ -64,7 +67,7 @@ def is_date_outlier(wiki_date: Column, catalog_date: Column) -> Column:
 # Pairs of de-duplicated infobox records and non-adult catalog rows
 # ----------------------------------------------------------------------------
 
-def film_pairs(raw: DataFrame, catalog: DataFrame, normalised: DataFrame | None = None,
+def film_pairs(raw: DataFrame | None, catalog: DataFrame, normalised: DataFrame | None = None,
                wiki: DataFrame | None = None,
                fields: tuple[str, ...] = ("title", "release_date", "runtime", "budget", "revenue")) -> DataFrame:
     """``(ord, imdb_id, <infobox fields>, catalog_id, c_*)`` per record-catalog pair (NULL ids pair).
@@ -128,40 +131,46 @@ def wiki_null_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("ord", "imdb_id", "catalog_id", F.col("c_release_date").alias("release_date")))
 
 
-def _valued_pairs(raw: DataFrame, catalog: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
-    """Pairs with both sources' runtime, budget and revenue, before choosing, and the catalog columns ``also``."""
-    norm = normalised_movies(raw)
-    kept = kept_flags(norm, ["Running time", "Budget", "Box office"])
-    rec = F.col("rec")
-    texts = norm.select(
-        "ord", "imdb_id",
-        field_text(rec, "Running time").alias("w_runtime"),
-        field_text(rec, "Budget").alias("w_budget"),
-        field_text(rec, "Box office").alias("w_revenue"))
-    # Parsed to numbers before the join, so only three doubles per film are shuffled.
-    wiki = with_durations(with_money(texts, ["w_budget", "w_revenue"]), ["w_runtime"])
-    parsed = film_pairs(raw, catalog, wiki=wiki, fields=("runtime", "budget", "revenue", *also))
+def infobox_numbers(normalised: DataFrame, *also: Column) -> DataFrame:
+    """``(ord, imdb_id, w_runtime, w_budget, w_revenue)`` of normalised records, and the columns ``also``."""
+    texts = normalised.select("ord", "imdb_id", *[field_text(F.col("rec"), key).alias(f"w_{name}") for name, key in INFOBOX_NUMBERS.items()], *also)
+    return with_durations(with_money(texts, ["w_budget", "w_revenue"]), ["w_runtime"])
+
+
+def compared_numbers(wiki: DataFrame, catalog: DataFrame, kept: dict[str, Column], also: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs with both sources' runtime, budget and revenue, before choosing, and the catalog columns ``also``.
+
+    ``wiki`` comes from ``infobox_numbers``, so only three doubles per film are shuffled; ``kept`` says which of them survive pruning.
+    """
+    parsed = film_pairs(None, catalog, wiki=wiki, fields=("runtime", "budget", "revenue", *also))
     return parsed.select(
         "ord", "imdb_id", "catalog_id", *[f"c_{c}" for c in also],
-        F.when(kept["Running time"], F.col("w_runtime")).alias("w_runtime"),
-        F.when(kept["Budget"], F.col("w_budget")).alias("w_budget"),
-        F.when(kept["Box office"], F.col("w_revenue")).alias("w_revenue"),
+        *[F.when(kept[key], F.col(f"w_{name}")).alias(f"w_{name}") for name, key in INFOBOX_NUMBERS.items()],
         lenient_double(F.col("c_runtime")).alias("k_runtime"),
         strict_bigint(F.col("c_budget"), "budget", null_ok=False).cast("double").alias("k_budget"),
         lenient_double(F.col("c_revenue")).alias("k_revenue"),
     )
 
 
-def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pair: runtime, budget and revenue from the catalog unless 0, then the infobox."""
-    v = _valued_pairs(infobox_table(spark, data_dir), catalog_table(spark, data_dir))
+def _valued_pairs(raw: DataFrame, catalog: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    norm = normalised_movies(raw)
+    return compared_numbers(infobox_numbers(norm), catalog, kept_flags(norm, list(INFOBOX_NUMBERS.values())), also)
+
+
+def reconciled(pairs: DataFrame) -> DataFrame:
+    """Per compared pair: runtime, budget and revenue from the catalog unless 0, then the infobox, and where each comes from."""
     cols = []
-    for name in ("runtime", "budget", "revenue"):
+    for name in INFOBOX_NUMBERS:
         k, w = F.col(f"k_{name}"), F.col(f"w_{name}")
         val = prefer_unless(k, w, 0)
         src = F.when(val.isNull(), "none").when(k == 0, "infobox").otherwise("catalog")
         cols.append((val.alias(name), src.alias(f"{name}_source")))
-    return v.select("ord", "imdb_id", "catalog_id", *[c[0] for c in cols], *[c[1] for c in cols])
+    return pairs.select("ord", "imdb_id", "catalog_id", *[c[0] for c in cols], *[c[1] for c in cols])
+
+
+def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair: runtime, budget and revenue from the catalog unless 0, then the infobox."""
+    return reconciled(_valued_pairs(infobox_table(spark, data_dir), catalog_table(spark, data_dir)))
 
 
 def source_comparison_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +203,7 @@ def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     films = _valued_pairs(infobox_table(spark, data_dir), catalog_table(spark, data_dir).distinct(), ("genres", "release_date"))
     films = films.select(
-        strict_bigint(F.col("catalog_id"), "id").alias("movie_id"),
+        F.col("catalog_id").try_cast("bigint").alias("movie_id"),
         F.year(iso_date(F.col("c_release_date"))).alias("release_year"),
         F.coalesce(prefer_unless(F.col("k_revenue"), F.col("w_revenue"), 0), F.lit(0.0)).alias("revenue"),
         F.explode(genre_names(F.col("c_genres"))).alias("genre"))
