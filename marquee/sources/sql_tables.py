@@ -4,22 +4,24 @@ The writer is Spark's distributed JDBC writer: each partition opens its own
 connection and inserts in batches.  Nested columns (arrays, maps, structs,
 variants) are stored as JSON text, since most SQL dialects have no array type.
 
-Exactly-once loading (``resumable_load``) runs the input as a stream with a
-checkpoint.  Each micro-batch first lands in its own staging table; then one
-database transaction copies it into the target and records the batch id in a
-ledger table.  A batch that Spark re-runs after a stop finds its id in the
-ledger and adds nothing, and a batch stopped before the commit left the target
-untouched.  Staged rows carry a row id that is stable across task retries,
-and the copy takes distinct (row id, row) pairs, so a task re-run after it had
-already committed its rows adds nothing either; the input's own repeated rows
-have different row ids and all stay.  The columns must support equality in
-the database (text columns stored as CLOB in Derby do not).  The data never
-passes through the driver: the copy is an ``INSERT ... SELECT`` inside the
-database.
+Every load is all or nothing.  Rows first land in a staging table.  From there one
+database transaction moves them into place, so readers see the table as it was or as it is to be.
+Staged rows carry a row id that is the same when a task runs again, and a
+random number that isn't, so the rows of a task that was lost after it had
+committed are taken once.  The data never passes through the driver: the copy
+is an ``INSERT ... SELECT`` inside the database, which must support table
+definitions inside transactions for ``replace`` (Derby and PostgreSQL do).
+
+``resumable_load`` runs the input as a stream with a checkpoint.  The transaction that
+adds a micro-batch also records it in a ledger table, under the stream's own
+id.  A batch that Spark repeats after a stop is found there and adds nothing.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,7 +31,9 @@ from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 from marquee.sources.tables import is_directory
 from marquee.sources.workspace import local_path, run_dir
 
-_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
+_MODES = ("fail", "replace", "append")
+# Columns of a staging table: a row's id, and a number that differs each time the row is written.
+ROW_ID, ATTEMPT = "__row", "__attempt"
 # Rows a read fetches at once; some drivers otherwise hold a whole result in memory.
 FETCH_SIZE = 10_000
 
@@ -70,21 +74,63 @@ def sql_ready(df: DataFrame) -> DataFrame:
 
 def write_table(df: DataFrame, target: SqlTarget, mode: str = "fail", batch_size: int = 10000,
                 num_partitions: int | None = None) -> None:
-    """Create the table (``fail`` if it exists), ``replace`` it or ``append`` to it.
+    """Create the table (``fail`` if it exists), ``replace`` it or ``append`` to it, all or nothing.
 
-    No row index or other extra column is stored.  ``replace`` is not atomic
-    on most databases; use ``resumable_load`` where a retry must not duplicate.
-    The input's partitions are kept, one connection per running task;
-    ``num_partitions`` merges them into fewer.
+    No row index or other extra column is stored.  The input's partitions are
+    kept, one connection per running task; ``num_partitions`` merges them into fewer.
     """
     if mode not in _MODES:
-        raise ValueError(f"mode must be one of {sorted(_MODES)}")
-    ready = sql_ready(df)
-    if num_partitions:
-        # coalesce keeps any observation on ``df`` inside the plan that is written.
-        ready = ready.coalesce(num_partitions)
-    writer = ready.write.mode(_MODES[mode]).option("batchsize", batch_size)
-    writer.jdbc(target.url, target.table, properties=dict(target.properties))
+        raise ValueError(f"mode must be one of {_MODES}")
+    spark = df.sparkSession
+    with _connected(spark, target) as conn:
+        exists = _table_exists(conn, target.table)
+    if exists and mode == "fail":
+        raise FileExistsError(f"table {target.table} exists")
+    stage = _stage(df, target, batch_size, num_partitions)
+    # A replacement gets its own columns, whatever the old table's are.
+    filled = target if exists and mode == "append" else target.named(f"{stage.table}_new")
+    if filled is not target:
+        _insert(df.limit(0), filled)
+    with _connected(spark, target) as conn:
+        _copy_rows(conn, stage, filled, df.columns)
+        if filled is not target:
+            if exists:
+                _execute(conn, f"DROP TABLE {target.table}")
+            _execute(conn, _rename(conn, filled.table, target.table))
+        _execute(conn, f"DROP TABLE {stage.table}")
+
+
+def _insert(df: DataFrame, target: SqlTarget, batch_size: int = 10000) -> None:
+    """Add rows with Spark's writer, which creates a missing table."""
+    sql_ready(df).write.mode("append").option("batchsize", batch_size).jdbc(target.url, target.table, properties=dict(target.properties))
+
+
+def _stage(df: DataFrame, target: SqlTarget, batch_size: int, num_partitions: int | None) -> SqlTarget:
+    """Write the rows, tagged, to a new staging table beside the target."""
+    stage = target.named(f"{target.table}_stage_{uuid.uuid4().hex[:12]}")
+    # The row id depends only on the input split and the row's place in it.
+    attempt = F.reflect(F.lit("java.lang.Math"), F.lit("random")).cast("double")
+    tagged = df.select("*", F.monotonically_increasing_id().alias(ROW_ID), attempt.alias(ATTEMPT))
+    # coalesce keeps any observation on ``df`` inside the plan that is written.
+    _insert(tagged.coalesce(num_partitions) if num_partitions else tagged, stage, batch_size)
+    return stage
+
+
+def _copy_rows(conn, stage: SqlTarget, target: SqlTarget, columns: list[str]) -> None:
+    """Add every staged row to the target once."""
+    row, attempt, names = _quote(ROW_ID), _quote(ATTEMPT), ", ".join(_quote(c) for c in columns)
+    written, ids = _numbers(conn, f"SELECT COUNT(*), COUNT(DISTINCT {row}) FROM {stage.table}", 2)
+    once = ""
+    if written > ids:
+        once = f" s JOIN (SELECT {row} AS r, MIN({attempt}) AS a FROM {stage.table} GROUP BY {row}) f ON s.{row} = f.r AND s.{attempt} = f.a"
+    _execute(conn, f"INSERT INTO {target.table} ({names}) SELECT {names} FROM {stage.table}{once}")
+
+
+def _rename(conn, old: str, new: str) -> str:
+    new = new.rsplit(".", 1)[-1]
+    if conn.getMetaData().getDatabaseProductName() in ("Apache Derby", "MySQL", "MariaDB"):
+        return f"RENAME TABLE {old} TO {new}"
+    return f"ALTER TABLE {old} RENAME TO {new}"
 
 
 def read_table(spark: SparkSession, target: SqlTarget, split_column: str | None = None,
@@ -147,6 +193,37 @@ def bulk_load(df: DataFrame, target: SqlTarget, mode: str = "replace", batch_siz
     return int(obs.get["rows"])
 
 
+@contextmanager
+def _connected(spark: SparkSession, target: SqlTarget):
+    """A connection whose statements form one transaction, undone when one of them fails."""
+    conn = _connection(spark, target)
+    try:
+        conn.setAutoCommit(False)
+        yield conn
+        conn.commit()
+    except BaseException:
+        conn.rollback()
+        raise
+    finally:
+        conn.close()
+
+
+def _execute(conn, statement: str) -> None:
+    st = conn.createStatement()
+    st.executeUpdate(statement)
+    st.close()
+
+
+def _numbers(conn, query: str, columns: int = 1) -> list[int]:
+    """The integers in the single row of a query's result."""
+    st = conn.createStatement()
+    row = st.executeQuery(query)
+    row.next()
+    values = [row.getLong(i + 1) for i in range(columns)]
+    st.close()  # an open result would keep its table from being dropped
+    return values
+
+
 def _connection(spark: SparkSession, target: SqlTarget):
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
@@ -159,47 +236,30 @@ def _table_exists(conn, table: str) -> bool:
     meta = conn.getMetaData()
     for name in {table, table.upper(), table.lower()}:
         rs = meta.getTables(None, None, name, None)
-        if rs.next():
+        found = rs.next()
+        rs.close()
+        if found:
             return True
     return False
 
 
-def _commit_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: SqlTarget,
+def _commit_batch(spark: SparkSession, batch: DataFrame, stream: str, batch_id: int, target: SqlTarget,
                   batch_size: int, num_partitions: int | None) -> None:
-    ledger = f"{target.table}_batches"
-    stage = target.named(f"{target.table}_stage_{batch_id}")
-    conn = _connection(spark, target)
-    try:
-        stmt = conn.createStatement()
+    """Add a micro-batch and its ledger entry in one transaction, unless the ledger has it."""
+    ledger = f"{target.table}_loads"
+    with _connected(spark, target) as conn:
         if not _table_exists(conn, ledger):
-            stmt.executeUpdate(f"CREATE TABLE {ledger} (batch_id BIGINT NOT NULL PRIMARY KEY)")
-        done = stmt.executeQuery(f"SELECT COUNT(*) FROM {ledger} WHERE batch_id = {int(batch_id)}")
-        done.next()
-        if done.getLong(1) > 0:
+            _execute(conn, f"CREATE TABLE {ledger} (stream_id VARCHAR(64) NOT NULL, batch_id BIGINT NOT NULL, PRIMARY KEY (stream_id, batch_id))")
+        if _numbers(conn, f"SELECT COUNT(*) FROM {ledger} WHERE stream_id = '{stream}' AND batch_id = {int(batch_id)}")[0]:
             return
-        if not _table_exists(conn, target.table):
-            write_table(batch.limit(0), target, "append")
-        # The row id depends only on the input split and the row's place in it,
-        # so a retried task writes the same (row id, row) pairs again.
-        tagged = batch.select("*", F.monotonically_increasing_id().alias("__row"))
-        write_table(tagged, stage, "replace", batch_size, num_partitions)
-        cols = ", ".join('"' + f.name.replace('"', '""') + '"' for f in sql_ready(batch).schema.fields)
-        conn.setAutoCommit(False)
-        stmt = conn.createStatement()
-        stmt.executeUpdate(
-            f'INSERT INTO {target.table} ({cols}) SELECT {cols} FROM (SELECT DISTINCT "__row", {cols} FROM {stage.table}) d')
-        stmt.executeUpdate(f"INSERT INTO {ledger} (batch_id) VALUES ({int(batch_id)})")
-        conn.commit()
-        conn.setAutoCommit(True)
-        conn.createStatement().executeUpdate(f"DROP TABLE {stage.table}")
-    except Exception:
-        try:
-            conn.rollback()
-        except Exception:
-            pass
-        raise
-    finally:
-        conn.close()
+        exists = _table_exists(conn, target.table)
+    if not exists:
+        _insert(batch.limit(0), target)
+    stage = _stage(batch, target, batch_size, num_partitions)
+    with _connected(spark, target) as conn:
+        _copy_rows(conn, stage, target, batch.columns)
+        _execute(conn, f"INSERT INTO {ledger} (stream_id, batch_id) VALUES ('{stream}', {int(batch_id)})")
+        _execute(conn, f"DROP TABLE {stage.table}")
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -226,7 +286,9 @@ def resumable_load(spark: SparkSession, source: str, schema, target: SqlTarget,
     stream = stream_source(spark, source, schema, max_files_per_trigger)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        _commit_batch(spark, batch, batch_id, target, batch_size, num_partitions)
+        # The stream's id lies in its checkpoint, so a restart finds the same one.
+        stream_id = json.loads(spark.read.text(f"{state_dir}/metadata").first()[0])["id"]
+        _commit_batch(spark, batch, stream_id, batch_id, target, batch_size, num_partitions)
 
     query = (stream.writeStream.foreachBatch(commit)
              .option("checkpointLocation", state_dir)

@@ -8,8 +8,10 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import loads, movies
+from marquee.sources import sql_tables
 from marquee.sources.csv_files import read_csv_table, write_csv_table
 from marquee.sources.sql_tables import (
     SqlTarget, count_rows, embedded_derby, read_table, resumable_load, sql_ready, write_table,
@@ -163,24 +165,51 @@ def test_split_read_returns_every_row(spark):
     assert count_rows(spark, target).collect()[0]["rows"] == len(rows)
 
 
-def test_staged_rows_written_twice_are_copied_once(spark):
-    from marquee.sources import sql_tables
+@pytest.fixture
+def tasks_run_twice(monkeypatch):
+    """Staged rows are written twice, as if every task had committed its rows and then been run again."""
+    insert = sql_tables._insert
+
+    def twice(df, target, *args):
+        insert(df, target, *args)
+        if "_stage_" in target.table and not target.table.endswith("_new"):
+            insert(df, target, *args)
+
+    monkeypatch.setattr(sql_tables, "_insert", twice)
+
+
+def test_rows_of_a_repeated_task_count_once(spark, tasks_run_twice, scratch):
     target = SqlTarget(embedded_derby(spark, "retry"), "ratings")
-    rows = [(1, 10, 4.0, 100), (1, 10, 4.0, 100), (2, 11, 3.0, 5)]
-    batch = spark.createDataFrame(rows, RATINGS_SCHEMA).coalesce(1)
-    real_write = sql_tables.write_table
-
-    def write_twice(df, tgt, mode="fail", *args):
-        real_write(df, tgt, mode, *args)
-        if "_stage_" in tgt.table:
-            # As if a task had committed its rows and then been run again.
-            real_write(df, tgt, "append", *args)
-
-    sql_tables.write_table = write_twice
-    try:
-        sql_tables._commit_batch(spark, batch, 0, target, 1000, None)
-    finally:
-        sql_tables.write_table = real_write
+    rows = [(1, 10, 4.0, 100), (1, 10, 4.0, 100), (2, 11, 3.0, 5), (None, 11, None, 5)]
+    df = spark.createDataFrame(rows, RATINGS_SCHEMA)
+    write_table(df, target, "fail")
+    assert sql_tables.bulk_load(df, target, "replace") == 4
+    write_table(df, target, "append", num_partitions=1)
+    assert _rows(read_table(spark, target)) == Counter(rows * 2)
+    df.write.parquet(f"{scratch}/src")
+    resumable_load(spark, f"{scratch}/src", RATINGS_SCHEMA, target, f"{scratch}/state")
+    assert _rows(read_table(spark, target)) == Counter(rows * 3)
+
+
+def test_a_failed_load_leaves_the_table_as_it_was(spark):
+    target = SqlTarget(embedded_derby(spark, "failure"), "t")
+    good = spark.createDataFrame([(1, "a")], "id long, t string")
+    write_table(good, target, "fail")
+    bad = spark.range(100, numPartitions=4).select("id", F.when(F.col("id") < 90, "x").otherwise(F.raise_error(F.lit("made up"))).alias("t"))
+    for mode in ("replace", "append"):
+        with pytest.raises(Exception, match="made up"):
+            write_table(bad, target, mode)
+        assert _rows(read_table(spark, target)) == _rows(good)
+
+
+def test_a_new_state_folder_loads_a_dropped_table_again(spark, scratch):
+    target = SqlTarget(embedded_derby(spark, "dropped"), "ratings")
+    rows = [(1, 10, 4.0, 100), (2, 11, 3.0, 5)]
+    _write_ratings_dir(spark, f"{scratch}/src", rows, 1)
+    resumable_load(spark, f"{scratch}/src", RATINGS_SCHEMA, target, f"{scratch}/state")
+    with sql_tables._connected(spark, target) as conn:
+        sql_tables._execute(conn, "DROP TABLE ratings")
+    resumable_load(spark, f"{scratch}/src", RATINGS_SCHEMA, target, f"{scratch}/new-state")
     assert _rows(read_table(spark, target)) == Counter(rows)
 
 
