@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.numbers import strict_bigint, strict_double
 from marquee.plans.catalog import catalog_table, clean_catalog_frame
 from marquee.plans.movies import add_rating_counts, build_movies_frame
 from marquee.plans.ratings import ratings_table
@@ -30,7 +31,7 @@ INPUT_TABLES = ("infobox_records", "film_catalog", "ratings")
 # Ratings are read back from SQL in ranges of rating time: one account or
 # film may hold a large share of the rows, a single second does not.
 RATINGS_SPLIT_COLUMN = "unix_ts"
-RATINGS_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, unix_ts BIGINT"
+RATINGS_COLUMNS = {"user_id": strict_bigint, "movie_id": strict_bigint, "rating": strict_double, "unix_ts": strict_bigint}
 
 
 def _target(spark: SparkSession, target: SqlTarget | None, table: str) -> SqlTarget:
@@ -72,8 +73,9 @@ def load_ratings_table(spark: SparkSession, data_dir: str, target: SqlTarget | N
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Ratings from CSV files with a header; a field that is no number of its column's type fails the read."""
-    return read_csv_table(spark, path, schema=RATINGS_SCHEMA, multiline=False)
+    """Ratings from CSV files with a header; a field that is no number of its column's type fails the job."""
+    texts = read_csv_table(spark, path, columns=list(RATINGS_COLUMNS), multiline=False)
+    return texts.select(*[convert(F.col(name), name).alias(name) for name, convert in RATINGS_COLUMNS.items()])
 
 
 def load_ratings_csv(spark: SparkSession, folder: str, target: SqlTarget | None = None, mode: str = "replace") -> DataFrame:
@@ -130,7 +132,7 @@ def etl_from_files(spark: SparkSession, infobox_json: str, catalog_csv: str, rat
     """The same load from JSON files of infoboxes and CSV exports of catalog and ratings.
 
     Returns table ``movies_with_ratings`` as read back. Infobox files are JSON
-    arrays, or JSON Lines with ``infobox_lines``, which many tasks can read.
+    arrays, or JSON Lines with ``infobox_lines``; many tasks can read either.
     Infoboxes count in the order of file name and place in the file.
     """
     require_paths(spark, dict(zip(INPUT_TABLES, (infobox_json, catalog_csv, ratings_csv))))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.records import with_record
 from marquee.plans import infobox, loads, movies
+from marquee.sources import sql_tables
 from marquee.sources.csv_files import write_csv_table
 from marquee.sources.sql_tables import SqlTarget, embedded_derby
 
@@ -34,7 +35,7 @@ def _rows(df) -> list[tuple]:
 
 @pytest.mark.parametrize("text, expected", [
     ('{"a":1}', {"a": 1}), (' {"a":1}\n', {"a": 1}), ("{}", {}),
-    ("{'a':1}", None), ('{"a":1} xyz', None), ('{"a":1}{"b":2}', None), ('{"a":1},{"b":2}', None), ('{"a":1}]', None),
+    ("{'a':1}", None), ('{"a":NaN}', None), ('{"a":-Infinity}', None), ('{"a":1} xyz', None), ('{"a":1}{"b":2}', None), ('{"a":1},{"b":2}', None), ('{"a":1}]', None),
     ("null", None), ("5", None), ("[1]", None), ("", None), (None, None),
     ('{"a":1,"a":2}', {"a": 2}), ('{"a":{"x":1,"x":{"y":1,"y":2}}}', {"a": {"x": {"y": 2}}}),
 ])
@@ -67,6 +68,7 @@ def test_running_times_that_are_no_plain_minutes(spark, films):
 @pytest.mark.parametrize("text, expected", [
     ("[{'id': 18, 'name': 'Drama'}, {'id': 1, 'name': \"Children's\"}, {'id': 18, 'name': 'Drama'}]", ["Drama", "Children's"]),
     ("[{'id': 1, 'name': \"'name': 'x'\"}]", ["'name': 'x'"]), ("[]", None), (None, None), ("1995-01-01", None), ("[{'id': 1, 'name': 'x'}", None),
+    ("[{'id': 1, 'name': '" + "ab\\'" * 40_000 + "'}]", ["ab'" * 40_000]), ("[" + ", ".join(["{'id': 1, 'name': 'x'}"] * 20_000) + "]", ["x"]), ("[{'id': 1, 'name': '" + "a" * 100_000, None),
 ])
 def test_genre_names(spark, text, expected):
     df = spark.createDataFrame([(text,)], "t string").select(movies.genre_names(F.col("t")))
@@ -81,13 +83,15 @@ def test_date_points_count_every_pair_with_both_dates(spark, data_root):
 
 def test_ratings_csv_load(spark, scratch):
     rows = [(1, 2, 4.5, 900000000), (1, 2, 4.5, 900000000), (None, 3, None, 900000001)]
-    write_csv_table(spark.createDataFrame(rows, loads.RATINGS_SCHEMA), f"{scratch}/ratings")
+    write_csv_table(spark.createDataFrame(rows, "user_id long, movie_id long, rating double, unix_ts long"), f"{scratch}/ratings")
     target = SqlTarget(embedded_derby(spark), "ratings")
     assert loads.load_ratings_csv(spark, f"{scratch}/ratings", target).count() == 3
     again = loads.load_ratings_csv(spark, f"{scratch}/ratings", target, "append")
     assert sorted(map(str, map(tuple, again.collect()))) == sorted(map(str, rows * 2))
     with pytest.raises(FileNotFoundError):
         loads.load_ratings_csv(spark, f"{scratch}/none", target)
-    spark.createDataFrame([("1", "2", "good", "3")], ["user_id", "movie_id", "rating", "unix_ts"]).write.option("header", True).csv(f"{scratch}/bad")
-    with pytest.raises(Exception, match="MALFORMED|malformed"):
-        loads.load_ratings_csv(spark, f"{scratch}/bad", SqlTarget(embedded_derby(spark), "ratings"))
+    for i, text in enumerate(("good", "3.5d", "NaN", " 3")):
+        spark.createDataFrame([("1", "2", text, "3")], ["user_id", "movie_id", "rating", "unix_ts"]).write.option("header", True).option("ignoreLeadingWhiteSpace", False).csv(f"{scratch}/bad{i}")
+        with pytest.raises(Exception, match="rating: not decimal text"):
+            loads.load_ratings_csv(spark, f"{scratch}/bad{i}", target, "append")
+    assert sql_tables.read_table(spark, target).count() == 6

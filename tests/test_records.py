@@ -135,3 +135,24 @@ def test_filter_non_text(spark):
     df = _records(spark, [{"v": "s"}, {"v": None}, {"v": [1]}, {"v": 2}, {}])
     cells = df.select("ord", value_of(F.col("rec"), "v").alias("v"))
     assert sorted(r["ord"] for r in filter_non_text(cells, "v").collect()) == [2, 3]
+
+
+def test_json_array_is_read_in_small_splits(spark, scratch):
+    """Made-up records with braces, quotes and backslashes inside strings, nested objects and long texts."""
+    from marquee.sources.json_records import read_json_texts
+    objs = [{"a": '}, {"b": 1}'}, {}, {"x": {"y": {"z": "\\"}}, "l": [{"k": "{"}, {}]}, {"q": '\\"}\\\\', "é": "line\nbreak"}, {"long": "{" * 500 + "\\" * 7}] * 9
+    for name, text in {"plain": json.dumps(objs), "indented": json.dumps(objs, indent=2, ensure_ascii=False) + "\n", "mixed": json.dumps([1, "a } { b", None, *objs, ["c"], "}"]), "empty": " [ ] "}.items():
+        with open(f"{scratch}/{name}.json", "w") as f:
+            f.write(text)
+    settings = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for name in ("plain", "indented", "mixed"):
+            got = read_json_texts(spark, f"{scratch}/{name}.json")
+            assert [json.loads(r.record) for r in got.orderBy("ord").collect()] == objs
+        assert read_json_texts(spark, f"{scratch}/empty.json").count() == 0
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
