@@ -60,14 +60,18 @@ class Steps:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The rows, written once, with a ``corpus_row_key`` of their own that rises with doc_id.
+    """The rows with a ``corpus_row_key`` of their own that rises with doc_id.
 
-    A null doc_id comes first. Rows that share a doc_id are ordered by a hash of
-    their text, equal ones by their place in the input, so they also spread over
-    tasks.
+    Where every row has a doc_id of its own, that is the key. Otherwise the rows
+    are sorted and written once: a null doc_id comes first, and rows that share
+    one are ordered by a hash of their text, equal ones by their place in the
+    input, so they also spread over tasks.
     """
     if ROW_KEY in docs.columns:
         return docs
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n"))
+    if ids.filter("n > 1 OR doc_id IS NULL").isEmpty():
+        return docs.withColumn(ROW_KEY, F.col("doc_id").cast("long"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("place"))
     rows = rows.select(F.col("row.doc_id").cast("long").alias("id"), F.xxhash64(F.col("row.text").cast("string")).alias("content"), "place", "row")
     return saved(rows.orderBy("id", "content", "place").select(F.monotonically_increasing_id().alias(ROW_KEY), "row.*"), "numbered-rows")
