@@ -168,26 +168,24 @@ def with_durations(df: DataFrame, names) -> DataFrame:
     return _replace(df, {n: parse_duration(F.col(n)) for n in names})
 
 
-def kept_flags(normalised: DataFrame, keys: list[str]) -> dict[str, Column]:
+def kept_flags(raw: DataFrame, keys: list[str]) -> dict[str, Column]:
     """Per key, whether it survives sparse-column pruning, as literal Columns.
 
-    A key is kept when fewer than 90% of the records lack a value for it.  One
-    aggregate computes every flag and returns one boolean per key to the
-    driver; as literals they let the optimizer drop the work for pruned
-    columns altogether.
+    A key is kept when fewer than 90% of the first movie records per film lack
+    a value for it.  Each record is reduced to one integer, a bit per key, before
+    the first per film is chosen, so no record text is shuffled.  The driver
+    gets one count per key; as literals the flags let the optimizer drop the work
+    for pruned columns altogether.
     """
-    rows_key = ""  # no record key is empty text after parsing, so it can count the records
     wanted = F.array(*[F.lit(k) for k in keys])
-    flags = F.map_concat(
-        F.transform_values(F.map_filter(F.col("rec"), lambda k, v: F.array_contains(wanted, k)),
-                           lambda k, v: v.isNotNull() & ~F.is_variant_null(v)),
-        F.create_map(F.lit(rows_key), F.lit(True)))
-    counts = dict(
-        (r["key"], r["n"]) for r in normalised.select(F.explode(flags).alias("key", "present"))
-        .filter(F.col("key").isin(keys) | (F.col("key") == rows_key))
-        .groupBy("key").agg(F.count_if("present").alias("n")).collect())
-    rows = counts.pop(rows_key, 0)
-    return {k: F.lit((rows - counts.get(k, 0)) < MAX_NULL_SHARE * rows) for k in keys}
+    movies = with_record(raw, "record", "rec", ["ord"]).filter(is_movie(F.col("rec"))).select("ord", imdb_id(F.col("rec")).alias("imdb_id"), "rec")
+    normalised = with_normalised_keys(movies, "rec", ALT_TITLE_KEYS, ALT_TITLES, SYNONYM_RENAMES)
+    filled = F.map_keys(F.map_filter("rec", lambda k, v: F.array_contains(wanted, k) & v.isNotNull() & ~F.is_variant_null(v)))
+    bit = lambda key: F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.array_position(wanted, key) - 1).cast("int"))
+    bits = F.aggregate(filled, F.lit(0).cast("bigint"), lambda total, key: total.bitwiseOR(bit(key)))
+    firsts = first_per_key(normalised.select("ord", "imdb_id", bits.alias("filled")), "imdb_id", "ord")
+    counts = firsts.agg(F.count(F.lit(1)), *[F.count_if(F.col("filled").bitwiseAND(F.lit(1 << i)) != 0) for i in range(len(keys))]).first()
+    return {k: F.lit((counts[0] - n) < MAX_NULL_SHARE * counts[0]) for k, n in zip(keys, counts[1:])}
 
 
 # ----------------------------------------------------------------------------
@@ -446,7 +444,7 @@ def clean_wiki_frame(raw: DataFrame, strip_budget_footnotes: bool = False) -> Da
     norm = normalised_movies(raw)
     rec = F.col("rec")
     used = [k for k, _ in WIKI_TEXT_KEYS + WIKI_LIST_KEYS] + [k for k, _ in PARSED_FIELDS]
-    kept = kept_flags(norm, used)
+    kept = kept_flags(raw, used)
     cells = norm.select(
         "ord", "imdb_id",
         *[string_value(value_of(rec, k)).alias(n) for k, n in WIKI_TEXT_KEYS],

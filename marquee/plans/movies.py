@@ -154,7 +154,7 @@ def compared_numbers(wiki: DataFrame, catalog: DataFrame, kept: dict[str, Column
 
 def _valued_pairs(raw: DataFrame, catalog: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     norm = normalised_movies(raw)
-    return compared_numbers(infobox_numbers(norm), catalog, kept_flags(norm, list(INFOBOX_NUMBERS.values())), also)
+    return compared_numbers(infobox_numbers(norm), catalog, kept_flags(raw, list(INFOBOX_NUMBERS.values())), also)
 
 
 def reconciled(pairs: DataFrame) -> DataFrame:

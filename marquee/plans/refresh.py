@@ -8,13 +8,14 @@ they change, and rewrites the partitions that hold those.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.json_cells import present_value, value_of
 from marquee.plans.catalog import catalog_table
 from marquee.plans.infobox import MAX_NULL_SHARE, infobox_table, normalised_movies
 from marquee.plans.movies import INFOBOX_NUMBERS, compared_numbers, infobox_numbers, reconciled
+from marquee.sources.partitions import join_same, part_of, replace_parts, staged, touched_parts
 from marquee.sources.tables import path_exists
 from marquee.sources.workspace import run_dir
 
@@ -22,13 +23,6 @@ from marquee.sources.workspace import run_dir
 NEW_SINCE = "2019-09-01T00:00:00Z"
 
 
-def _same(left: DataFrame, right: DataFrame, columns: list[str], how: str) -> DataFrame:
-    """Join on equal columns, where NULL equals NULL; the right side's columns of these names are dropped."""
-    named = right.withColumnsRenamed({c: f"__{c}" for c in columns})
-    matching = [left[c].eqNullSafe(named[f"__{c}"]) for c in columns]
-    return left.join(named, matching, how).drop(*[f"__{c}" for c in columns])
-
-
 class StoredMovies:
     """The reconciled films in ``folder``, spread over ``parts`` partitions. Both tables must be made with the same number."""
 
@@ -38,23 +32,10 @@ class StoredMovies:
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{table}")
 
-    def _staged(self, df: DataFrame, label: str) -> DataFrame:
-        staging = run_dir(self.spark, label)
-        df.write.parquet(staging)
-        return self.spark.read.schema(df.schema).parquet(staging)
-
-    def _replace_parts(self, df: DataFrame, table: str) -> None:
-        """Replace the partitions that ``df`` holds, from a written copy, and leave the others alone."""
-        rows = self._staged(df, f"new-{table}").repartition("part")
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(f"{self.folder}/{table}")
-
-    def _part(self, *film: str) -> Column:
-        return F.pmod(F.xxhash64(F.coalesce(*film)), F.lit(self.parts)).cast("int").alias("part")
-
     def _films(self, infobox: DataFrame) -> DataFrame:
         """The first record of each film: its numbers, and which of them its infobox mentions at all."""
         mentions = [present_value(value_of(F.col("rec"), key)).alias(f"has_{name}") for name, key in INFOBOX_NUMBERS.items()]
-        return infobox_numbers(normalised_movies(infobox), *mentions).withColumn("part", self._part("imdb_id"))
+        return infobox_numbers(normalised_movies(infobox), *mentions).withColumn("part", part_of(self.parts, "imdb_id"))
 
     @staticmethod
     def _kept(films: DataFrame) -> dict[str, bool]:
@@ -64,13 +45,13 @@ class StoredMovies:
 
     def _pairs(self, films: DataFrame, catalog: DataFrame, kept: dict[str, bool]) -> DataFrame:
         # Films without an id all pair with each other, so their rows are dealt out by catalog id.
-        return reconciled(compared_numbers(films, catalog, {key: F.lit(keep) for key, keep in kept.items()})).withColumn("part", self._part("imdb_id", "catalog_id"))
+        return reconciled(compared_numbers(films, catalog, {key: F.lit(keep) for key, keep in kept.items()})).withColumn("part", part_of(self.parts, F.coalesce("imdb_id", "catalog_id")))
 
     def create(self, infobox: DataFrame, catalog: DataFrame) -> None:
         """Store the films of ``infobox`` reconciled with the catalog. The folder must not hold a table yet."""
         if path_exists(self.spark, f"{self.folder}/films"):
             raise FileExistsError(f"{self.folder} holds a film table already")
-        films = self._staged(self._films(infobox), "films")
+        films = staged(self._films(infobox), "films")
         movies = self._pairs(films, catalog, self._kept(films)).withColumns({"change": F.lit("inserted"), "refresh": F.lit("")})
         movies.repartition("part").write.partitionBy("part").parquet(f"{self.folder}/movies")
         films.repartition("part").write.partitionBy("part").parquet(f"{self.folder}/films")
@@ -86,16 +67,16 @@ class StoredMovies:
         """
         stored = self._read("films")
         known = stored.select("imdb_id", F.col("ord").alias("stored_ord"))
-        incoming = _same(self._films(infobox), known, ["imdb_id"], "left")
-        changed = self._staged(incoming.filter("stored_ord IS NULL OR ord < stored_ord").drop("stored_ord"), "changed-films")
+        incoming = join_same(self._films(infobox), known, ["imdb_id"], "left")
+        changed = staged(incoming.filter("stored_ord IS NULL OR ord < stored_ord").drop("stored_ord"), "changed-films")
         run = run_dir(self.spark, "refresh").rsplit("-", 1)[1]
         if not changed.isEmpty():
-            others = _same(stored, changed.select("imdb_id"), ["imdb_id"], "left_anti")
+            others = join_same(stored, changed.select("imdb_id"), ["imdb_id"], "left_anti")
             films = others.unionByName(changed)
             before, after = self._kept(stored), self._kept(films)
             self._update_movies(changed if before == after else films, catalog, after, run)
-            touched = [part for (part,) in changed.select("part").distinct().collect()]
-            self._replace_parts(films.filter(F.col("part").isin(touched)), "films")
+            touched = touched_parts(changed)
+            replace_parts(films.filter(F.col("part").isin(touched)), f"{self.folder}/films")
         change = F.when(F.col("refresh") == run, F.col("change")).otherwise("unchanged")
         return self._read("movies").withColumn("change", change).drop("part", "refresh")
 
@@ -103,16 +84,16 @@ class StoredMovies:
         """Replace the pairs of ``films`` in the stored table."""
         stored = self._read("movies").drop("change", "refresh")
         ids = films.select("imdb_id")
-        earlier = _same(stored, ids, ["imdb_id"], "left_semi")
+        earlier = join_same(stored, ids, ["imdb_id"], "left_semi")
         values = [c for c in stored.columns if c != "part"]
         new = self._pairs(films, catalog, kept)
-        new = _same(new, earlier.select(values).distinct().withColumn("same", F.lit(True)), values, "left")
-        new = _same(new, earlier.select("imdb_id", "catalog_id").distinct().withColumn("paired", F.lit(True)), ["imdb_id", "catalog_id"], "left")
+        new = join_same(new, earlier.select(values).distinct().withColumn("same", F.lit(True)), values, "left")
+        new = join_same(new, earlier.select("imdb_id", "catalog_id").distinct().withColumn("paired", F.lit(True)), ["imdb_id", "catalog_id"], "left")
         change = F.when(F.col("same"), "unchanged").when(F.col("paired"), "updated").otherwise("inserted")
-        new = self._staged(new.withColumn("change", change).drop("same", "paired"), "changed-movies")
-        touched = [part for (part,) in new.select("part").distinct().collect()]
-        others = _same(stored.filter(F.col("part").isin(touched)), ids, ["imdb_id"], "left_anti").withColumn("change", F.lit("unchanged"))
-        self._replace_parts(others.unionByName(new).withColumn("refresh", F.lit(run)), "movies")
+        new = staged(new.withColumn("change", change).drop("same", "paired"), "changed-movies")
+        touched = touched_parts(new)
+        others = join_same(stored.filter(F.col("part").isin(touched)), ids, ["imdb_id"], "left_anti").withColumn("change", F.lit("unchanged"))
+        replace_parts(others.unionByName(new).withColumn("refresh", F.lit(run)), f"{self.folder}/movies")
 
 
 def refresh_movies(spark: SparkSession, data_dir: str, folder: str | None = None, since: str = NEW_SINCE) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marquee.sources.partitions import PART, join_same, part_of, replace_parts, staged, touched_parts
 from marquee.sources.sql_tables import stream_source
-from marquee.sources.tables import table_path
+from marquee.sources.tables import path_exists, table_path
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -24,32 +24,23 @@ def run_append(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def run_complete(aggregate: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Publish a streaming aggregate's complete result after every micro-batch.
+def run_upserts(aggregate: DataFrame, keys: list[str], out_dir: str, checkpoint: str, parts: int = 16) -> DataFrame:
+    """Keep a streaming aggregate's result in a table, updated after every micro-batch; return the table.
 
-    Each micro-batch attempt writes the full result to a new sub-folder
-    ``batch-<id>-<attempt>``; nothing is overwritten or deleted, and a batch
-    replayed after a restart simply writes another complete copy.
+    A micro-batch brings the groups it changed. They replace their earlier rows,
+    and only the partitions that hold those are rewritten. A group's row states its full result, so a
+    micro-batch repeated after a restart changes nothing.
     """
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{out_dir}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
-
-    q = (aggregate.writeStream.outputMode("complete").foreachBatch(publish)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        changed = staged(batch.withColumn(PART, part_of(parts, *keys)), "changed-groups")
+        rows = changed
+        if path_exists(batch.sparkSession, out_dir):
+            stored = batch.sparkSession.read.schema(changed.schema).parquet(out_dir)
+            others = join_same(stored.filter(F.col(PART).isin(touched_parts(changed))), changed.select(*keys), keys, "left_anti")
+            rows = others.unionByName(changed)
+        replace_parts(rows, out_dir)
+
+    q = (aggregate.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-
-
-def latest_complete(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Read the newest fully written result folder published by ``run_complete``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("batch-") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append((int(name.split("-")[1]), status.getPath().toString()))
-    if not done:
-        raise FileNotFoundError(f"no completed result under {out_dir}")
-    return spark.read.parquet(max(done)[1])
+    return aggregate.sparkSession.read.schema(aggregate.withColumn(PART, F.lit(0)).schema).parquet(out_dir).drop(PART)

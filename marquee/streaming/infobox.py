@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.records import with_record
 from marquee.plans.infobox import imdb_id, is_movie
-from marquee.streaming.common import latest_complete, run_append, run_complete, table_stream
+from marquee.streaming.common import run_append, run_upserts, table_stream
 from marquee.streaming.ratings import _dirs
 
 
@@ -36,5 +36,4 @@ def stream_infobox_dedupe(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir, checkpoint = _dirs(spark, "infobox-dedupe-stream", out_dir, checkpoint)
     movies = movie_record_stream(spark, data_dir, max_files_per_trigger)
     firsts = movies.groupBy("imdb_id").agg(F.min(F.struct("ord", "scraped_at")).alias("first"))
-    run_complete(firsts, out_dir, checkpoint)
-    return latest_complete(spark, out_dir).select("first.ord", "imdb_id", "first.scraped_at")
+    return run_upserts(firsts, ["imdb_id"], out_dir, checkpoint).select("first.ord", "imdb_id", "first.scraped_at")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import epoch_to_timestamp
 from marquee.sources.workspace import run_dir
-from marquee.streaming.common import latest_complete, run_append, run_complete, table_stream
+from marquee.streaming.common import run_append, run_upserts, table_stream
 
 
 def _dirs(spark: SparkSession, label: str, out_dir: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -30,8 +30,7 @@ def stream_rating_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     s = table_stream(spark, data_dir, "ratings", max_files_per_trigger)
     counts = (s.filter(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
               .groupBy("movie_id", "rating").agg(F.count("user_id").alias("n")))
-    run_complete(counts, out_dir, checkpoint)
-    return latest_complete(spark, out_dir)
+    return run_upserts(counts, ["movie_id", "rating"], out_dir, checkpoint)
 
 
 def stream_daily_rating_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -41,5 +40,4 @@ def stream_daily_rating_counts(spark: SparkSession, data_dir: str, out_dir: str
     s = table_stream(spark, data_dir, "ratings", max_files_per_trigger)
     day = F.to_date(epoch_to_timestamp(F.col("unix_ts")))
     counts = s.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    run_complete(counts, out_dir, checkpoint)
-    return latest_complete(spark, out_dir)
+    return run_upserts(counts, ["day"], out_dir, checkpoint)
