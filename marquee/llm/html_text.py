@@ -9,6 +9,7 @@ a table are aligned in columns.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -40,18 +41,19 @@ ENDS = {
     "body": ({"head"}, set()),
 }
 INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
-WIDEST = 40  # longer cells are written whole, but other rows aren't padded to them
+COUNT = re.compile(r"[0-9]{1,9}")
+WIDEST = 40  # longer lines of a cell are written whole, but other rows aren't padded to them
 
 
 class Block:
     """An open block element: the lines it has so far, and the text of the line being written."""
 
-    def __init__(self, tag: str, pre: bool = False):
-        self.tag, self.pre = tag, pre
+    def __init__(self, tag: str, pre: bool = False, span: int = 1):
+        self.tag, self.pre, self.span = tag, pre, span
         self.lines: list[str] = []
         self.inline: list[str] = []
         self.items = 0
-        self.rows: list[list[str]] = []
+        self.rows: list[list[tuple[list[str], int]]] = []
 
     def end_line(self) -> None:
         text = "".join(self.inline)
@@ -77,12 +79,31 @@ def _indent(lines: list[str], mark: str) -> list[str]:
     return [(" " * len(mark) if i else mark) + line if line else "" for i, line in enumerate(lines)]
 
 
-def _columns(rows: list[list[str]]) -> list[str]:
-    widths = [0] * max(map(len, rows))
+def _width(widths: dict[int, int], at: int, span: int) -> int:
+    return sum(widths[i] for i in range(at, at + span)) + 2 * (span - 1)
+
+
+def _columns(rows: list[list[tuple[list[str], int]]]) -> list[str]:
+    """Lay out rows of cells, each with its lines and the number of columns it spans."""
+    widths: dict[int, int] = defaultdict(int)
+    # Cells that span columns widen the last of them if the columns' own cells leave too little room.
+    for spanning in (False, True):
+        for row in rows:
+            at = 0
+            for lines, span in row:
+                if (span > 1) == spanning:
+                    longest = max((len(line) for line in lines if len(line) <= WIDEST), default=0)
+                    widths[at + span - 1] += max(0, longest - _width(widths, at, span))
+                at += span
+    laid_out = []
     for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], len(cell)) if len(cell) <= WIDEST else widths[i]
-    return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
+        for number in range(max(len(lines) for lines, _ in row) if row else 0):
+            at, line = 0, []
+            for lines, span in row:
+                line.append((lines[number] if number < len(lines) else "").ljust(_width(widths, at, span)))
+                at += span
+            laid_out.append("  ".join(line).rstrip())
+    return laid_out
 
 
 class TextLayout(HTMLParser):
@@ -91,6 +112,7 @@ class TextLayout(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, Block | None]] = []  # inline elements have no block of their own
+        self.named: Counter[str] = Counter()  # how many open elements have each name
         self.blocks = [Block("")]
         self.hidden = 0  # depth in the stack from which nothing shows; 0 if all shows
 
@@ -113,9 +135,11 @@ class TextLayout(HTMLParser):
         block = None
         if tag in BLOCKS and not self.hidden:
             self.blocks[-1].end_line()
-            block = Block(tag, self.blocks[-1].pre or tag == "pre")
+            span = shown.get("colspan") or ""
+            block = Block(tag, self.blocks[-1].pre or tag == "pre", min(max(int(span), 1), 1000) if COUNT.fullmatch(span) else 1)
             self.blocks.append(block)
         self.open.append((tag, block))
+        self.named[tag] += 1
 
     def _void(self, tag: str, attrs: dict[str, str | None]) -> None:
         if self.hidden:
@@ -135,6 +159,8 @@ class TextLayout(HTMLParser):
 
     def _close(self, tags: set[str], boundary: set[str]) -> None:
         """End the innermost open element named in ``tags`` and all within it, unless a boundary comes first."""
+        if not any(self.named[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] in tags:
                 while len(self.open) > depth:
@@ -145,6 +171,7 @@ class TextLayout(HTMLParser):
 
     def _pop(self) -> None:
         tag, block = self.open.pop()
+        self.named[tag] -= 1
         if self.hidden > len(self.open):
             self.hidden = 0
         if block is None:
@@ -156,7 +183,7 @@ class TextLayout(HTMLParser):
         outer = self.blocks[-1]
         if tag in ("td", "th") and any(b.tag == "table" for b in self.blocks[-3:]):
             outer.rows = outer.rows or [[]]
-            outer.rows[0].append(" ".join(filter(None, block.lines)))
+            outer.rows[0].append((block.lines or [""], block.span))
         elif tag in ("tr", "thead", "tbody", "tfoot"):
             outer.rows += block.rows
             outer.add(block.lines, False)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.binding import let
+from marquee.llm.storage import ROW_KEY, by_row, has_own_ids, numbered
 from marquee.sources.tables import read_table
 
 #: Licence names as notices give them ("Released under the MIT License."), by SPDX identifier.
@@ -83,8 +84,13 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     ``known`` is a table like that of ``known_licenses``, the default. A null
     or empty text has no licence: null and an empty list. Rows that share a
-    doc_id, null included, share their licences. An empty table gives no rows.
+    doc_id, or have none, are scanned one by one. An empty table gives no rows.
     """
+    if not has_own_ids(docs):
+        rows = numbered(docs.select("doc_id", "text"))
+        names = rows.select(F.col(ROW_KEY).alias("key"), F.col("doc_id").alias("name"))
+        found = scan_licenses(by_row(rows), known).withColumnRenamed("doc_id", "key")
+        return found.join(names, "key").select(F.col("name").alias("doc_id"), "text_license", "notice_licenses")
     known = known_licenses(docs.sparkSession) if known is None else known
 
     def digests(lines: Column) -> Column:

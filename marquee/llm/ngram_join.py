@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import components
 from marquee.llm.shingles import commonness, distinct, shingle_frequencies, shingles
-from marquee.llm.storage import Steps, doc_id, keyed_texts
+from marquee.llm.storage import ROW_KEY, Steps, by_row, doc_id, has_own_ids, keyed_texts, numbered
 from marquee.llm.words import mix, split_words, text_chunks
 from marquee.sources.tables import read_table
 
@@ -95,9 +95,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets of distinct ``size``-word runs (A-Z in lower case); a text with fewer
     words is one run. component_id is the smallest doc_id reachable by links,
     the document's own where it has none. A null or empty text has an empty set
-    and no links. Rows that share a doc_id get one row each; the document links
-    where any of them does. A null doc_id sorts first and comes back as null.
+    and no links. Rows that share a doc_id, or have none, are compared as
+    documents of their own. A null doc_id sorts first and comes back as null.
     """
+    if not has_own_ids(docs):
+        rows = numbered(docs.select("doc_id", "text"))
+        names = rows.select(F.col(ROW_KEY).alias("key"), F.col("doc_id").cast("long").alias("name"))
+        found = near_duplicates(by_row(rows), size, percent).withColumnRenamed("doc_id", "key").join(names, "key")
+        first = names.select(F.col("key").alias("component_id"), F.col("name").alias("first"))
+        return found.join(first, "component_id").select(F.col("name").alias("doc_id"), "n_shingles", F.col("first").alias("component_id"))
     with Steps() as steps:
         texts = keyed_texts(docs)
         found = steps.saved(texts.mapInArrow(_prefixes(size, percent, shingle_frequencies(texts, size)), "key long, n long, content long, shared int, prefix array<long>"), "prefixes")

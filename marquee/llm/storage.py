@@ -59,6 +59,12 @@ class Steps:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def has_own_ids(docs: DataFrame) -> bool:
+    """Whether every row has a doc_id and none share one."""
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n"))
+    return ids.filter("n > 1 OR doc_id IS NULL").isEmpty()
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """The rows with a ``corpus_row_key`` of their own that rises with doc_id.
 
@@ -69,8 +75,7 @@ def numbered(docs: DataFrame) -> DataFrame:
     """
     if ROW_KEY in docs.columns:
         return docs
-    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n"))
-    if ids.filter("n > 1 OR doc_id IS NULL").isEmpty():
+    if has_own_ids(docs):
         return docs.withColumn(ROW_KEY, F.col("doc_id").cast("long"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("place"))
     rows = rows.select(F.col("row.doc_id").cast("long").alias("id"), F.xxhash64(F.col("row.text").cast("string")).alias("content"), "place", "row")

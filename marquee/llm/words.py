@@ -43,8 +43,8 @@ class PowerTable:
         return {"tables": {}}  # a job ships the table empty
 
     def __call__(self, n: int, base: int) -> np.ndarray:
-        if len(self.tables.get(base, ())) < n:
-            table = np.full(1 << max(16, int(n - 1).bit_length()), base, np.uint64)
+        if base not in self.tables or len(self.tables[base]) < n:
+            table = np.full(1 << max(16, max(n - 1, 0).bit_length()), base, np.uint64)
             table[0] = 1
             self.tables[base] = np.multiply.accumulate(table)
         return self.tables[base][:n]

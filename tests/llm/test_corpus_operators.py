@@ -1,6 +1,7 @@
 """Corpus operators against plain-Python versions, on small rows with nulls, empty and repeated texts."""
 
 import re
+import time
 import zlib
 from pathlib import Path
 
@@ -192,6 +193,14 @@ def test_packing_places_every_word_once_and_keeps_copies_apart(docs):
     assert sum(r.n_words for r in packed_texts(docs, room=100).collect()) == sum(words.values())
 
 
+def test_packed_texts_restore_the_documents(spark):
+    texts = ["def f():\n    return 1\n", "\n\n- a\n- b", passage(21, 90).replace(" ", "\n\t", 40) + " \n", "é", " \n", None]
+    docs = spark.createDataFrame([(i, text, "ab"[i % 2]) for i, text in enumerate(texts)], "doc_id long, text string, source string")
+    packed = packed_texts(docs, room=100).collect()
+    restored = dict(pair for r in packed for pair in zip(r.doc_ids, r.text.split("<|endoftext|>"), strict=False))
+    assert restored == {i: text for i, text in enumerate(texts) if text and text.strip()}
+
+
 def test_near_copies_never_share_a_sequence(spark):
     text = passage(61, 60)
     rows = [(None, text, "a"), (None, text.replace("w", "W", 1) + " tail", "b"), (None, passage(62, 60), "c")]
@@ -207,7 +216,7 @@ def test_pipeline_judges_rows_without_an_id_one_by_one(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    found = " ".join(r.text for r in packed).split()
+    found = " ".join(r.text for r in packed).replace("<|endoftext|>", " ").split()
     assert sorted(set(found)) in [sorted(set(f"{text} {other}".split())) for text in (good, good + " tail")]
     assert len(found) in (500, 501) and [i for r in packed for i in r.doc_ids] == [None, None]
 
@@ -239,6 +248,28 @@ def test_page_layout(spark):
     assert {r.page_id: r.text for r in extract_text(rows).collect()}[2] == ""
 
 
+def test_cells_keep_their_lines_and_columns():
+    page = "<table><tr><td colspan=2>wide heading<td>C<tr><td><p>a</p><pre>x  y\n  z</pre><td>b<td><table><tr><td>1<td>2<tr><td>3<td>4</table><tr><td>d<td colspan=x>e<td>f</table>"
+    assert render(page) == "wide heading  C\na     b       1  2\n              3  4\nx  y\n  z\nd     e       f"
+
+
+def test_unmatched_end_tags_take_linear_time():
+    started = time.process_time()
+    assert render("<b>x</i>" * 100_000) == "x" * 100_000
+    assert time.process_time() - started < 30
+
+
+def test_rows_without_ids_are_judged_alone(spark):
+    """Two unrelated texts, each with a copy that has no id, form two groups; a licence is reported for its own row only."""
+    a, b = passage(61, 200), passage(62, 200)
+    mit = (Path(licenses.__file__).parent / "license_texts" / "MIT.txt").read_text()
+    rows = spark.createDataFrame([(1, a), (None, a + " x"), (2, b), (None, b + " y"), (None, mit), (3, None)], "doc_id long, text string")
+    found = sorted((r.n_shingles, order(r.doc_id), order(r.component_id)) for r in near_duplicates(rows).collect() if r.n_shingles in (196, 197))
+    assert found == [(196, 1, -1), (196, 2, -1), (197, -1, -1), (197, -1, -1)]
+    assert near_duplicates(rows.filter("doc_id = 1 OR text LIKE '% y' OR doc_id = 2")).filter("doc_id = 1").first().component_id == 1
+    assert sorted(map(str, (r.text_license for r in scan_licenses(rows).collect()))) == ["MIT", *["None"] * 5]
+
+
 def test_head_without_end_tag_hides_no_text():
     for opening in ("<p>", "", "<img alt=''>", "<a href='x'>"):
         assert render(f"<html><head>\n<meta charset='utf-8'><title>T</title>\n<style>p {{}}</style>{opening}Hello</html>") == "Hello"
