@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.literals import dict_value, dicts
 from marquee.functions.numbers import (
     exact_flag, is_decimal_text, is_integer_text, is_iso_date, lenient_bigint, lenient_double,
     strict_bigint, strict_date, strict_double,
@@ -18,6 +19,11 @@ from marquee.sources.tables import read_table
 # The two legal texts of the adult flag.
 ADULT_VALUES = ("True", "False")
 CATEGORY_COLUMNS = ("adult", "video", "status", "original_language")
+# Columns that hold lists of named things (a collection stands alone), and the key of each thing's id.
+ENTITY_KEYS = {
+    "genres": "id", "production_companies": "id", "production_countries": "iso_3166_1", "spoken_languages": "iso_639_1",
+    "belongs_to_collection": "id",
+}
 LENIENT_NUMBERS = ("budget", "revenue", "runtime", "popularity", "vote_average", "vote_count")
 
 
@@ -53,6 +59,20 @@ def clean_catalog_frame(catalog: DataFrame) -> DataFrame:
     return kept.select(*[typed.get(c, F.col(c)).alias(c) for c in kept.columns])
 
 
+def catalog_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genres, companies, countries, languages and collections of every non-adult film, one row each, in their order.
+
+    Exact copies of a catalog row count once. Text that isn't wholly a list of dicts, or one dict for collections, gives no row.
+    """
+    def entities(field: str, key: str) -> Column:
+        found = dicts(F.col(field), single=field == "belongs_to_collection")
+        items = F.transform(found, lambda d, i: F.struct(F.lit(field).alias("field"), (i + 1).alias("place"), dict_value(d, key).alias("source_id"), dict_value(d, "name").alias("name")))
+        return F.coalesce(items, F.array().cast("array<struct<field: string, place: int, source_id: string, name: string>>"))
+
+    films = non_adult(catalog_table(spark, data_dir)).distinct()
+    return films.select(F.col("id").alias("catalog_id"), "imdb_id", F.inline(F.concat(*[entities(field, key) for field, key in ENTITY_KEYS.items()])))
+
+
 def adult_outside_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose adult flag is neither True nor False, NULL included."""
     cat = catalog_table(spark, data_dir)

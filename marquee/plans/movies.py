@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.json_cells import string_value, value_of
+from marquee.functions.literals import QUOTED
 from marquee.functions.numbers import iso_date, lenient_double, strict_bigint
 from marquee.operators.profiling import profile_columns, scatter_points
 from marquee.operators.relational import (
@@ -52,9 +53,7 @@ OUTLIER_WIKI_AFTER = "1996-01-01"
 OUTLIER_CATALOG_BEFORE = "1965-01-01"
 
 
-# A quoted text, and a list of flat objects, as Python writes them. Repeats are
-# possessive, so matching a very long text needs no deep stack.
-QUOTED = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+# A list of flat objects, as Python writes it.
 GENRE_OBJECT = rf"\{{{QUOTED}: (?:-?\d++|{QUOTED})(?:, {QUOTED}: (?:-?\d++|{QUOTED}))*+\}}"
 GENRE_LIST = rf"\A\[{GENRE_OBJECT}(?:, {GENRE_OBJECT})*+\]\z"
 
