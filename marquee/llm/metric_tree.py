@@ -87,7 +87,7 @@ class Page:
         return {
             "routing": routing, "from_routing": distances(centre, routing_vector[None])[0, 0], "radius": from_centre[-1], "longest": lengths(vectors).max(),
             "width": vectors.shape[1], "kind": kind, "vectors": data, "ids": ids[order].tobytes(), "from_centre": from_centre.tobytes(),
-        }
+        }
 
     @staticmethod
     def read(row: dict) -> Page:
