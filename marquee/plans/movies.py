@@ -151,30 +151,30 @@ def compared_numbers(wiki: DataFrame, catalog: DataFrame, kept: dict[str, Column
     )
 
 
-def _valued_pairs(raw: DataFrame, catalog: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+def valued_pairs(raw: DataFrame, catalog: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     norm = normalised_movies(raw)
     return compared_numbers(infobox_numbers(norm), catalog, kept_flags(raw, list(INFOBOX_NUMBERS.values())), also)
 
 
-def reconciled(pairs: DataFrame) -> DataFrame:
-    """Per compared pair: runtime, budget and revenue from the catalog unless 0, then the infobox, and where each comes from."""
+def reconciled(pairs: DataFrame, *also: str) -> DataFrame:
+    """Per compared pair: runtime, budget and revenue from the catalog unless 0, then the infobox, where each comes from, and the columns ``also``."""
     cols = []
     for name in INFOBOX_NUMBERS:
         k, w = F.col(f"k_{name}"), F.col(f"w_{name}")
         val = prefer_unless(k, w, 0)
         src = F.when(val.isNull(), "none").when(k == 0, "infobox").otherwise("catalog")
         cols.append((val.alias(name), src.alias(f"{name}_source")))
-    return pairs.select("ord", "imdb_id", "catalog_id", *[c[0] for c in cols], *[c[1] for c in cols])
+    return pairs.select("ord", "imdb_id", "catalog_id", *[c[0] for c in cols], *[c[1] for c in cols], *also)
 
 
 def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair: runtime, budget and revenue from the catalog unless 0, then the infobox."""
-    return reconciled(_valued_pairs(infobox_table(spark, data_dir), catalog_table(spark, data_dir)))
+    return reconciled(valued_pairs(infobox_table(spark, data_dir), catalog_table(spark, data_dir)))
 
 
 def source_comparison_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scatter points comparing infobox and catalog runtime, budget and revenue."""
-    v = _valued_pairs(infobox_table(spark, data_dir), catalog_table(spark, data_dir))
+    v = valued_pairs(infobox_table(spark, data_dir), catalog_table(spark, data_dir))
     under = F.col("w_revenue").isNotNull() & (F.col("w_revenue") < F.lit(1e9))
     return scatter_points(v, {
         "runtime": (F.col("w_runtime"), F.col("k_runtime"), None),
@@ -200,7 +200,7 @@ def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     Catalog lines that repeat another exactly count once. Ratings are summed up
     per film before they meet the films.
     """
-    films = _valued_pairs(infobox_table(spark, data_dir), catalog_table(spark, data_dir).distinct(), ("genres", "release_date"))
+    films = valued_pairs(infobox_table(spark, data_dir), catalog_table(spark, data_dir).distinct(), ("genres", "release_date"))
     films = films.select(
         F.col("catalog_id").try_cast("bigint").alias("movie_id"),
         F.year(iso_date(F.col("c_release_date"))).alias("release_year"),

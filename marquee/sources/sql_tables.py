@@ -243,6 +243,11 @@ def _table_exists(conn, table: str) -> bool:
     return False
 
 
+def has_table(spark: SparkSession, target: SqlTarget) -> bool:
+    with _connected(spark, target) as conn:
+        return _table_exists(conn, target.table)
+
+
 def _commit_batch(spark: SparkSession, batch: DataFrame, stream: str, batch_id: int, target: SqlTarget,
                   batch_size: int, num_partitions: int | None) -> None:
     """Add a micro-batch and its ledger entry in one transaction, unless the ledger has it."""

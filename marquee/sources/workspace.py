@@ -40,3 +40,10 @@ def checkpoint(df, spark: SparkSession):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def stored(df, label: str):
+    """The rows written once as Parquet in the run folder, and read back from there."""
+    folder = run_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
