@@ -7,11 +7,15 @@ than once per column.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+# Buckets that a range of values is dealt over in one pass towards a quartile.
+RANGE_BUCKETS = 1024
+
 
 def _q(c: str) -> Column:
     return F.col(f"`{c}`")
@@ -101,25 +105,61 @@ def constant_columns(df: DataFrame) -> DataFrame:
     return _long_rows(one, rows).filter("__single").drop("__single")
 
 
+def _spread(values: DataFrame, ranges: list[tuple[float, float]], mean: float) -> list[dict[int, Row]]:
+    """For each range, its values dealt by size over ``RANGE_BUCKETS`` buckets: count, minimum, maximum and squared distance from the mean.
+
+    The ends of a range get buckets of their own, so every range that holds two
+    different values comes apart, infinities and NaN (above all others) included.
+    """
+    v, places = F.col("v"), []
+    for i, (low, high) in enumerate(ranges):
+        scale = 0.5 if math.isfinite(low) and math.isfinite(high) and math.isinf(high - low) else 1.0
+        share = (v * scale - F.lit(low * scale)) / F.nullif(F.lit(high * scale - low * scale), F.lit(0.0))
+        between = F.least(F.greatest(F.coalesce(F.nanvl(share, F.lit(0.0)), F.lit(0.0)) * RANGE_BUCKETS, F.lit(1.0)), F.lit(RANGE_BUCKETS - 2.0))
+        bucket = F.when(v == F.lit(low), 0).when(v == F.lit(high), RANGE_BUCKETS - 1).otherwise(between.cast("int"))
+        places.append(F.when((v >= F.lit(low)) & (v <= F.lit(high)), F.struct(F.lit(i).alias("range"), bucket.alias("bucket"))))
+    # The first pass has one range, which holds every value.
+    at = places[0] if len(ranges) == 1 else F.explode(F.array_compact(F.array(*places)))
+    dealt = values.select("v", at.alias("at")).select("v", "at.range", "at.bucket").filter("range IS NOT NULL").groupBy("range", "bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("low"), F.max("v").alias("high"), F.sum((v - F.lit(mean)) * (v - F.lit(mean))).alias("squares"))
+    found: list[dict[int, Row]] = [{} for _ in ranges]
+    for row in dealt.collect():
+        found[row["range"]][row["bucket"]] = row
+    return found
+
+
 def describe_numeric(df: DataFrame, col: str) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max of one column.
+    """count, mean, sample std, min, interpolated quartiles and max of one column, all exact.
 
-    The column is read once and reduced to ``(value, frequency)`` pairs with a
-    partial aggregate; every statistic is then taken over those pairs (the
-    deviation by the two-pass formula around the mean), so memory and the
-    shuffle grow with the number of distinct values, not with the row count.
+    Runs when called. The values around each quartile are found in passes over
+    the column: each counts the values per bucket of a range and goes on with
+    the bucket that holds the place sought. So memory is bounded even if no two
+    values are equal; a column of few different values needs a single such pass.
     """
-    c = _q(col)
-    freq = df.filter(c.isNotNull()).groupBy(c.cast("double").alias("v")).agg(F.count(F.lit(1)).alias("f"))
-    n, total = F.sum("f"), F.sum(F.col("v") * F.col("f"))
-    mean = freq.select(total / n).scalar()
-    quartiles = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("f"))
-    one = freq.agg(
-        F.coalesce(n, F.lit(0)).cast("bigint").alias("count"), (total / n).alias("mean"),
-        F.when(n > 1, F.sqrt(F.sum(F.col("f") * F.pow(F.col("v") - mean, 2)) / (n - 1))).alias("std"),
-        F.min("v").alias("min"), quartiles.alias("q"), F.max("v").alias("max"))
-    return one.select("count", "mean", "std", "min", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-                      F.col("q")[2].alias("p75"), "max")
+    values = df.filter(_q(col).isNotNull()).select(_q(col).cast("double").alias("v"))
+    n, mean, low, high = values.agg(F.count(F.lit(1)), F.avg("v"), F.min("v"), F.max("v")).first()
+    std, quartiles = None, [None] * 3
+    if n:
+        places = [share * (n - 1) for share in (0.25, 0.5, 0.75)]
+        # Per place in ascending order: the range that holds its value, and how many values lie below it.
+        sought = {at: (low, high, 0) for place in places for at in (math.floor(place), math.ceil(place))}
+        squares = None
+        while squares is None or not all(a == b or math.isnan(a) for a, b, _ in sought.values()):
+            ranges = sorted({state[:2] for state in sought.values()}, key=str)
+            dealt = _spread(values, ranges, mean)
+            squares = squares if squares is not None else sum(row["squares"] for row in dealt[0].values())
+            for at, (a, b, below) in sought.items():
+                for _, row in sorted(dealt[ranges.index((a, b))].items()):
+                    if at < below + row["n"]:
+                        sought[at] = (row["low"], row["high"], below)
+                        break
+                    below += row["n"]
+        std = math.sqrt(squares / (n - 1)) if n > 1 else None
+        for i, place in enumerate(places):
+            a, b = sought[math.floor(place)][0], sought[math.ceil(place)][0]
+            quartiles[i] = a if a == b else a + (b - a) * (place - math.floor(place))
+    row = {"mean": mean, "std": std, "min": low, "p25": quartiles[0], "p50": quartiles[1], "p75": quartiles[2], "max": high}
+    return df.sparkSession.range(1).select(F.lit(n).cast("bigint").alias("count"), *[F.lit(value).cast("double").alias(name) for name, value in row.items()])
 
 
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
@@ -217,7 +217,6 @@ def take_slices(df: DataFrame, order: str, slices: Mapping[str, tuple[int, int]]
 
 
 def _whole_order(order: str, desc: bool = False):
-    from pyspark.sql import Window
     return Window.orderBy(F.col(order).desc() if desc else F.col(order))
 
 
@@ -234,3 +233,23 @@ def filter_unmatched(df: DataFrame, col: str, patterns: Sequence[str], ignore_ca
 def repeated_rows(df: DataFrame, out: str = "n") -> DataFrame:
     """Rows that occur more than once (all columns equal, NULL equal to NULL), with their count."""
     return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(out)).filter(F.col(out) > 1)
+
+
+def with_previous(df: DataFrame, group: str, order: str, value: str, block: int) -> DataFrame:
+    """Add ``previous_<order>`` and ``previous``: order and value of the row before, within each group.
+
+    ``order`` holds unique whole numbers. A window sees at most ``block`` rows of
+    a group; the last row of each block is handed on to the group's next one.
+    Only order numbers of those last rows are ever sorted for a whole group.
+    """
+    rows = df.withColumn("__block", F.floor(F.col(order) / block))
+    last = rows.groupBy(group, "__block").agg(F.max(order).alias("__last"))
+    handed = last.select(group, F.lead("__block").over(Window.partitionBy(group).orderBy("__block")).alias("__to"), "__last").filter("__to IS NOT NULL")
+    handed = handed.join(df.select(F.col(group).alias("__group"), F.col(order).alias("__order"), F.col(value).alias("__value")), (F.col("__group") == F.col(group)) & (F.col("__order") == F.col("__last")))
+    handed = handed.select(F.col("__group"), "__to", "__last", "__value")
+    here = Window.partitionBy(group, "__block").orderBy(order)
+    before = rows.withColumns({"__order": F.lag(order).over(here), "__before": F.lag(value).over(here)})
+    # Only the first row of a block takes what the block before hands on.
+    joined = before.join(handed, F.col("__order").isNull() & (F.col(group) == F.col("__group")) & (F.col("__block") == F.col("__to")), "left")
+    first = F.col("__order").isNull()
+    return joined.select(*df.columns, F.when(first, F.col("__last")).otherwise(F.col("__order")).alias(f"previous_{order}"), F.when(first, F.col("__value")).otherwise(F.col("__before")).alias("previous"))

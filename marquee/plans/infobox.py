@@ -7,7 +7,7 @@ survive until keys are normalised.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import date_token, token_to_date
@@ -21,7 +21,7 @@ from marquee.operators.profiling import pattern_coverage
 from marquee.operators.records import (
     apply_renames, fold_keys, key_counts, key_filter, records_to_table, with_normalised_keys, with_record,
 )
-from marquee.operators.relational import first_per_key, take_slices
+from marquee.operators.relational import first_per_key, take_slices, with_previous
 from marquee.sources.tables import read_table
 
 # The twenty alternate-title keys folded into one nested object.
@@ -78,6 +78,8 @@ CREDIT_ROLES = (
 
 # Share of missing values at or above which a column is pruned.
 MAX_NULL_SHARE = 0.9
+# Scrapes of one film that a task may have to sort to compare each with the one before.
+HISTORY_BLOCK = 4096
 
 
 def infobox_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,7 +386,8 @@ def infobox_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that changed each time a film's page was scraped again.
 
     Keep-first de-duplication discards later edits; this lists them.  Records
-    of one film are compared in scrape order, each with the one before it.
+    of one film are compared in scrape order, each with the one before it.  The
+    scrapes of a film are compared block by block, so no task holds them all.
     """
     parsed = parse_records(infobox_table(spark, data_dir))
     rec = F.col("rec")
@@ -392,9 +395,7 @@ def infobox_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
              .select("ord", imdb_id(rec).alias("imdb_id"),
                      F.transform_values(rec, lambda k, v: F.coalesce(F.to_json(v), F.lit("null"))).alias("cells"))
              .filter(F.col("imdb_id").isNotNull()))
-    scrapes = Window.partitionBy("imdb_id").orderBy("ord")
-    pairs = films.select("ord", F.lag("ord").over(scrapes).alias("previous_ord"), "imdb_id", "cells",
-                         F.lag("cells").over(scrapes).alias("previous")).filter(F.col("previous_ord").isNotNull())
+    pairs = with_previous(films, "imdb_id", "ord", "cells", HISTORY_BLOCK).filter(F.col("previous_ord").isNotNull())
     keys = F.array_union(F.map_keys("previous"), F.map_keys("cells"))
     cells = pairs.select("*", F.explode(keys).alias("key")).select(
         "ord", "previous_ord", "imdb_id", "key",

@@ -1,9 +1,11 @@
 """Null truth tables of joins, fills and filters; profiles and counts on small frames."""
 
 import datetime as dt
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from marquee.operators.profiling import constant_columns, describe_numeric, hist
 from marquee.operators.relational import (
     exclude_rows, filter_blank, filter_mismatch, filter_outside_domain, first_per_key, join_nulls_matching,
     join_with_suffixes,
-    left_join_fill, prefer_unless,
+    left_join_fill, prefer_unless, with_previous,
 )
 from marquee.plans.catalog import clean_catalog_frame, id_collisions
 from marquee.plans.movies import is_date_outlier
@@ -87,6 +89,31 @@ def test_describe_interpolates(spark):
     assert one["std"] is None
 
 
+@pytest.mark.parametrize("values", [
+    [random.Random(1).gauss(0, 1) * 10 ** (i % 40 - 20) for i in range(5001)], [-1.7e308, 1.7e308, 1.6e308, 0.0, 5e-324, 1e-323], [3.0] * 7, [2.0, 1.0], [float(i) for i in range(3000)],
+])
+def test_quartiles_of_different_values(spark, values):
+    r = describe_numeric(spark.createDataFrame([(v,) for v in values], "x double"), "x").first()
+    assert (r["count"], r["min"], r["max"]) == (len(values), min(values), max(values))
+    assert [r["p25"], r["p50"], r["p75"]] == pytest.approx(list(np.quantile(values, [0.25, 0.5, 0.75])), rel=1e-12)
+
+
+def test_describe_infinite_and_no_values(spark):
+    inf = float("inf")
+    r = describe_numeric(spark.createDataFrame([(v,) for v in (-inf, 1.0, 2.0, 3.0, inf)], "x double"), "x").first()
+    assert (r["min"], r["p25"], r["p50"], r["p75"], r["max"]) == (-inf, 1.0, 2.0, 3.0, inf)
+    assert tuple(describe_numeric(spark.createDataFrame([(None,)], "x double"), "x").first()) == (0, *[None] * 7)
+    assert describe_numeric(spark.createDataFrame([(v,) for v in (1.0, 2.0, float("nan"))], "x double"), "x").first()["p50"] == 2.0
+
+
+@pytest.mark.parametrize("block", [1, 3, 100])
+def test_row_before_across_blocks(spark, block):
+    rows = [("a", i, f"a{i}") for i in (0, 1, 2, 3, 9, 10, 31)] + [("b", 5, "b5"), ("c", 6, None), ("c", 7, "c7")]
+    got = {tuple(r) for r in with_previous(spark.createDataFrame(rows, "k string, at long, v string"), "k", "at", "v", block).collect()}
+    want = {(*row, *(before[1:] if before and before[0] == row[0] else (None, None))) for before, row in zip([None, *rows], rows)}
+    assert got == want
+
+
 def test_histogram_edges(spark):
     df = spark.createDataFrame([(float(v),) for v in (0.5, 1.0, 5.0, 5.0, 2.75)] + [(None,)], "x double")
     rows = histogram(df, "x", 10).orderBy("bin").collect()
