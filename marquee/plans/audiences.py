@@ -14,22 +14,22 @@ CLASSES_PER_DOUBLING = 8  # how finely accounts are told apart by their number o
 
 
 def _openings(audiences: DataFrame, percent: int) -> DataFrame:
-    """``(user_id, movie_id, n, rest)``: the least active accounts of each film, enough to meet any similar film.
+    """``(user_id, movie_id, n, left_out)``: each film's audience without its most active accounts.
 
-    All accounts stand in one order, by classes of activity. ``rest`` is the
-    number of the film's accounts in this class or a later one. Two films as
-    alike as asked share an account while enough of both audiences is left, so
-    very active accounts, at the end of the order, hardly ever need comparing.
-    Places are counted per class, so no film's audience is sorted in one task.
+    All accounts stand in one order, by classes of activity. A film leaves out
+    its last classes as long as they hold fewer accounts than any similar film
+    must share with it; ``left_out`` is their number. So very active accounts
+    hardly ever bring films together. Places are counted per class, so no
+    film's audience is sorted in one task.
     """
     activity = audiences.groupBy("user_id").agg(F.floor(F.log2(F.count(F.lit(1))) * CLASSES_PER_DOUBLING).cast("int").alias("class"))
     placed = audiences.join(activity, "user_id")
-    later = Window.partitionBy("movie_id").orderBy(F.desc("class"))
-    sizes = placed.groupBy("movie_id", "class", "n").agg(F.count(F.lit(1)).alias("in_class"))
-    rest = sizes.select("movie_id", "class", F.sum("in_class").over(later).alias("rest"))
-    # A partner has at least percent / 100 of this film's accounts, all of them shared at best.
-    return placed.join(rest.withColumnRenamed("movie_id", "film"), (F.col("film") == F.col("movie_id")) & (rest["class"] == placed["class"])).filter(
-        F.col("rest") * 100 >= F.col("n") * percent).select("user_id", "movie_id", "n", "rest")
+    later, film = Window.partitionBy("film").orderBy(F.desc("class")), Window.partitionBy("film")
+    sizes = placed.groupBy(F.col("movie_id").alias("film"), F.col("class").alias("film_class"), "n").agg(F.count(F.lit(1)).alias("in_class")).withColumnRenamed("film_class", "class")
+    opening = F.sum("in_class").over(later) * 100 >= F.col("n") * percent
+    classes = sizes.withColumn("opens", opening).withColumn("left_out", F.coalesce(F.sum(F.when(~F.col("opens"), F.col("in_class"))).over(film), F.lit(0)))
+    classes = classes.filter("opens").select("film", F.col("class").alias("film_class"), "left_out")
+    return placed.join(classes, (F.col("film") == F.col("movie_id")) & (F.col("film_class") == F.col("class"))).select("user_id", "movie_id", "n", "left_out")
 
 
 def shared_audiences(ratings: DataFrame, least_audience: int = LEAST_AUDIENCE, percent: int = LEAST_PERCENT) -> DataFrame:
@@ -43,11 +43,13 @@ def shared_audiences(ratings: DataFrame, least_audience: int = LEAST_AUDIENCE, p
     sizes = rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_audience)
     audiences = rated.join(sizes, "movie_id")
     openings = stored(_openings(audiences, percent), "audience-openings")
-    side = lambda s: openings.select("user_id", F.col("movie_id").alias(f"film_{s}"), F.col("n").alias(f"n_{s}"), F.col("rest").alias(f"rest_{s}"))
+    side = lambda s: openings.select("user_id", F.col("movie_id").alias(f"film_{s}"), F.col("n").alias(f"n_{s}"), F.col("left_out").alias(f"left_out_{s}"))
     both = F.col("n_small") + F.col("n_large")
     smaller_first = F.struct("n_small", "film_small") < F.struct("n_large", "film_large")
-    may_match = (F.col("n_small") * 100 >= F.col("n_large") * percent) & (F.least("rest_small", "rest_large") * (100 + percent) >= both * percent)
-    pairs = side("small").join(side("large"), "user_id").filter(smaller_first & may_match).select("film_small", "film_large", "n_small", "n_large").distinct()
+    met = side("small").join(side("large"), "user_id").filter(smaller_first & (F.col("n_small") * 100 >= F.col("n_large") * percent))
+    met = met.groupBy("film_small", "film_large", "n_small", "n_large").agg(F.count(F.lit(1)).alias("met"), F.first("left_out_small").alias("a"), F.first("left_out_large").alias("b"))
+    # Shared accounts that weren't met are all left out by the film that leaves out more classes.
+    pairs = met.filter((F.col("met") + F.greatest("a", "b")) * (100 + percent) >= both * percent).select("film_small", "film_large", "n_small", "n_large")
 
     # Count shared accounts from the smaller audience of each pair.
     members = stored(pairs, "audience-pairs").join(rated.withColumnRenamed("movie_id", "film_small"), "film_small")
