@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.sources.workspace import run_dir
+from marquee.sources.workspace import run_dir, write_step
 
 #: Partition column of such a table.
 PART = "part"
@@ -18,7 +18,7 @@ def part_of(parts: int, *key: str | Column) -> Column:
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write the rows to a fresh run folder and return a reader of them."""
     folder = run_dir(df.sparkSession, label)
-    df.write.parquet(folder)
+    write_step(df, folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
