@@ -1,9 +1,8 @@
 """Loading the film tables: CSV round trip, SQL tables and the ETL entry point.
 
 SQL targets are any JDBC URL.  When none is given, a job creates a fresh
-embedded Derby database in its own run folder under the session's shared
-checkpoint folder; that suits one-machine runs only, since embedded Derby
-lives inside one JVM.
+database in the session's own SQL catalog, with its rows in a run folder under
+the shared checkpoint folder, so it works on any cluster.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from marquee.plans.ratings import ratings_table
 from marquee.sources.csv_files import read_csv_table, write_csv_table
 from marquee.sources.json_records import read_json_texts
 from marquee.sources.sql_tables import (
-    SqlTarget, bulk_load, count_rows, embedded_derby, read_table, resumable_load, write_table,
+    SqlTarget, bulk_load, catalog_database, count_rows, read_table, resumable_load, write_table,
 )
 from marquee.sources.tables import read_table as read_parquet_table
 from marquee.sources.tables import require_paths, table_path
@@ -35,7 +34,7 @@ RATINGS_COLUMNS = {"user_id": strict_bigint, "movie_id": strict_bigint, "rating"
 
 
 def _target(spark: SparkSession, target: SqlTarget | None, table: str) -> SqlTarget:
-    return target if target is not None else SqlTarget(embedded_derby(spark), table)
+    return target if target is not None else SqlTarget(catalog_database(spark), table)
 
 
 def catalog_csv_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -118,7 +117,7 @@ def run_etl(spark: SparkSession, data_dir: str, url: str | None = None) -> DataF
     """
     paths = {name: table_path(data_dir, name) for name in INPUT_TABLES}
     require_paths(spark, paths)
-    url = url or embedded_derby(spark, "etl")
+    url = url or catalog_database(spark, "etl")
     targets = _load_film_tables(spark, *[read_parquet_table(spark, data_dir, name) for name in INPUT_TABLES], url)
     parts = [count_rows(spark, t).select(F.lit(name).alias("table_name"), "rows") for name, t in targets.items()]
     out = parts[0]
@@ -138,7 +137,7 @@ def etl_from_files(spark: SparkSession, infobox_json: str, catalog_csv: str, rat
     require_paths(spark, dict(zip(INPUT_TABLES, (infobox_json, catalog_csv, ratings_csv))))
     infobox = read_json_texts(spark, infobox_json, infobox_lines).withColumn("scraped_at", F.lit(None).cast("timestamp"))
     catalog = read_csv_table(spark, catalog_csv)
-    targets = _load_film_tables(spark, infobox, catalog, read_ratings_csv(spark, ratings_csv), url or embedded_derby(spark, "etl"))
+    targets = _load_film_tables(spark, infobox, catalog, read_ratings_csv(spark, ratings_csv), url or catalog_database(spark, "etl"))
     return read_table(spark, targets["movies_with_ratings"])
 
 

@@ -1,4 +1,8 @@
-"""SQL tables over JDBC: create, replace, append, bulk load and resumable load.
+"""SQL tables: create, replace, append, bulk load and resumable load.
+
+A target is a table in a database reached over JDBC, or in the session's own SQL
+catalog (``catalog_database``), whose rows lie in the shared folder, where every
+executor reaches them. The rest of this text is about JDBC.
 
 The writer is Spark's distributed JDBC writer: each partition opens its own
 connection and inserts in batches.  Nested columns (arrays, maps, structs,
@@ -29,18 +33,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from marquee.sources.tables import is_directory
-from marquee.sources.workspace import local_path, run_dir
+from marquee.sources.workspace import local_path, run_dir, write_step
 
 _MODES = ("fail", "replace", "append")
 # Columns of a staging table: a row's id, and a number that differs each time the row is written.
 ROW_ID, ATTEMPT = "__row", "__attempt"
 # Rows a read fetches at once; some drivers otherwise hold a whole result in memory.
 FETCH_SIZE = 10_000
+# Starts the URL of a database in the session's own catalog; its name follows.
+CATALOG = "catalog:"
 
 
 @dataclass(frozen=True)
 class SqlTarget:
-    """A table in a SQL database reached over JDBC."""
+    """A table in a SQL database reached over JDBC, or in the session's catalog."""
 
     url: str
     table: str
@@ -49,6 +55,18 @@ class SqlTarget:
     def named(self, table: str) -> "SqlTarget":
         return SqlTarget(self.url, table, dict(self.properties))
 
+    @property
+    def catalog_name(self) -> str | None:
+        """The table's full name in the session's catalog; None for a JDBC table."""
+        return f"{self.url.removeprefix(CATALOG)}.{self.table}" if self.url.startswith(CATALOG) else None
+
+
+def catalog_database(spark: SparkSession, label: str = "sqldb") -> str:
+    """URL of a fresh database in the session's catalog, in a new run folder that all executors share."""
+    name = f"{label}_{uuid.uuid4().hex[:12]}".replace("-", "_")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{run_dir(spark, label)}'")
+    return CATALOG + name
+
 
 def embedded_derby(spark: SparkSession, label: str = "sqldb") -> str:
     """JDBC URL of a fresh embedded Derby database in a new run folder.
@@ -82,10 +100,11 @@ def write_table(df: DataFrame, target: SqlTarget, mode: str = "fail", batch_size
     if mode not in _MODES:
         raise ValueError(f"mode must be one of {_MODES}")
     spark = df.sparkSession
-    with _connected(spark, target) as conn:
-        exists = _table_exists(conn, target.table)
+    exists = has_table(spark, target)
     if exists and mode == "fail":
         raise FileExistsError(f"table {target.table} exists")
+    if target.catalog_name:
+        return _write_catalog_table(df.coalesce(num_partitions) if num_partitions else df, target, exists, mode)
     stage = _stage(df, target, batch_size, num_partitions)
     # A replacement gets its own columns, whatever the old table's are.
     filled = target if exists and mode == "append" else target.named(f"{stage.table}_new")
@@ -100,6 +119,19 @@ def write_table(df: DataFrame, target: SqlTarget, mode: str = "fail", batch_size
         _execute(conn, f"DROP TABLE {stage.table}")
 
 
+def _write_catalog_table(df: DataFrame, target: SqlTarget, exists: bool, mode: str) -> None:
+    """Append to the table, or let it name newly written rows; a replaced table's files stay for those who still read them."""
+    spark, name, rows = df.sparkSession, target.catalog_name, sql_ready(df)
+    if exists and mode == "append":
+        rows.select(spark.table(name).columns).write.insertInto(name)
+        return
+    folder = run_dir(spark, target.table)
+    write_step(rows, folder)
+    if exists:
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=folder, source="parquet", schema=rows.schema)
+
+
 def _insert(df: DataFrame, target: SqlTarget, batch_size: int = 10000) -> None:
     """Add rows with Spark's writer, which creates a missing table."""
     sql_ready(df).write.mode("append").option("batchsize", batch_size).jdbc(target.url, target.table, properties=dict(target.properties))
@@ -144,6 +176,8 @@ def read_table(spark: SparkSession, target: SqlTarget, split_column: str | None
     outside the bounds go to the first or last stride, so no row is lost.
     Choose a column no single value of which holds a large share of the rows.
     """
+    if target.catalog_name:
+        return spark.table(target.catalog_name)
     props = {"fetchsize": str(FETCH_SIZE), **target.properties}
     if split_column is None:
         return spark.read.jdbc(target.url, target.table, properties=props)
@@ -157,6 +191,8 @@ def read_table(spark: SparkSession, target: SqlTarget, split_column: str | None
 
 def count_rows(spark: SparkSession, target: SqlTarget) -> DataFrame:
     """One row, ``rows``: the table's row count, counted inside the database."""
+    if target.catalog_name:
+        return spark.table(target.catalog_name).agg(F.count(F.lit(1)).alias("rows"))
     q = f"SELECT COUNT(*) AS row_count FROM {target.table}"
     reader = spark.read.format("jdbc").option("url", target.url).option("query", q)
     for k, v in target.properties.items():
@@ -244,6 +280,8 @@ def _table_exists(conn, table: str) -> bool:
 
 
 def has_table(spark: SparkSession, target: SqlTarget) -> bool:
+    if target.catalog_name:
+        return spark.catalog.tableExists(target.catalog_name)
     with _connected(spark, target) as conn:
         return _table_exists(conn, target.table)
 
@@ -289,6 +327,8 @@ def resumable_load(spark: SparkSession, source: str, schema, target: SqlTarget,
     stopped; after a completed load it adds nothing.
     """
     stream = stream_source(spark, source, schema, max_files_per_trigger)
+    if target.catalog_name:
+        return _resume_catalog_load(stream, target, state_dir)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         # The stream's id lies in its checkpoint, so a restart finds the same one.
@@ -299,3 +339,17 @@ def resumable_load(spark: SparkSession, source: str, schema, target: SqlTarget,
              .option("checkpointLocation", state_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def _resume_catalog_load(stream: DataFrame, target: SqlTarget, state_dir: str) -> None:
+    """The same for a table in the session's catalog: Spark's file sink lists the files of every finished batch beside the rows."""
+    spark, name, origin = stream.sparkSession, target.catalog_name, f"loaded with the progress in {state_dir}"
+    exists = has_table(spark, target)
+    if exists and spark.catalog.getTable(name).description != origin:
+        raise FileExistsError(f"table {target.table} holds rows that this load did not write")
+    rows, folder = sql_ready(stream), f"{state_dir}-rows"
+    rows.writeStream.format("parquet").option("path", folder).option("checkpointLocation", state_dir).trigger(availableNow=True).start().awaitTermination()
+    if exists:
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=folder, source="parquet", schema=rows.schema, description=origin)
