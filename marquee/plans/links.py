@@ -14,7 +14,7 @@ from marquee.plans.catalog import catalog_entities
 from marquee.plans.infobox import film_credits
 from marquee.plans.movies import reconcile_sources
 from marquee.plans.recommendations import dense_ids
-from marquee.sources.sql_tables import SqlTarget, embedded_derby, has_table, read_table, write_table
+from marquee.sources.sql_tables import SqlTarget, catalog_database, has_table, read_table, write_table
 from marquee.sources.workspace import stored
 
 ITEM = ("kind", "source_id", "name")
@@ -61,9 +61,9 @@ def store_links(links: DataFrame, items: SqlTarget, film_links: SqlTarget) -> No
 def load_film_links(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Store the links of all reconciled films in the database; return both tables as read back, joined.
 
-    Without ``url`` a fresh embedded database is used, where every item is new.
+    Without ``url`` a fresh database in the session's catalog is used, where every item is new.
     """
-    url = url or embedded_derby(spark, "film-links")
+    url = url or catalog_database(spark, "film-links")
     items, film_links = SqlTarget(url, "film_items"), SqlTarget(url, "film_links")
     store_links(found_links(film_credits(spark, data_dir), catalog_entities(spark, data_dir), reconcile_sources(spark, data_dir)), items, film_links)
     linked = read_table(spark, film_links, "item_id").join(read_table(spark, items, "item_id"), "item_id")
