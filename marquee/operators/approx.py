@@ -6,6 +6,7 @@ large share of the rows is summarised per task before the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -36,8 +37,14 @@ def approx_group_quantile(df: DataFrame, key: str, col: str, q: float = 0.5, ran
 
 def approx_distinct(df: DataFrame, key: str, col: str, relative_error: float = 0.02,
                     out: str = "distinct_approx") -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null ``col`` values per key."""
-    return df.groupBy(key).agg(F.approx_count_distinct(col, relative_error).alias(out))
+    """HyperLogLog estimate of distinct non-null ``col`` values per key.
+
+    A sketch starts as a short list of hashes and grows with its key's values, so
+    many keys with few values each need little memory.
+    """
+    registers = max(4, math.ceil(2 * math.log2(1.04 / relative_error)))
+    sketch = F.hll_sketch_agg(col, F.lit(registers))
+    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).alias(out))
 
 
 def heavy_hitters(df: DataFrame, col: str, min_share: float, out: str = "n_approx") -> DataFrame:

@@ -156,7 +156,7 @@ def approx_film_median_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per film: estimated distinct raters (HyperLogLog++, about 2% relative error)."""
+    """Per film: estimated distinct raters (HyperLogLog, about 2% relative error)."""
     out = approx_distinct(ratings_table(spark, data_dir), "movie_id", "user_id", 0.02, out="raters_approx")
     return out.select("movie_id", F.col("raters_approx").cast("bigint"))
 
