@@ -17,8 +17,9 @@ from marquee.llm.line_dedup import remove_similar_lines
 from marquee.llm.ngram_join import near_duplicates
 from marquee.llm.packing import pack_documents, packed_texts
 from marquee.llm.quality_rules import judge_quality
+from marquee.llm.storage import run_folder
 from marquee.llm.substring_dedup import remove_repeated_passages
-from marquee.llm.suffix_dedup import remove_repeated_strings, suffix_order
+from marquee.llm.suffix_dedup import remove_repeated_strings, suffix_order, suffix_orders
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key long, text_a string, n_removed string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -80,6 +81,22 @@ def test_suffix_order_of_short_texts():
             assert suffix_order(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_suffix_orders_of_many_texts_at_once():
+    rng = np.random.default_rng(1)
+    texts = [bytes(rng.integers(0, rng.integers(1, 5), rng.integers(1, 60)).astype(np.uint8)) for _ in range(500)]
+    starts = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    want = [at + i for at, text in zip(starts, texts) for i in sorted(range(len(text)), key=lambda i: text[i:])]
+    assert suffix_orders(np.frombuffer(b"".join(texts), np.uint8), starts).tolist() == want
+
+
+def test_repeated_strings_leave_no_step_behind(spark):
+    rows = spark.createDataFrame([(i, f"{passage(i, 40)} {passage(90, 40)}") for i in range(3)], "doc_id long, text string")
+    folder = Path(run_folder(spark, "any").removeprefix("file:")).parent
+    before = set(folder.glob("*"))
+    assert sorted(r.n_spans for r in remove_repeated_strings(rows).collect()) == [0, 1, 1]
+    assert [path.name.rsplit("-", 1)[0] for path in set(folder.glob("*")) - before] == ["repeated-strings"]
+
+
 def runs(text: str, size: int) -> set:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
     return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
