@@ -14,7 +14,7 @@ from marquee.llm.decontaminate import align, benchmark_leaks
 from marquee.llm.html_text import extract_text, render
 from marquee.llm.licenses import scan_licenses
 from marquee.llm.line_dedup import remove_similar_lines
-from marquee.llm.ngram_join import near_duplicates
+from marquee.llm.ngram_join import SKETCH_WORDS, near_duplicates, sketches
 from marquee.llm.packing import pack_documents, packed_texts
 from marquee.llm.quality_rules import judge_quality
 from marquee.llm.storage import run_folder
@@ -114,6 +114,16 @@ def test_near_duplicate_groups(docs, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, size, percent).collect()} == {k: (len(s), group[k]) for k, s in sets.items()}
 
 
+def test_sketches_differ_in_no_more_bits_than_their_sets():
+    rng = np.random.default_rng(2)
+    for common, own in ((300, 3), (300, 40), (0, 900), (5, 0)):
+        both, a, b = (rng.integers(0, 1 << 63, n).astype(np.uint64) for n in (common, own, own))
+        hashes = np.concatenate([both, a, both, b])
+        pair = sketches(np.repeat([0, 1], common + own), hashes, 2).reshape(2, SKETCH_WORDS)
+        differ = int(np.bitwise_count(pair[0] ^ pair[1]).sum())
+        assert differ <= 2 * own and (own > 40 or differ >= 1.7 * own)
+
+
 @pytest.mark.parametrize("fewest", [1, 2])
 def test_similar_lines_go_once_seen(docs, fewest):
     earlier, want = [], {}
