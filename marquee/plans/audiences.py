@@ -2,65 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.similar_sets import LONGEST_LIST, similar_sets
 from marquee.plans.ratings import ratings_table
+from marquee.plans.recommendations import consecutive
 from marquee.sources.workspace import stored
 
 LEAST_AUDIENCE = 20
 LEAST_PERCENT = 30
-CLASSES_PER_DOUBLING = 8  # how finely accounts are told apart by their number of films
-
-
-def _openings(audiences: DataFrame, percent: int) -> DataFrame:
-    """``(user_id, movie_id, n, left_out)``: each film's audience without its most active accounts.
-
-    All accounts stand in one order, by classes of activity. A film leaves out
-    its last classes as long as they hold fewer accounts than any similar film
-    must share with it; ``left_out`` is their number. So very active accounts
-    hardly ever bring films together. Places are counted per class, so no
-    film's audience is sorted in one task.
-    """
-    activity = audiences.groupBy("user_id").agg(F.floor(F.log2(F.count(F.lit(1))) * CLASSES_PER_DOUBLING).cast("int").alias("class"))
-    placed = audiences.join(activity, "user_id")
-    later, film = Window.partitionBy("film").orderBy(F.desc("class")), Window.partitionBy("film")
-    sizes = placed.groupBy(F.col("movie_id").alias("film"), F.col("class").alias("film_class"), "n").agg(F.count(F.lit(1)).alias("in_class")).withColumnRenamed("film_class", "class")
-    opening = F.sum("in_class").over(later) * 100 >= F.col("n") * percent
-    classes = sizes.withColumn("opens", opening).withColumn("left_out", F.coalesce(F.sum(F.when(~F.col("opens"), F.col("in_class"))).over(film), F.lit(0)))
-    classes = classes.filter("opens").select("film", F.col("class").alias("film_class"), "left_out")
-    return placed.join(classes, (F.col("film") == F.col("movie_id")) & (F.col("film_class") == F.col("class"))).select("user_id", "movie_id", "n", "left_out")
 
 
 def shared_audiences(ratings: DataFrame, least_audience: int = LEAST_AUDIENCE, percent: int = LEAST_PERCENT) -> DataFrame:
     """Film pairs whose audiences overlap by at least ``percent`` of the accounts in either, with the exact overlap.
 
     An audience is the set of accounts that gave the film a rating. Films with
-    a smaller audience than ``least_audience`` take no part.
+    a smaller audience than ``least_audience`` take no part. Accounts are
+    numbered by their number of films, so very active ones hardly ever bring
+    films together.
     """
     rated = ratings.filter(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull()).select("user_id", "movie_id").distinct()
     rated = stored(rated, "audiences")
     sizes = rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_audience)
-    audiences = rated.join(sizes, "movie_id")
-    openings = stored(_openings(audiences, percent), "audience-openings")
-    side = lambda s: openings.select("user_id", F.col("movie_id").alias(f"film_{s}"), F.col("n").alias(f"n_{s}"), F.col("left_out").alias(f"left_out_{s}"))
-    both = F.col("n_small") + F.col("n_large")
-    smaller_first = F.struct("n_small", "film_small") < F.struct("n_large", "film_large")
-    met = side("small").join(side("large"), "user_id").filter(smaller_first & (F.col("n_small") * 100 >= F.col("n_large") * percent))
-    met = met.groupBy("film_small", "film_large", "n_small", "n_large").agg(F.count(F.lit(1)).alias("met"), F.first("left_out_small").alias("a"), F.first("left_out_large").alias("b"))
-    # Shared accounts that weren't met are all left out by the film that leaves out more classes.
-    pairs = met.filter((F.col("met") + F.greatest("a", "b")) * (100 + percent) >= both * percent).select("film_small", "film_large", "n_small", "n_large")
-
-    # Count shared accounts from the smaller audience of each pair.
-    members = stored(pairs, "audience-pairs").join(rated.withColumnRenamed("movie_id", "film_small"), "film_small")
-    shared = members.join(rated.withColumnRenamed("movie_id", "film_large"), ["film_large", "user_id"], "left_semi")
-    counted = shared.groupBy("film_small", "film_large", "n_small", "n_large").agg(F.count(F.lit(1)).alias("shared"))
-    either = both - F.col("shared")
-    in_order = F.col("film_small") < F.col("film_large")
-    return counted.filter(F.col("shared") * 100 >= either * percent).select(
-        F.least("film_small", "film_large").alias("movie_id_a"), F.greatest("film_small", "film_large").alias("movie_id_b"),
+    activity = stored(rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("films")), "activity")
+    accounts = consecutive(activity.orderBy("films", "user_id").select("user_id"), "account")
+    members = rated.join(sizes, "movie_id").join(accounts, "user_id").groupBy(F.col("movie_id").alias("name"), "n", F.floor(F.col("account") / LONGEST_LIST).cast("int").alias("part"))
+    pairs = similar_sets(stored(members.agg(F.sort_array(F.collect_list("account")).alias("members")), "film-audiences"), percent)
+    in_order = F.col("small") < F.col("large")
+    return pairs.select(
+        F.least("small", "large").alias("movie_id_a"), F.greatest("small", "large").alias("movie_id_b"),
         F.when(in_order, F.col("n_small")).otherwise(F.col("n_large")).alias("audience_a"), F.when(in_order, F.col("n_large")).otherwise(F.col("n_small")).alias("audience_b"),
-        (F.col("shared") / either).alias("overlap_approx"))
+        (F.col("shared") / (F.col("n_small") + F.col("n_large") - F.col("shared"))).alias("overlap_approx"))
 
 
 def shared_audience_films(spark: SparkSession, data_dir: str) -> DataFrame:

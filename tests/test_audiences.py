@@ -2,12 +2,15 @@
 
 import json
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from marquee.plans import audiences
 from marquee.plans.audiences import SHARED_AUDIENCES_SQL, shared_audience_films, shared_audiences
 from marquee.plans.movies import reconcile_sources
 from marquee.plans.revenue import estimate_missing_revenue, estimate_revenue
+from marquee.sources import workspace
 from tests.compare import assert_same, duck
 
 RATINGS = "user_id long, movie_id long, rating double"
@@ -29,6 +32,26 @@ def test_equals_a_comparison_of_all_pairs(spark):
     assert len(got) == len(want) > 50 and set(got) == want and (6, 42) in {pair[:2] for pair in got}
 
 
+def test_writes_audiences_but_no_candidate_pairs(spark, scratch, monkeypatch):
+    # Each film has 7 accounts of its half, 6 of its third and 12 of its own. Only films that share both are similar.
+    accounts = lambda film: [*range(film % 2 * 7, film % 2 * 7 + 7), *range(20 + film % 3 * 6, 26 + film % 3 * 6), *range(100 * film + 100, 100 * film + 112)]
+    rows = [(account, film, 3.0) for film in range(399) for account in accounts(film)]
+    folders = [f"{scratch}/{i}" for i in range(20)]
+    unused = iter(folders)
+    monkeypatch.setattr(workspace, "run_dir", lambda spark, label: next(unused))
+    pairs = shared_audiences(spark.createDataFrame(rows, RATINGS)).select("movie_id_a", "movie_id_b").collect()
+    assert {tuple(pair) for pair in pairs} == {(a, b) for b in range(399) for a in range(b % 6, b, 6)}
+    written = sum(spark.read.parquet(folder).count() for folder in folders if Path(folder).exists())
+    assert 0 < written < 3 * len(rows)
+
+
+def test_large_audiences_are_sent_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(audiences, "LONGEST_LIST", 7)
+    rows = [(account, film, 3.0) for film in range(4) for account in range(film * 10, film * 10 + 40)]
+    got = {(r.movie_id_a, r.movie_id_b): r.overlap_approx for r in shared_audiences(spark.createDataFrame(rows, RATINGS)).collect()}
+    assert got == {(0, 1): 0.6, (1, 2): 0.6, (2, 3): 0.6, (0, 2): 20 / 60, (1, 3): 20 / 60}
+
+
 def test_shared_audiences_equal_sql(spark, data_root):
     for folder in ("sf0.01", "odd"):
         assert_same(shared_audience_films(spark, f"{data_root}/{folder}"), duck(f"{data_root}/{folder}"), SHARED_AUDIENCES_SQL)
